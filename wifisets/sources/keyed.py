@@ -1,0 +1,105 @@
+"""Keyed collection with in-place upserts on plain Parquet files.
+
+Documents are stored in ``<path>/_bucket=<b>/`` folders, where ``b`` is a hash
+of the key modulo a fixed bucket count. An upsert rewrites only the buckets
+its updates touch (dynamic partition overwrite), so a small batch of updates
+does not rewrite the whole collection, and every document in an untouched
+bucket keeps its files.
+
+Each bucket also records the id of the last batch applied to it (``_batch``).
+Replaying a batch -- as a restarted stream does after a failure between its
+write and its commit -- skips the buckets that already hold that batch, so
+an upsert is applied at most once per bucket even when the merge itself is
+not idempotent (sums, counters).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from wifisets.session import checkpoint_root
+from wifisets.sources.collections import try_read
+
+BUCKET = "_bucket"
+BATCH = "_batch"
+DEFAULT_BUCKETS = 64
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class KeyedCollection:
+    """A collection of documents keyed by ``keys``, stored bucketed under ``path``."""
+
+    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str],
+                 buckets: int = DEFAULT_BUCKETS):
+        self.path = path
+        self.schema = schema
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [
+            T.StructField(BATCH, T.LongType(), True),
+            T.StructField(BUCKET, T.IntegerType(), True)])
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
+        return try_read(spark, self.path, self.stored_schema)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current documents (without bookkeeping columns)."""
+        stored = self._stored(spark)
+        if stored is None:
+            return spark.createDataFrame([], self.schema)
+        return stored.select(*self.schema.fieldNames())
+
+    def _write(self, df: DataFrame, batch_id: int) -> None:
+        out = df.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("bigint")) \
+                .withColumn(BUCKET, self._bucket())
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET).parquet(self.path))
+
+    def load(self, docs: DataFrame, batch_id: int = -1) -> None:
+        """Replace the whole collection with ``docs``."""
+        out = docs.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("bigint")) \
+                  .withColumn(BUCKET, self._bucket())
+        out.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+
+    def upsert(self, updates: DataFrame, merge: Merge, batch_id: int) -> int:
+        """Merge ``updates`` into the collection; return the number of buckets rewritten.
+
+        ``merge(current, updates)`` receives the current documents of the
+        touched buckets and the updates of those buckets (both without
+        bookkeeping columns) and returns the new documents for those buckets.
+        Buckets that already hold ``batch_id`` or a later batch are skipped.
+        """
+        spark = updates.sparkSession
+        checkpoint_root(spark)
+        staged = updates.withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
+        touched = {r[0] for r in staged.select(BUCKET).distinct().collect()}
+        if not touched:
+            return 0
+        stored = self._stored(spark)
+        current = None
+        if stored is not None:
+            in_touched = stored.where(F.col(BUCKET).isin(sorted(touched)))
+            done = {r[0] for r in in_touched.where(F.col(BATCH) >= batch_id)
+                    .select(BUCKET).distinct().collect()}
+            touched -= done
+            if not touched:
+                return 0
+            current = in_touched.where(F.col(BUCKET).isin(sorted(touched))) \
+                                .select(*self.schema.fieldNames())
+        todo = staged.where(F.col(BUCKET).isin(sorted(touched))).drop(BUCKET)
+        if current is None:
+            current = spark.createDataFrame([], self.schema)
+        merged = merge(current, todo).checkpoint(eager=True)
+        self._write(merged, batch_id)
+        return len(touched)
