@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
              damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500,
-             checkpoint_every: int = 10) -> DataFrame:
+             checkpoint_every: int = 3) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w(u,v) / W(u) + D/N),
