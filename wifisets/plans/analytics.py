@@ -17,6 +17,10 @@ from wifisets.functions.macs import is_randomized_mac, is_wellformed_mac, normal
 from wifisets.operators.ranking import top_k
 from wifisets.operators.selection import filter_in
 from wifisets.plans.clients import REFERENCE_APS
+from wifisets.plans.sqlparts import EVENT_SECONDS as _SECS
+from wifisets.plans.sqlparts import EVENT_TIME as _TS
+from wifisets.plans.sqlparts import REFERENCE_AP_LIST as _APS
+from wifisets.plans.sqlparts import WELLFORMED_MAC_RE as _MAC
 from wifisets.sources.audit import AUDIT_FIELDS, audit_table
 
 
@@ -220,3 +224,131 @@ def exclusive_clients_per_ap_query(spark: SparkSession, tables_dir: str) -> Data
     return per.where("n = 1").select("clientMac", "apMac")
 
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+CLIENT_COUNT_PER_AP_SQL = """
+SELECT apMac, count(DISTINCT clientMac) AS clients, count(DISTINCT _id) AS requests
+FROM wifi_audit WHERE apMac IS NOT NULL GROUP BY apMac
+"""
+
+APS_PER_CLIENT_SQL = """
+SELECT clientMac, count(DISTINCT apMac) AS n_aps, count(DISTINCT _id) AS requests
+FROM wifi_audit WHERE clientMac IS NOT NULL GROUP BY clientMac
+"""
+
+DISTINCT_PAIRS_SQL = f"""
+SELECT apMac, clientMac, count(DISTINCT _id) AS requests, min({_TS}) AS first_seen, max({_TS}) AS last_seen
+FROM wifi_audit WHERE apMac IS NOT NULL AND clientMac IS NOT NULL GROUP BY apMac, clientMac
+"""
+
+URL_REACH_SQL = """
+SELECT url, count(DISTINCT clientMac) AS clients, count(DISTINCT apMac) AS aps, count(DISTINCT _id) AS requests
+FROM wifi_audit WHERE url IS NOT NULL GROUP BY url
+"""
+
+PROTO_MIX_PER_AP_SQL = """
+WITH d AS (SELECT DISTINCT _id, apMac, proto FROM wifi_audit WHERE apMac IS NOT NULL),
+     p AS (SELECT apMac, proto, count(*) AS requests FROM d GROUP BY apMac, proto),
+     t AS (SELECT apMac, count(*) AS total FROM d GROUP BY apMac)
+SELECT p.apMac, p.proto, p.requests, p.requests / t.total AS share FROM p JOIN t USING (apMac)
+"""
+
+TOP_URLS_PER_AP_SQL = """
+WITH c AS (SELECT apMac, url, count(DISTINCT _id) AS requests FROM wifi_audit
+           WHERE apMac IS NOT NULL AND url IS NOT NULL GROUP BY apMac, url)
+SELECT apMac, rank, url, requests FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY apMac ORDER BY requests DESC, url) AS INTEGER) AS rank FROM c)
+WHERE rank <= 5
+"""
+
+MONTHLY_TOP_URLS_SQL = f"""
+WITH c AS (SELECT strftime({_TS}, '%Y-%m') AS month, url, count(DISTINCT _id) AS requests
+           FROM wifi_audit WHERE url IS NOT NULL GROUP BY month, url)
+SELECT month, rank, url, requests FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY requests DESC, url) AS INTEGER) AS rank FROM c)
+WHERE rank <= 10
+"""
+
+MONTHLY_TOP_URLS_PER_AP_SQL = f"""
+WITH c AS (SELECT apMac, strftime({_TS}, '%Y-%m') AS month, url, count(DISTINCT _id) AS requests
+           FROM wifi_audit WHERE apMac IN {_APS} AND url IS NOT NULL GROUP BY apMac, month, url)
+SELECT apMac, month, rank, url, requests FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY apMac, month ORDER BY requests DESC, url) AS INTEGER) AS rank
+  FROM c)
+WHERE rank <= 10
+"""
+
+HOURLY_ACTIVE_CLIENTS_SQL = f"""
+SELECT apMac, make_timestamp(({_SECS} - {_SECS} % 3600) * 1000000) AS hour,
+       count(DISTINCT clientMac) AS active_clients, count(DISTINCT _id) AS requests
+FROM wifi_audit WHERE apMac IS NOT NULL GROUP BY apMac, hour
+"""
+
+DAILY_NEW_CLIENTS_SQL = f"""
+WITH f AS (SELECT apMac, clientMac, CAST(min({_TS}) AS DATE) AS day FROM wifi_audit
+           WHERE apMac IS NOT NULL AND clientMac IS NOT NULL GROUP BY apMac, clientMac)
+SELECT apMac, day, count(*) AS new_clients FROM f GROUP BY apMac, day
+"""
+
+CLIENT_FIRST_LAST_SEEN_SQL = f"""
+WITH r AS (SELECT *, {_SECS} AS secs FROM wifi_audit WHERE clientMac IS NOT NULL),
+     f AS (SELECT clientMac, apMac AS first_ap FROM (
+             SELECT clientMac, apMac, row_number() OVER (PARTITION BY clientMac ORDER BY secs, _id) AS rn FROM r)
+           WHERE rn = 1)
+SELECT r.clientMac, make_timestamp(min(secs) * 1000000) AS first_seen,
+       make_timestamp(max(secs) * 1000000) AS last_seen, any_value(f.first_ap) AS first_ap,
+       count(DISTINCT r.apMac) AS n_aps, count(DISTINCT _id) AS requests
+FROM r JOIN f USING (clientMac) GROUP BY r.clientMac
+"""
+
+SAMPLE_DOCS_PER_AP_SQL = """
+SELECT apMac, rank, _id, proto, url, clientMac FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY apMac ORDER BY _id) AS INTEGER) AS rank
+  FROM (SELECT DISTINCT _id, apMac, proto, url, clientMac FROM wifi_audit WHERE apMac IS NOT NULL))
+WHERE rank <= 3
+"""
+
+AUDIT_VALIDATION_REPORT_SQL = f"""
+SELECT 'duplicate_id' AS rule, count(*) - count(DISTINCT _id) AS rows FROM wifi_audit
+UNION ALL SELECT 'ap_null', count(*) FILTER (WHERE apMac IS NULL) FROM wifi_audit
+UNION ALL SELECT 'ap_malformed', count(*) FILTER (WHERE apMac IS NOT NULL AND NOT regexp_matches(apMac, {_MAC}))
+  FROM wifi_audit
+UNION ALL SELECT 'client_null', count(*) FILTER (WHERE clientMac IS NULL) FROM wifi_audit
+UNION ALL SELECT 'client_malformed',
+  count(*) FILTER (WHERE clientMac IS NOT NULL AND NOT regexp_matches(clientMac, {_MAC})) FROM wifi_audit
+UNION ALL SELECT 'proto_missing', count(*) FILTER (WHERE proto IS NULL OR proto = '') FROM wifi_audit
+UNION ALL SELECT 'url_missing', count(*) FILTER (WHERE url IS NULL OR url = '') FROM wifi_audit
+"""
+
+MAC_SPELLING_VARIANTS_SQL = f"""
+WITH v AS (
+  SELECT 'apMac' AS field, apMac AS raw, _id FROM wifi_audit WHERE apMac IS NOT NULL
+  UNION ALL SELECT 'clientMac', clientMac, _id FROM wifi_audit WHERE clientMac IS NOT NULL),
+n AS (SELECT field, raw, _id,
+             lower(replace(regexp_replace(raw, '^\\s+|\\s+$', '', 'g'), '-', ':')) AS norm_mac FROM v)
+SELECT field, norm_mac, list_sort(list(DISTINCT raw)) AS spellings, count(DISTINCT _id) AS rows
+FROM n WHERE regexp_matches(norm_mac, {_MAC})
+GROUP BY field, norm_mac HAVING count(DISTINCT raw) >= 2
+"""
+
+RANDOMIZED_MAC_SHARE_SQL = f"""
+WITH c AS (SELECT DISTINCT apMac, clientMac FROM wifi_audit
+           WHERE apMac IS NOT NULL AND clientMac IS NOT NULL AND regexp_matches(clientMac, {_MAC}))
+SELECT apMac, count(*) AS clients,
+       count(*) FILTER (WHERE upper(substr(clientMac, 2, 1)) IN ('2', '6', 'A', 'E')) AS randomized,
+       count(*) FILTER (WHERE upper(substr(clientMac, 2, 1)) IN ('2', '6', 'A', 'E')) / count(*) AS share
+FROM c GROUP BY apMac
+"""
+
+SHARED_CLIENTS_SELECTED_APS_SQL = """
+SELECT DISTINCT clientMac FROM wifi_audit WHERE apMac = '00:21:26:00:10:A3' AND clientMac IS NOT NULL
+INTERSECT
+SELECT DISTINCT clientMac FROM wifi_audit WHERE apMac = '00:21:26:00:14:C3' AND clientMac IS NOT NULL
+"""
+
+EXCLUSIVE_CLIENTS_PER_AP_SQL = f"""
+SELECT clientMac, min(apMac) AS apMac FROM (
+  SELECT DISTINCT apMac, clientMac FROM wifi_audit WHERE apMac IN {_APS} AND clientMac IS NOT NULL)
+GROUP BY clientMac HAVING count(*) = 1
+"""

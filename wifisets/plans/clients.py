@@ -27,6 +27,8 @@ from wifisets.sources.audit import (AUDIT_FIELDS, FLAT_DOC_SCHEMA, LOWER_DOC_SCH
                                     WRAPPED_DOC_SCHEMA, audit_table, read_audit, read_collection,
                                     table_path)
 from wifisets.sources.collections import write_append, write_keyed
+from wifisets.plans.sqlparts import REFERENCE_AP_LIST as _APS
+from wifisets.plans.sqlparts import set_map as _set_map
 
 # The two access points whose client sets the original audit jobs report.
 REFERENCE_APS = ("00:21:26:00:10:A3", "00:21:26:00:14:C3")
@@ -64,6 +66,13 @@ def run_client_sets_job(spark: SparkSession, source: str, target: str,
     Returns the target collection read back.
     """
     audit = read_audit(spark, source, source_format)
+    return write_client_sets(audit, target, aps, shape, target_format)
+
+
+def write_client_sets(audit: DataFrame, target: str, aps: Sequence[str] = REFERENCE_APS,
+                      shape: str = "flat", target_format: str = "parquet") -> DataFrame:
+    """Client sets of ``aps`` from audit rows, written to ``target`` and read back."""
+    spark = audit.sparkSession
     docs = shape_docs(selected_sets(audit, aps), shape)
     if shape == "wrapped":
         write_append(docs, target, target_format)
@@ -137,3 +146,13 @@ def reference_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reference_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matching documents as JSON text (null fields omitted)."""
     return reference_matches(spark, tables_dir).select(json_doc(*AUDIT_FIELDS).alias("doc"))
+
+
+# Reference SQL (DuckDB) for the client-set jobs.
+
+JOB_CLIENTS_FLAT_SQL = (f"SELECT apMac AS _id, apMac, {_set_map('clientMac')} AS clientMac "
+                        f"FROM wifi_audit WHERE apMac IN {_APS} GROUP BY apMac")
+JOB_CLIENTS_LOWER_SQL = (f"SELECT apMac AS _id, apMac AS apmac, {_set_map('clientMac')} AS clientmac "
+                         f"FROM wifi_audit WHERE apMac IN {_APS} GROUP BY apMac")
+JOB_CLIENTS_WRAPPED_SQL = (f"SELECT map([apMac], [{{'apMac': apMac, 'clientMac': {_set_map('clientMac')}}}]) "
+                           f"AS doc FROM wifi_audit WHERE apMac IN {_APS} GROUP BY apMac")

@@ -19,6 +19,8 @@ from wifisets.functions.ids import event_time
 from wifisets.operators.grouping import distinct_sets
 from wifisets.operators.shapes import flat_docs
 from wifisets.plans.clients import REFERENCE_APS
+from wifisets.plans.sqlparts import EVENT_TIME as _TS
+from wifisets.plans.sqlparts import set_map as _set_map
 from wifisets.session import fresh_dir
 from wifisets.sources.audit import (FLAT_DOC_SCHEMA, audit_table, client_sets_table, raw_table,
                                     read_collection)
@@ -155,3 +157,33 @@ def new_clients_vs_prior_query(spark: SparkSession, tables_dir: str) -> DataFram
     return first.join(held, ["apMac", "clientMac"], "left_anti")
 
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+JOB_CLIENTS_ALL_APS_SQL = f"""
+SELECT apMac AS _id, apMac, {_set_map('clientMac')} AS clientMac
+FROM wifi_audit WHERE apMac IS NOT NULL GROUP BY apMac
+"""
+
+JOB_CLIENTS_RESUME_SQL = f"""
+SELECT apMac AS _id, apMac, {_set_map('clientMac')} AS clientMac
+FROM wifi_audit WHERE apMac IS NOT NULL AND apMac NOT IN (SELECT _id FROM client_sets) GROUP BY apMac
+"""
+
+JOB_CLIENTS_UPSERT_SQL = f"""
+WITH pairs AS (
+  SELECT _id AS apMac, unnest(map_keys(clientMac)) AS clientMac FROM client_sets
+  UNION ALL SELECT _id, NULL FROM client_sets
+  UNION ALL SELECT apMac, clientMac FROM wifi_audit WHERE apMac IS NOT NULL)
+SELECT apMac AS _id, apMac, {_set_map('clientMac')} AS clientMac FROM pairs GROUP BY apMac
+"""
+
+UNWRAP_CLIENT_SETS_SQL = "SELECT apMac, unnest(map_keys(clientMac)) AS clientMac FROM client_sets"
+
+NEW_CLIENTS_VS_PRIOR_SQL = f"""
+WITH cur AS (SELECT apMac, clientMac, min({_TS}) AS first_seen FROM wifi_audit
+             WHERE apMac IN (SELECT _id FROM client_sets) AND clientMac IS NOT NULL GROUP BY apMac, clientMac),
+     held AS (SELECT _id AS apMac, unnest(map_keys(clientMac)) AS clientMac FROM client_sets)
+SELECT apMac, clientMac, first_seen FROM cur
+WHERE NOT EXISTS (SELECT 1 FROM held WHERE held.apMac = cur.apMac AND held.clientMac = cur.clientMac)
+"""

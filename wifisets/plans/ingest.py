@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wifisets.functions.ids import event_day
+from wifisets.plans.sqlparts import EVENT_TIME as _TS
 from wifisets.session import checkpoint_root, fresh_dir
 from wifisets.sources.audit import AUDIT_FIELDS, AUDIT_SCHEMA, audit_table, raw_table, read_collection
 from wifisets.sources.raw import parse_lines, reject_reason, scalar_text
@@ -117,3 +118,11 @@ def raw_audit_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("line_id", "batch", reject_reason(parsed).alias("reason")) \
                  .where(F.col("reason").isNotNull())
 
+
+
+# Reference SQL (DuckDB). Rows sharing an _id are identical, so DISTINCT keeps one per id.
+DEDUP_AUDIT_LOG_SQL = "SELECT DISTINCT _id, apMac, proto, url, clientMac FROM wifi_audit"
+
+ARCHIVE_AUDIT_BY_DAY_SQL = f"""
+SELECT DISTINCT _id, apMac, proto, url, clientMac, CAST({_TS} AS DATE) AS event_date FROM wifi_audit
+"""

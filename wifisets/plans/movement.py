@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wifisets.functions.ids import event_seconds
 from wifisets.operators.graph import connected_components, pagerank
 from wifisets.operators.movement import sessions, transitions
+from wifisets.plans.sqlparts import EVENT_SECONDS as _SECS
 from wifisets.sources.audit import audit_table
 
 
@@ -69,3 +70,26 @@ def roaming_components_query(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .withColumn("component", F.coalesce("component", "apMac"))
     sizes = placed.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return placed.join(sizes, "component").select("apMac", "component", "component_size")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+AP_TRANSITION_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, apMac, clientMac, {_SECS} AS secs FROM wifi_audit
+           WHERE apMac IS NOT NULL AND clientMac IS NOT NULL),
+     s AS (SELECT clientMac, lag(apMac) OVER (PARTITION BY clientMac ORDER BY secs, _id) AS from_ap,
+                  apMac AS to_ap FROM d)
+SELECT from_ap, to_ap, count(*) AS transitions, count(DISTINCT clientMac) AS clients
+FROM s WHERE from_ap IS NOT NULL AND from_ap <> to_ap GROUP BY from_ap, to_ap
+"""
+
+CLIENT_SESSIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, apMac, clientMac, {_SECS} AS secs FROM wifi_audit WHERE clientMac IS NOT NULL),
+     g AS (SELECT *, CASE WHEN lag(secs) OVER w IS NULL OR secs - lag(secs) OVER w > 1800 THEN 1 ELSE 0 END AS brk
+           FROM d WINDOW w AS (PARTITION BY clientMac ORDER BY secs, _id)),
+     s AS (SELECT *, sum(brk) OVER (PARTITION BY clientMac ORDER BY secs, _id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT clientMac, make_timestamp(min(secs) * 1000000) AS session_start,
+       make_timestamp(max(secs) * 1000000) AS session_end, count(*) AS requests,
+       count(DISTINCT apMac) AS n_aps
+FROM s GROUP BY clientMac, sid
+"""

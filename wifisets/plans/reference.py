@@ -21,6 +21,9 @@ from wifisets.sources.audit import (AUDIT_SCHEMA, FLAT_DOC_SCHEMA, audit_table,
                                     raw_table, read_collection)
 from wifisets.sources.collections import KeyClashError, write_append, write_keyed
 from wifisets.sources.raw import keyed_documents, parse_lines
+from wifisets.plans.sqlparts import REFERENCE_AP_LIST as _APS
+from wifisets.plans.sqlparts import set_map as _set_map
+from wifisets.plans.sqlparts import sorted_set as _sorted_set
 
 # Protocols accepted by the second filter stage of ``filter_stages_query``.
 WEB_PROTOCOLS = ("http", "https")
@@ -133,3 +136,39 @@ def sink_keyed_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+
+_AUDIT_COLS = "_id, apMac, proto, url, clientMac"
+_MATCHING = f"SELECT {_AUDIT_COLS} FROM wifi_audit WHERE apMac IN {_APS}"
+
+SCAN_COLLECTION_SQL = f"SELECT {_AUDIT_COLS} FROM wifi_audit"
+FILTER_IN_SOURCE_SQL = _MATCHING
+FILTER_STAGES_SQL = f"{_MATCHING} AND proto IN ('http', 'https')"
+FIELD_STRING_SQL = "SELECT _id, clientMac FROM wifi_audit"
+PROJECT_PAIR_SQL = f"SELECT apMac, clientMac FROM wifi_audit WHERE apMac IN {_APS}"
+GROUP_VALUES_SQL = (f"SELECT apMac, list(clientMac ORDER BY clientMac NULLS FIRST) AS clients "
+                    f"FROM wifi_audit WHERE apMac IN {_APS} GROUP BY apMac")
+GROUP_DISTINCT_SQL = (f"SELECT apMac, {_sorted_set('clientMac')} AS clients "
+                      f"FROM wifi_audit WHERE apMac IN {_APS} GROUP BY apMac")
+COUNT_MATCHES_SQL = f"SELECT count(*) AS n FROM wifi_audit WHERE apMac IN {_APS}"
+FIRST_MATCH_SQL = f"{_MATCHING} ORDER BY _id LIMIT 1"
+SET_TO_MAP_SQL = (f"SELECT apMac, {_set_map('clientMac')} AS clientMac "
+                  f"FROM wifi_audit WHERE apMac IN {_APS} GROUP BY apMac")
+DOC_FLAT_SQL = (f"SELECT {{'apMac': apMac, 'clientMac': {_set_map('clientMac')}}} AS doc "
+                f"FROM wifi_audit WHERE apMac IN {_APS} GROUP BY apMac")
+DOC_LOWER_SQL = (f"SELECT {{'apmac': apMac, 'clientmac': {_set_map('clientMac')}}} AS doc "
+                 f"FROM wifi_audit WHERE apMac IN {_APS} GROUP BY apMac")
+DOC_WRAPPED_SQL = (f"SELECT map([apMac], [{{'apMac': apMac, 'clientMac': {_set_map('clientMac')}}}]) AS doc "
+                   f"FROM wifi_audit WHERE apMac IN {_APS} GROUP BY apMac")
+SINK_APPEND_SQL = f"{_MATCHING} UNION ALL {_MATCHING}"
+REFERENCE_DOCS_SQL = (f"SELECT apMac AS _id, apMac, {_set_map('clientMac')} AS clientMac "
+                      f"FROM wifi_audit WHERE apMac IN {_APS} GROUP BY apMac")
+SINK_KEYED_SQL = f"""
+WITH docs AS ({REFERENCE_DOCS_SQL}),
+     clash AS (SELECT count(*) AS c FROM docs JOIN client_sets USING (_id))
+SELECT _id, apMac, clientMac FROM client_sets
+UNION ALL
+SELECT _id, apMac, clientMac FROM docs WHERE (SELECT c FROM clash) = 0
+"""

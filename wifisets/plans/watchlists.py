@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wifisets.functions.docs import set_to_map
 from wifisets.operators.grouping import distinct_sets
 from wifisets.operators.sizing import broadcast_if_small
+from wifisets.plans.sqlparts import set_map as _set_map
 from wifisets.sources.audit import audit_table, watchlist_table
 
 
@@ -71,3 +72,31 @@ def watchlist_overlap_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         "list_name", "ap_a", "ap_b", F.col("common").cast("bigint").alias("common"),
         either.cast("bigint").alias("either"),
         F.when(either > 0, F.col("common") / either).alias("jaccard"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+WATCHLIST_CLIENTS_SQL = f"""
+WITH e AS (SELECT DISTINCT list_name, apMac FROM ap_watchlist WHERE apMac IS NOT NULL),
+     s AS (SELECT apMac, {_set_map('clientMac')} AS clientMac FROM wifi_audit
+           WHERE apMac IN (SELECT apMac FROM e) GROUP BY apMac)
+SELECT e.list_name, e.apMac, s.clientMac FROM e JOIN s USING (apMac)
+"""
+
+WATCHLIST_OVERLAP_SQL = """
+WITH e AS (SELECT DISTINCT list_name, apMac FROM ap_watchlist WHERE apMac IS NOT NULL),
+     m AS (SELECT DISTINCT apMac, clientMac FROM wifi_audit
+           WHERE clientMac IS NOT NULL AND apMac IN (SELECT apMac FROM e)),
+     sz AS (SELECT apMac, count(*) AS n FROM m GROUP BY apMac),
+     p AS (SELECT a.list_name, a.apMac AS ap_a, b.apMac AS ap_b FROM e a JOIN e b
+           ON a.list_name = b.list_name AND a.apMac < b.apMac),
+     c AS (SELECT p.list_name, p.ap_a, p.ap_b, count(*) AS common FROM p
+           JOIN m ma ON ma.apMac = p.ap_a JOIN m mb ON mb.apMac = p.ap_b AND mb.clientMac = ma.clientMac
+           GROUP BY 1, 2, 3)
+SELECT p.list_name, p.ap_a, p.ap_b, coalesce(c.common, 0) AS common,
+       coalesce(sa.n, 0) + coalesce(sb.n, 0) - coalesce(c.common, 0) AS either,
+       CASE WHEN coalesce(sa.n, 0) + coalesce(sb.n, 0) - coalesce(c.common, 0) > 0
+            THEN coalesce(c.common, 0) / (coalesce(sa.n, 0) + coalesce(sb.n, 0) - coalesce(c.common, 0)) END
+            AS jaccard
+FROM p LEFT JOIN c USING (list_name, ap_a, ap_b)
+LEFT JOIN sz sa ON sa.apMac = p.ap_a LEFT JOIN sz sb ON sb.apMac = p.ap_b
+"""
