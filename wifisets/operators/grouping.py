@@ -30,7 +30,7 @@ def distinct_sets(df: DataFrame, key: str = "apMac", value: str = "clientMac",
     point (Spark compares strings by UTF-8 bytes, which orders code points).
     """
     pairs = distinct_pairs(df, key, value)
-    return pairs.groupBy(key).agg(F.array_sort(F.collect_list(value)).alias(out))
+    return pairs.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(out))
 
 
 def group_values(df: DataFrame, key: str = "apMac", value: str = "clientMac",

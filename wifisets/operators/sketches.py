@@ -42,12 +42,12 @@ def bottom_k_sketches(members: DataFrame, key: str, member: str, k: int) -> Data
     hashed = members.select(key, F.xxhash64(F.col(member)).alias("h")).distinct()
     w = Window.partitionBy(key).orderBy("h")
     smallest = hashed.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
-    return smallest.groupBy(key).agg(F.array_sort(F.collect_list("h")).alias("sketch"))
+    return smallest.groupBy(key).agg(F.sort_array(F.collect_list("h")).alias("sketch"))
 
 
 def sketch_jaccard(a: str, b: str, k: int):
     """Bottom-k Jaccard estimate from two sorted sketch columns."""
-    union_k = F.slice(F.array_sort(F.array_union(F.col(a), F.col(b))), 1, k)
+    union_k = F.slice(F.sort_array(F.array_union(F.col(a), F.col(b))), 1, k)
     both = F.array_intersect(F.col(a), F.col(b))
     return F.size(F.array_intersect(union_k, both)) / F.size(union_k)
 

@@ -190,7 +190,7 @@ def mac_spelling_variants_query(spark: SparkSession, tables_dir: str) -> DataFra
             normalize_mac(field).alias("norm_mac"))
         vals = vals.where(is_wellformed_mac("norm_mac"))
         grouped = vals.groupBy("field", "norm_mac").agg(
-            F.array_sort(F.collect_set("raw")).alias("spellings"),
+            F.sort_array(F.collect_set("raw")).alias("spellings"),
             F.count_distinct("_id").alias("rows"))
         parts.append(grouped.where(F.size("spellings") >= 2))
     return parts[0].unionByName(parts[1])

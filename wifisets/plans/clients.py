@@ -99,7 +99,7 @@ def run_client_sets_report(spark: SparkSession, source: str, target: str,
     per_pair = matching.groupBy("apMac", "clientMac").agg(
         F.count(F.lit(1)).alias("n"), F.min(whole).alias("first"))
     per_ap = per_pair.groupBy("apMac").agg(
-        F.array_sort(F.collect_list("clientMac")).alias("members"),
+        F.sort_array(F.collect_list("clientMac")).alias("members"),
         F.sum("n").alias("n"),
         F.min("first").alias("first"))
     checkpoint_root(spark)
