@@ -50,19 +50,18 @@ def sessions(rows: DataFrame, client: str = "clientMac", ap: str = "apMac", secs
 
     Only the distinct event seconds of a client decide session boundaries, so
     the ordered window runs over the (client, second) timeline, whose size per
-    client is bounded by the time span. Rows are then attached to their session
-    by an equi-join on (client, second).
+    client is bounded by the time span, not by the number of rows. Each second
+    carries its request count and its (small) set of APs, so sessions are
+    summed from the timeline without going back to the rows.
     """
-    timeline = rows.groupBy(client, secs).agg(F.count(F.lit(1)).alias("n"))
+    timeline = rows.groupBy(client, secs).agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set(ap).alias("aps"))
     w = Window.partitionBy(client).orderBy(secs)
     prev = F.lag(secs).over(w)
-    starts = timeline.withColumn(
+    marked = timeline.withColumn(
         "start_mark", F.when(prev.isNull() | (F.col(secs) - prev > gap_seconds), F.col(secs)))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timeline = starts.withColumn("session_start", F.max("start_mark").over(running)).drop("start_mark")
-    per_session = timeline.groupBy(client, "session_start").agg(
-        F.max(secs).alias("session_end"), F.sum("n").alias("requests"))
-    ap_rows = rows.where(F.col(ap).isNotNull()).select(client, secs, ap).distinct()
-    placed = ap_rows.join(timeline.select(client, secs, "session_start"), [client, secs])
-    aps = placed.groupBy(client, "session_start").agg(F.count_distinct(ap).alias("n_aps"))
-    return per_session.join(aps, [client, "session_start"], "left").fillna(0, ["n_aps"])
+    placed = marked.withColumn("session_start", F.max("start_mark").over(running))
+    return placed.groupBy(client, "session_start").agg(
+        F.max(secs).alias("session_end"), F.sum("n").alias("requests"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("aps")))).alias("n_aps"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wifisets.functions.ids import event_time
-from wifisets.operators.grouping import distinct_sets
+from wifisets.operators.grouping import distinct_pairs, distinct_sets
 from wifisets.operators.shapes import flat_docs
 from wifisets.plans.clients import REFERENCE_APS
 from wifisets.plans.sqlparts import EVENT_TIME as _TS
@@ -44,13 +44,15 @@ def job_clients_all_aps_query(spark: SparkSession, tables_dir: str) -> DataFrame
 def resume_client_sets(audit: DataFrame, target: str, spark: SparkSession) -> DataFrame:
     """Write documents only for APs whose key is not yet in ``target``; return what was written.
 
-    Rows of APs the target already holds are dropped before any grouping, so
-    their (possibly large) sets are not rebuilt. Running it again right after
-    writes nothing.
+    Rows are first reduced to distinct (AP, client) pairs (a shuffle on the
+    pair, so a hot AP is spread out); pairs of APs the target already holds are
+    then dropped, so their sets are never gathered. Running it again right
+    after writes nothing.
     """
     existing = read_collection(spark, target, FLAT_DOC_SCHEMA).select(F.col("_id").alias("apMac"))
-    missing = audit.where(F.col("apMac").isNotNull()).join(existing, "apMac", "left_anti")
-    return write_keyed(all_ap_docs(missing), target)
+    pairs = distinct_pairs(audit, "apMac", "clientMac").join(existing, "apMac", "left_anti")
+    sets = pairs.groupBy("apMac").agg(F.sort_array(F.collect_list("clientMac")).alias("members"))
+    return write_keyed(flat_docs(sets), target)
 
 
 def job_clients_resume_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,8 +153,8 @@ def new_clients_vs_prior_query(spark: SparkSession, tables_dir: str) -> DataFram
                                                  & F.col("clientMac").isNotNull())
     stored = client_sets_table(spark, tables_dir)
     known_aps = stored.select(F.col("_id").alias("apMac"))
-    first = audit.join(known_aps, "apMac", "left_semi").groupBy("apMac", "clientMac") \
-                 .agg(F.min(event_time("_id")).alias("first_seen"))
+    first = audit.groupBy("apMac", "clientMac").agg(F.min(event_time("_id")).alias("first_seen")) \
+                 .join(known_aps, "apMac", "left_semi")
     held = stored.select(F.col("_id").alias("apMac"), F.explode(F.map_keys("clientMac")).alias("clientMac"))
     return first.join(held, ["apMac", "clientMac"], "left_anti")
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from wifisets.functions.ids import event_day
 from wifisets.plans.sqlparts import EVENT_TIME as _TS
-from wifisets.session import checkpoint_root, fresh_dir
+from wifisets.session import fresh_dir
 from wifisets.sources.audit import AUDIT_FIELDS, AUDIT_SCHEMA, audit_table, raw_table, read_collection
 from wifisets.sources.raw import parse_lines, reject_reason, scalar_text
 
@@ -83,19 +83,19 @@ def earliest_per_id(rows: DataFrame) -> DataFrame:
 def ingest_raw(lines: DataFrame, typed_folder: str, reject_folder: str) -> None:
     """Parse exported lines once; write accepted rows (typed) and rejected lines (with reason).
 
-    The parsed lines are checkpointed so that both outputs come from one parse.
+    Each line is parsed once: the parsed facts are cached for the two writes
+    (a lost cached block is simply parsed again from the source).
     """
     parsed = parse_lines(lines)
     parsed = parsed.withColumn("reason", reject_reason(parsed))
-    checkpoint_root(lines.sparkSession)
     slim = parsed.select("line_id", "batch", "reason", "id_text", "text",
-                         *[f"{f}_kind" for f in AUDIT_FIELDS[1:]], "kind", "id_ok",
-                         F.col("parsed").isNull().alias("unparsed"))
-    slim = slim.checkpoint(eager=True)
-    rejects = slim.where(F.col("reason").isNotNull()).select("line_id", "batch", "reason")
-    write_table(rejects, reject_folder)
-    accepted = _accepted_rows(slim)
-    write_table(earliest_per_id(accepted), typed_folder)
+                         *[f"{f}_kind" for f in AUDIT_FIELDS[1:]]).persist()
+    try:
+        rejects = slim.where(F.col("reason").isNotNull()).select("line_id", "batch", "reason")
+        write_table(rejects, reject_folder)
+        write_table(earliest_per_id(_accepted_rows(slim)), typed_folder)
+    finally:
+        slim.unpersist()
 
 
 def _accepted_rows(slim: DataFrame) -> DataFrame:

@@ -74,14 +74,31 @@ def read_audit(spark: SparkSession, path: str, fmt: str = "parquet",
     return read_collection(spark, path, AUDIT_SCHEMA, fmt, options)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer splits than there are slots.
+
+    A small table stored as one Parquet row group is read by one task, which
+    then does all map-side work alone; for CPU-heavy work such as parsing that
+    one task dominates.
+    Large inputs have many splits and pass through unchanged. Filters and
+    column pruning still reach the scan below the round-robin exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def audit_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``wifi_audit`` table of a tables folder."""
     return read_audit(spark, table_path(tables_dir, "wifi_audit"))
 
 
 def raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``wifi_audit_raw`` table: exported JSON lines with line number and batch file."""
-    return read_collection(spark, table_path(tables_dir, "wifi_audit_raw"), RAW_SCHEMA)
+    """The ``wifi_audit_raw`` table: exported JSON lines with line number and batch file.
+
+    Parsing JSON is the costly step of every job over these lines, so a scan
+    with fewer splits than task slots is spread before it.
+    """
+    return spread(read_collection(spark, table_path(tables_dir, "wifi_audit_raw"), RAW_SCHEMA))
 
 
 def client_sets_table(spark: SparkSession, tables_dir: str) -> DataFrame:
