@@ -50,45 +50,49 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500,
-             checkpoint_every: int = 3) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-11, max_iter: int = 1000,
+             checkpoint_every: int = 4) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w(u,v) / W(u) + D/N),
     where W(u) is u's total outgoing weight and D the rank held by nodes
-    without outgoing edges. Iterates until the L1 change is below ``tol``.
-    Returns (node, rank), ranks summing to 1.
+    without outgoing edges. Returns (node, rank), ranks summing to 1.
+
+    Because the dangling mass is spread like the teleport mass, the ranks are
+    the normalised fixed point of x = (1-d)/N + d * P^T x, where P ignores
+    dangling nodes. That iteration needs no global sum per step: each step is
+    one join of the edge list with x and one aggregation by target. Every
+    node also carries a zero-weight self-loop, so nodes without incoming
+    edges stay in x. The iteration is checkpointed every ``checkpoint_every``
+    steps, where the change since the last checkpoint (L1) is tested against
+    ``tol``; one sum at the end normalises.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("total_w"))
-    probs = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")) \
-             .checkpoint(eager=True)
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.join(out_w.select(F.col("src").alias("node"), "total_w"), "node", "left") \
-                 .select("node", F.col("total_w").isNull().alias("dangling")).checkpoint(eager=True)
-    n = nodes.count()
+    loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
+    probs = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")) \
+             .unionByName(loops).checkpoint(eager=True)
+    n = probs.select("src").distinct().count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+        return probs.select(F.col("src").alias("node"), F.lit(0.0).alias("rank"))
+    teleport = (1.0 - damping) / n
+    x = probs.select(F.col("src").alias("node")).distinct().withColumn("x", F.lit(1.0 / n)) \
+             .checkpoint(eager=True)
+    last = x
     for i in range(1, max_iter + 1):
-        # The new ranks depend on the previous ones once (through the
-        # contributions), so the plan grows by one step per iteration and is
-        # cut by a checkpoint every ``checkpoint_every`` iterations.
-        contrib = probs.join(ranks.select(F.col("node").alias("src"), "rank"), "src") \
-                       .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", "dangling",
-            (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"))
-        new = new.checkpoint(eager=True) if i % checkpoint_every == 0 else new.persist()
-        delta, dangling_mass = new.join(ranks.select("node", F.col("rank").alias("prev")), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("prev"))),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
-        ranks.unpersist()
-        ranks = new
-        if delta < tol:
-            break
-    return ranks.select("node", "rank")
+        step = probs.join(x.select(F.col("node").alias("src"), "x"), "src") \
+                    .groupBy(F.col("dst").alias("node")) \
+                    .agg((F.lit(teleport) + damping * F.sum(F.col("p") * F.col("x"))).alias("x"))
+        x = step
+        if i % checkpoint_every == 0:
+            x = x.checkpoint(eager=True)
+            (delta,) = x.join(last.select("node", F.col("x").alias("prev")), "node") \
+                        .agg(F.sum(F.abs(F.col("x") - F.col("prev")))).first()
+            last = x
+            if delta < tol:
+                break
+    (total,) = x.agg(F.sum("x")).first()
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
