@@ -156,3 +156,48 @@ def test_archive_rerun_replaces_days(spark, scratch):
     assert back.count() == audit.select("_id").distinct().count()
     days = {p.name for p in __import__("pathlib").Path(folder).iterdir() if p.name.startswith("event_date=")}
     assert len(days) == back.select("event_date").distinct().count()
+
+
+def test_strict_mode_refuses_null_clients(spark, scratch):
+    source = f"{tables('odd')}/wifi_audit.parquet"
+    with pytest.raises(clients.InvalidClientError):
+        clients.run_client_sets_job(spark, source, f"{scratch}/strict", strict=True)
+    with pytest.raises(Exception):
+        read_collection(spark, f"{scratch}/strict", FLAT_DOC_SCHEMA).collect()
+
+
+def test_strict_mode_on_raw_lines(spark):
+    # Made-up export lines: one good client, one number client.
+    lines = spark.createDataFrame([
+        (1, "b", '{"_id":"69a3bbfb6d0000672700000b","apMac":"00:21:26:00:10:A3","clientMac":"c"}'),
+        (2, "b", '{"_id":"69a3bbfb6d0000672700000c","apMac":"00:21:26:00:10:A3","clientMac":42}'),
+    ], "line_id bigint, batch string, doc string")
+    assert sorted(collections.raw_client_pairs(lines, APS).collect()) == [(APS[0], "42"), (APS[0], "c")]
+    with pytest.raises(clients.InvalidClientError, match="69a3bbfb6d0000672700000c"):
+        collections.raw_client_pairs(lines, APS, strict=True)
+
+
+def test_wrapped_json_round_trip(spark, scratch):
+    from wifisets.sources.audit import WRAPPED_DOC_TYPE
+    from wifisets.sources.collections import read_wrapped_json, write_wrapped_json
+    audit = spark.read.schema(AUDIT_SCHEMA).parquet(f"{tables('odd')}/wifi_audit.parquet")
+    docs = clients.shape_docs(clients.selected_sets(audit), "wrapped")
+    write_wrapped_json(docs, f"{scratch}/wrapped")
+    lines = [json.loads(r["value"]) for r in spark.read.text(f"{scratch}/wrapped").collect()]
+    assert sorted(next(iter(d)) for d in lines) == sorted(APS)
+    back = read_wrapped_json(spark, f"{scratch}/wrapped", WRAPPED_DOC_TYPE)
+    assert Counter(norm(r["doc"]) for r in back.collect()) == Counter(norm(r["doc"]) for r in docs.collect())
+
+
+def test_json_lines_files_read_as_raw_lines(spark, scratch):
+    from wifisets.sources.raw import read_json_lines
+    # Made-up export file with a good line, a truncated line and a blank line.
+    path = f"{scratch}/audit-2026-03-01.jsonl"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"_id":"69a3bbfb6d0000672700000b","apMac":"00:21:26:00:10:A3","clientMac":"é"}\n')
+        f.write('{"_id":"69a3bbfb6d00006727\n')
+        f.write('\n')
+    lines = read_json_lines(spark, path)
+    pairs = collections.raw_client_pairs(lines, APS).collect()
+    assert pairs == [(APS[0], "é")]
+    assert {r["batch"].rsplit("/", 1)[-1] for r in lines.collect()} == {"audit-2026-03-01.jsonl"}

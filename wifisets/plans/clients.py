@@ -58,7 +58,8 @@ def shape_schema(shape: str):
 
 def run_client_sets_job(spark: SparkSession, source: str, target: str,
                         aps: Sequence[str] = REFERENCE_APS, shape: str = "flat",
-                        source_format: str = "parquet", target_format: str = "parquet") -> DataFrame:
+                        source_format: str = "parquet", target_format: str = "parquet",
+                        strict: bool = False) -> DataFrame:
     """Build the client sets of ``aps`` from ``source`` and write them to ``target``.
 
     Flat and lower shapes are keyed writes (refused as a whole if a key is
@@ -66,13 +67,38 @@ def run_client_sets_job(spark: SparkSession, source: str, target: str,
     Returns the target collection read back.
     """
     audit = read_audit(spark, source, source_format)
-    return write_client_sets(audit, target, aps, shape, target_format)
+    return write_client_sets(audit, target, aps, shape, target_format, strict)
+
+
+class InvalidClientError(ValueError):
+    """Strict mode found matching documents whose client is missing or not text."""
+
+
+# How many offending document ids a strict-mode error lists at most.
+MAX_REPORTED_IDS = 20
+
+
+def check_clients(matching: DataFrame, client_ok, what: str = "null or missing clientMac") -> None:
+    """Raise ``InvalidClientError`` naming up to 20 ids of rows where ``client_ok`` is false."""
+    bad = matching.where(~client_ok).select("_id").limit(MAX_REPORTED_IDS + 1).collect()
+    if bad:
+        ids = sorted(str(r[0]) for r in bad[:MAX_REPORTED_IDS])
+        more = ", ..." if len(bad) > MAX_REPORTED_IDS else ""
+        raise InvalidClientError(f"matching documents with {what}: {', '.join(ids)}{more}")
 
 
 def write_client_sets(audit: DataFrame, target: str, aps: Sequence[str] = REFERENCE_APS,
-                      shape: str = "flat", target_format: str = "parquet") -> DataFrame:
-    """Client sets of ``aps`` from audit rows, written to ``target`` and read back."""
+                      shape: str = "flat", target_format: str = "parquet",
+                      strict: bool = False) -> DataFrame:
+    """Client sets of ``aps`` from audit rows, written to ``target`` and read back.
+
+    By default a null client is skipped (an AP with only null clients gets an
+    empty set). ``strict=True`` instead refuses the job, before anything is
+    written, when a matching document has no client, and names the documents.
+    """
     spark = audit.sparkSession
+    if strict:
+        check_clients(filter_in(audit, "apMac", aps), F.col("clientMac").isNotNull())
     docs = shape_docs(selected_sets(audit, aps), shape)
     if shape == "wrapped":
         write_append(docs, target, target_format)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wifisets.functions.ids import event_time
 from wifisets.operators.grouping import distinct_pairs, distinct_sets
 from wifisets.operators.shapes import flat_docs
-from wifisets.plans.clients import REFERENCE_APS
+from wifisets.plans.clients import REFERENCE_APS, check_clients
 from wifisets.plans.sqlparts import EVENT_TIME as _TS
 from wifisets.plans.sqlparts import set_map as _set_map
 from wifisets.session import fresh_dir
@@ -97,17 +97,23 @@ def job_clients_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return target.read(spark)
 
 
-def raw_client_pairs(lines: DataFrame, aps: Sequence[str]) -> DataFrame:
+def raw_client_pairs(lines: DataFrame, aps: Sequence[str], strict: bool = False) -> DataFrame:
     """(apMac, clientMac) of exported documents whose apMac is a listed AP string.
 
     Lines that are not JSON objects are skipped; an apMac that is not a
     string (array, null, missing, spelled differently) never matches. The
     client is the string as is or a number as written; anything else is null.
+    ``strict=True`` instead refuses the job when a matching document's client
+    is not a JSON string, naming the documents.
     """
     parsed = parse_lines(lines)
     ap_text = F.col("text")["apMac"]
     matching = parsed.where((F.col("kind") == "OBJECT") & (F.col("apMac_kind") == "STRING")
                             & ap_text.isin(list(aps)))
+    if strict:
+        check_clients(matching.withColumn("_id", F.coalesce("id_text", F.col("line_id").cast("string"))),
+                      F.coalesce(F.col("clientMac_kind") == "STRING", F.lit(False)),
+                      "a clientMac that is not a string")
     return matching.select(ap_text.alias("apMac"), scalar_text("clientMac").alias("clientMac"))
 
 

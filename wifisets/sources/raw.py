@@ -19,7 +19,7 @@ Checks, in order, for a typed audit row:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,3 +112,15 @@ def keyed_documents(parsed: DataFrame) -> DataFrame:
         *[scalar_text(f).alias(f) for f in VALUE_FIELDS],
         F.col("parsed").alias("document"),
     )
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Exported JSON-lines files as (line_id, batch, doc), read as plain text (no inference).
+
+    ``batch`` is the file a line came from; ``line_id`` is unique but only
+    ordered within one file (files carry no line numbers of their own).
+    """
+    text = spark.read.text(path)
+    return text.select(F.monotonically_increasing_id().alias("line_id"),
+                       F.col("_metadata.file_path").alias("batch"),
+                       F.col("value").alias("doc"))
