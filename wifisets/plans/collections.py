@@ -167,6 +167,48 @@ def new_clients_vs_prior_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 
+def _current_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    audit = audit_table(spark, tables_dir).where(F.col("apMac").isNotNull() & F.col("clientMac").isNotNull())
+    return audit.select("apMac", "clientMac").distinct()
+
+
+def stale_clients_vs_prior_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients a stored client set holds that the audit log no longer shows at that AP.
+
+    The mirror of new_clients_vs_prior: stored (AP, client) pairs without a
+    matching audit row. Both sides are pair sets joined on (AP, client), so a
+    large stored set is spread over many tasks.
+    """
+    held = client_sets_table(spark, tables_dir).select(
+        F.col("_id").alias("apMac"), F.explode(F.map_keys("clientMac")).alias("clientMac"))
+    return held.join(_current_pairs(spark, tables_dir), ["apMac", "clientMac"], "left_anti")
+
+
+def client_set_changes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored AP, how its set compares with the audit log: a dry run before an upsert.
+
+    stored and current are the set sizes; added are current clients the set
+    lacks, removed are stored clients no longer seen, kept are in both.
+    """
+    stored = client_sets_table(spark, tables_dir)
+    held = stored.select(F.col("_id").alias("apMac"), F.explode(F.map_keys("clientMac")).alias("clientMac"),
+                         F.lit(True).alias("in_stored"))
+    known = stored.select(F.col("_id").alias("apMac"))
+    current = _current_pairs(spark, tables_dir).join(known, "apMac", "left_semi") \
+        .withColumn("in_current", F.lit(True))
+    both = held.join(current, ["apMac", "clientMac"], "full_outer")
+    per = both.groupBy("apMac").agg(
+        F.count(F.when(F.col("in_stored"), 1)).alias("stored"),
+        F.count(F.when(F.col("in_current"), 1)).alias("current"),
+        F.count(F.when(F.col("in_current") & F.col("in_stored").isNull(), 1)).alias("added"),
+        F.count(F.when(F.col("in_stored") & F.col("in_current").isNull(), 1)).alias("removed"),
+        F.count(F.when(F.col("in_stored") & F.col("in_current"), 1)).alias("kept"))
+    zero = [F.lit(0).cast("bigint")] * 5
+    return known.join(per, "apMac", "left").select(
+        "apMac", *[F.coalesce(F.col(c), z).alias(c) for c, z in
+                   zip(("stored", "current", "added", "removed", "kept"), zero)])
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 JOB_CLIENTS_ALL_APS_SQL = f"""
 SELECT apMac AS _id, apMac, {_set_map('clientMac')} AS clientMac
@@ -195,3 +237,23 @@ WITH cur AS (SELECT apMac, clientMac, min({_TS}) AS first_seen FROM wifi_audit
 SELECT apMac, clientMac, first_seen FROM cur
 WHERE NOT EXISTS (SELECT 1 FROM held WHERE held.apMac = cur.apMac AND held.clientMac = cur.clientMac)
 """
+
+STALE_CLIENTS_VS_PRIOR_SQL = """
+WITH held AS (SELECT _id AS apMac, unnest(map_keys(clientMac)) AS clientMac FROM client_sets)
+SELECT apMac, clientMac FROM held
+WHERE NOT EXISTS (SELECT 1 FROM wifi_audit a WHERE a.apMac = held.apMac AND a.clientMac = held.clientMac)
+"""
+
+CLIENT_SET_CHANGES_SQL = """
+WITH held AS (SELECT DISTINCT _id AS apMac, unnest(map_keys(clientMac)) AS clientMac FROM client_sets),
+     cur AS (SELECT DISTINCT apMac, clientMac FROM wifi_audit
+             WHERE clientMac IS NOT NULL AND apMac IN (SELECT _id FROM client_sets)),
+     both_sides AS (SELECT coalesce(h.apMac, c.apMac) AS apMac, h.clientMac IS NOT NULL AS s,
+                           c.clientMac IS NOT NULL AS k
+                    FROM held h FULL OUTER JOIN cur c ON h.apMac = c.apMac AND h.clientMac = c.clientMac)
+SELECT cs._id AS apMac,
+       count(*) FILTER (WHERE s) AS stored, count(*) FILTER (WHERE k) AS current,
+       count(*) FILTER (WHERE k AND NOT s) AS added, count(*) FILTER (WHERE s AND NOT k) AS removed,
+       count(*) FILTER (WHERE s AND k) AS kept
+FROM client_sets cs LEFT JOIN both_sides b ON b.apMac = cs._id GROUP BY cs._id
+"""
