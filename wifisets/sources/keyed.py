@@ -6,6 +6,9 @@ its updates touch (dynamic partition overwrite), so a small batch of updates
 does not rewrite the whole collection, and every document in an untouched
 bucket keeps its files.
 
+The bucket count is fixed when the collection is created (sized from its
+first load) and kept in a small ``_layout`` table beside the data.
+
 Each bucket also records the id of the last batch applied to it (``_batch``).
 Replaying a batch -- as a restarted stream does after a failure between its
 write and its commit -- skips the buckets that already hold that batch, so
@@ -21,21 +24,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wifisets.session import checkpoint_root
 from wifisets.sources.collections import try_read
 
 BUCKET = "_bucket"
 BATCH = "_batch"
-DEFAULT_BUCKETS = 64
+LAYOUT = "_layout"
+
+# Documents per bucket aimed at when a collection is created, and the largest
+# bucket count. A bucket is the unit an upsert rewrites.
+DOCS_PER_BUCKET = 20_000
+MAX_BUCKETS = 4096
+
+
+def bucket_count(expected_docs: int, docs_per_bucket: int = DOCS_PER_BUCKET,
+                 max_buckets: int = MAX_BUCKETS) -> int:
+    """Buckets for a collection expected to hold ``expected_docs`` documents."""
+    return max(1, min(max_buckets, -(-expected_docs // docs_per_bucket)))
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class KeyedCollection:
-    """A collection of documents keyed by ``keys``, stored bucketed under ``path``."""
+    """A collection of documents keyed by ``keys``, stored bucketed under ``path``.
+
+    ``buckets`` fixes the bucket count of a new collection; when omitted it is
+    read from an existing collection, or sized from the first ``load``.
+    """
 
     def __init__(self, path: str, schema: T.StructType, keys: Sequence[str],
-                 buckets: int = DEFAULT_BUCKETS):
+                 buckets: int | None = None):
         self.path = path
         self.schema = schema
         self.keys = list(keys)
@@ -47,6 +64,24 @@ class KeyedCollection:
             T.StructField(BATCH, T.LongType(), True),
             T.StructField(BUCKET, T.IntegerType(), True)])
 
+    def _layout_path(self) -> str:
+        return f"{self.path.rstrip('/')}/{LAYOUT}"
+
+    def _resolve_buckets(self, spark: SparkSession, expected_docs: int | None = None) -> int:
+        if self.buckets is None:
+            layout = try_read(spark, self._layout_path(), T.StructType([T.StructField("buckets", T.IntegerType())]),
+                              "json")
+            row = layout.first() if layout is not None else None
+            if row is not None:
+                self.buckets = row["buckets"]
+            else:
+                self.buckets = bucket_count(expected_docs if expected_docs is not None else 0)
+        return self.buckets
+
+    def _save_layout(self, spark: SparkSession) -> None:
+        spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1) \
+             .write.mode("overwrite").json(self._layout_path())
+
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
@@ -60,17 +95,26 @@ class KeyedCollection:
             return spark.createDataFrame([], self.schema)
         return stored.select(*self.schema.fieldNames())
 
-    def _write(self, df: DataFrame, batch_id: int) -> None:
+    def _bucketed(self, df: DataFrame, batch_id: int) -> DataFrame:
+        # Rows of one bucket go to one task, so each bucket folder gets one file.
         out = df.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("bigint")) \
                 .withColumn(BUCKET, self._bucket())
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET).parquet(self.path))
+        return out.repartition(self.buckets, BUCKET)
+
+    def _write(self, df: DataFrame, batch_id: int) -> None:
+        (self._bucketed(df, batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).parquet(self.path))
 
     def load(self, docs: DataFrame, batch_id: int = -1) -> None:
-        """Replace the whole collection with ``docs``."""
-        out = docs.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("bigint")) \
-                  .withColumn(BUCKET, self._bucket())
-        out.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        """Replace the whole collection with ``docs`` (sizing the buckets if not fixed yet)."""
+        spark = docs.sparkSession
+        docs = docs.select(*self.schema.fieldNames()).persist()
+        try:
+            self._resolve_buckets(spark, docs.count() if self.buckets is None else None)
+            self._bucketed(docs, batch_id).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+            self._save_layout(spark)
+        finally:
+            docs.unpersist()
 
     def upsert(self, updates: DataFrame, merge: Merge, batch_id: int) -> int:
         """Merge ``updates`` into the collection; return the number of buckets rewritten.
@@ -81,25 +125,33 @@ class KeyedCollection:
         Buckets that already hold ``batch_id`` or a later batch are skipped.
         """
         spark = updates.sparkSession
-        checkpoint_root(spark)
-        staged = updates.withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
-        touched = {r[0] for r in staged.select(BUCKET).distinct().collect()}
-        if not touched:
-            return 0
-        stored = self._stored(spark)
-        current = None
-        if stored is not None:
-            in_touched = stored.where(F.col(BUCKET).isin(sorted(touched)))
-            done = {r[0] for r in in_touched.where(F.col(BATCH) >= batch_id)
-                    .select(BUCKET).distinct().collect()}
-            touched -= done
+        if self.buckets is None:
+            self._resolve_buckets(spark, updates.count())
+        if self._stored(spark) is None:
+            self._save_layout(spark)
+        staged = updates.withColumn(BUCKET, self._bucket()).persist()
+        try:
+            touched = {r[0] for r in staged.select(BUCKET).distinct().collect()}
             if not touched:
                 return 0
-            current = in_touched.where(F.col(BUCKET).isin(sorted(touched))) \
-                                .select(*self.schema.fieldNames())
-        todo = staged.where(F.col(BUCKET).isin(sorted(touched))).drop(BUCKET)
-        if current is None:
-            current = spark.createDataFrame([], self.schema)
-        merged = merge(current, todo).checkpoint(eager=True)
-        self._write(merged, batch_id)
-        return len(touched)
+            stored = self._stored(spark)
+            current = None
+            if stored is not None:
+                in_touched = stored.where(F.col(BUCKET).isin(sorted(touched)))
+                done = {r[0] for r in in_touched.where(F.col(BATCH) >= batch_id)
+                        .select(BUCKET).distinct().collect()}
+                touched -= done
+                if not touched:
+                    return 0
+                current = in_touched.where(F.col(BUCKET).isin(sorted(touched))) \
+                                    .select(*self.schema.fieldNames())
+            todo = staged.where(F.col(BUCKET).isin(sorted(touched))).drop(BUCKET)
+            if current is None:
+                current = spark.createDataFrame([], self.schema)
+            # Dynamic partition overwrite replaces the touched bucket folders only
+            # when the job commits, so every task (and any retry) reads the old
+            # documents of its bucket before they are replaced.
+            self._write(merge(current, todo), batch_id)
+            return len(touched)
+        finally:
+            staged.unpersist()
