@@ -201,3 +201,23 @@ def test_json_lines_files_read_as_raw_lines(spark, scratch):
     pairs = collections.raw_client_pairs(lines, APS).collect()
     assert pairs == [(APS[0], "é")]
     assert {r["batch"].rsplit("/", 1)[-1] for r in lines.collect()} == {"audit-2026-03-01.jsonl"}
+
+
+def test_keyed_overwrite_replaces_target(spark, scratch):
+    target = f"{scratch}/keyed"
+    write_keyed(spark.createDataFrame([("a", "a", {"x": ""})], FLAT_DOC_SCHEMA), target)
+    write_keyed(spark.createDataFrame([("a", "a", {"y": ""}), ("b", "b", {})], FLAT_DOC_SCHEMA), target,
+                mode="overwrite")
+    got = {r["_id"]: dict(r["clientMac"]) for r in read_collection(spark, target, FLAT_DOC_SCHEMA).collect()}
+    assert got == {"a": {"y": ""}, "b": {}}
+
+
+def test_flagship_on_json_lines_source(spark, scratch):
+    audit = spark.read.schema(AUDIT_SCHEMA).parquet(f"{tables('odd')}/wifi_audit.parquet")
+    audit.write.json(f"{scratch}/audit-json")
+    from_json = clients.run_client_sets_job(spark, f"{scratch}/audit-json", f"{scratch}/t1", source_format="json")
+    from_parquet = clients.run_client_sets_job(spark, f"{tables('odd')}/wifi_audit.parquet", f"{scratch}/t2")
+    assert Counter(norm(tuple(r)) for r in from_json.collect()) == \
+        Counter(norm(tuple(r)) for r in from_parquet.collect())
+    plan = clients.selected_sets(clients.read_audit(spark, f"{scratch}/audit-json", "json"))
+    assert "PushedFilters" in plan._jdf.queryExecution().executedPlan().toString()

@@ -65,20 +65,25 @@ def clashing_keys(new_docs: DataFrame, existing: DataFrame | None, key: str = "_
     return repeats.unionByName(present).distinct()
 
 
-def write_keyed(docs: DataFrame, target: str, key: str = "_id", fmt: str = "parquet") -> DataFrame:
+def write_keyed(docs: DataFrame, target: str, key: str = "_id", fmt: str = "parquet",
+                mode: str = "error") -> DataFrame:
     """All-or-nothing keyed write of ``docs`` into the collection at ``target``.
 
     Raises ``KeyClashError`` (and leaves the target unchanged) if a key of
-    ``docs`` repeats or is already present. Returns the staged documents.
+    ``docs`` repeats, or -- with the default ``mode="error"`` -- is already
+    present. ``mode="overwrite"`` replaces the whole target with ``docs``
+    (keys must still be unique). Returns the staged documents.
     """
+    if mode not in ("error", "overwrite"):
+        raise ValueError(f"mode must be 'error' or 'overwrite', not {mode!r}")
     spark = docs.sparkSession
     checkpoint_root(spark)
     staged = docs.checkpoint(eager=True)
-    existing = try_read(spark, target, staged.schema, fmt)
+    existing = try_read(spark, target, staged.schema, fmt) if mode == "error" else None
     found = [r[0] for r in clashing_keys(staged, existing, key).limit(MAX_REPORTED_KEYS + 1).collect()]
     if found:
         raise KeyClashError(target, sorted(found[:MAX_REPORTED_KEYS]), len(found) > MAX_REPORTED_KEYS)
-    _write(staged, target, fmt, "append")
+    _write(staged, target, fmt, "append" if mode == "error" else "overwrite")
     return staged
 
 
