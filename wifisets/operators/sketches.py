@@ -53,14 +53,16 @@ def sketch_jaccard(a: str, b: str, k: int):
 
 
 def similar_pairs(members: DataFrame, key: str = "apMac", member: str = "clientMac",
-                  min_members: int = 20, bands: int = 20, rows: int = 3, k: int = 512,
+                  min_members: int = 20, bands: int = 30, rows: int = 4, k: int = 512,
                   threshold: float = 0.45) -> DataFrame:
     """(key_a, key_b, jaccard_est) for pairs with estimated Jaccard >= ``threshold``.
 
     Only keys with at least ``min_members`` distinct non-null members take
     part; ``key_a < key_b``. With the defaults a pair with J >= 0.6 is a
-    candidate with probability above 0.99, and the estimate's standard error
-    is at most 0.022.
+    candidate with probability above 0.98 (one with J = 0.3 only 0.22), and
+    the estimate's standard error is at most 0.022. Four rows per band keep
+    buckets small even where a few members (clients seen everywhere) are the
+    minimum of many sets: such a bucket needs all four minima to agree.
     """
     distinct = members.where(F.col(key).isNotNull() & F.col(member).isNotNull()) \
                       .select(key, member).distinct()
