@@ -70,8 +70,7 @@ def main(argv: list[str] | None = None) -> None:
             clients.run_client_sets_job(spark, args.source, args.target, aps, args.shape,
                                         args.format, args.target_format)
     elif args.job == "all-aps":
-        from wifisets.sources.collections import write_keyed
-        write_keyed(collections.all_ap_docs(read_audit(spark, args.source)), args.target)
+        collections.write_all_ap_docs(read_audit(spark, args.source), args.target)
     elif args.job == "resume":
         collections.resume_client_sets(read_audit(spark, args.source), args.target, spark)
     elif args.job == "upsert":
@@ -82,8 +81,8 @@ def main(argv: list[str] | None = None) -> None:
         from wifisets.operators.grouping import distinct_sets
         from wifisets.operators.shapes import flat_docs
         from wifisets.sources.collections import write_keyed
-        lines = read_collection(spark, args.source, RAW_SCHEMA)
-        write_keyed(flat_docs(distinct_sets(collections.raw_client_pairs(lines, aps))), args.target)
+        pairs = collections.raw_client_pairs(read_collection(spark, args.source, RAW_SCHEMA), aps)
+        write_keyed(flat_docs(distinct_sets(pairs)), args.target, keys=collections.ap_keys(pairs))
     elif args.job == "ingest-raw":
         ingest.ingest_raw(read_collection(spark, args.source, RAW_SCHEMA), args.target, args.rejects)
     elif args.job == "archive":

@@ -103,7 +103,8 @@ def write_client_sets(audit: DataFrame, target: str, aps: Sequence[str] = REFERE
     if shape == "wrapped":
         write_append(docs, target, target_format)
     else:
-        write_keyed(docs, target, "_id", target_format)
+        keys = filter_in(audit, "apMac", aps).select(F.col("apMac").alias("_id")).distinct()
+        write_keyed(docs, target, "_id", target_format, keys=keys)
     return read_collection(spark, target, shape_schema(shape), target_format)
 
 

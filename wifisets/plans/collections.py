@@ -34,10 +34,20 @@ def all_ap_docs(audit: DataFrame) -> DataFrame:
     return flat_docs(distinct_sets(audit, "apMac", "clientMac"))
 
 
+def ap_keys(audit: DataFrame) -> DataFrame:
+    """The distinct non-null APs of audit rows, as the ``_id`` keys of their documents."""
+    return audit.where(F.col("apMac").isNotNull()).select(F.col("apMac").alias("_id")).distinct()
+
+
+def write_all_ap_docs(audit: DataFrame, target: str, mode: str = "error") -> None:
+    """Keyed write of every AP's document; keys are checked from the source's APs."""
+    write_keyed(all_ap_docs(audit), target, mode=mode, keys=ap_keys(audit))
+
+
 def job_clients_all_aps_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client set of every AP, keyed write to a new target, read back."""
     target = fresh_dir(spark, "client-sets-all")
-    write_keyed(all_ap_docs(audit_table(spark, tables_dir)), target)
+    write_all_ap_docs(audit_table(spark, tables_dir), target)
     return read_collection(spark, target, FLAT_DOC_SCHEMA)
 
 
@@ -121,7 +131,7 @@ def job_clients_from_raw_query(spark: SparkSession, tables_dir: str) -> DataFram
     """The flagship job over schemaless exported lines, keyed write, read back."""
     pairs = raw_client_pairs(raw_table(spark, tables_dir), REFERENCE_APS)
     target = fresh_dir(spark, "client-sets-raw")
-    write_keyed(flat_docs(distinct_sets(pairs, "apMac", "clientMac")), target)
+    write_keyed(flat_docs(distinct_sets(pairs, "apMac", "clientMac")), target, keys=ap_keys(pairs))
     return read_collection(spark, target, FLAT_DOC_SCHEMA)
 
 

@@ -8,10 +8,12 @@ A collection is a folder of Parquet (default) or JSON-lines files. Two sinks:
 * ``write_append`` -- documents without keys are appended; a rerun appends
   them again.
 
-The key check and the write must see the same rows, so the new documents are
+The key check and the write must see the same rows. Jobs whose documents come
+from a grouping (one per key) check the distinct keys of their source and
+compute the documents once, during the write; other callers' documents are
 checkpointed once (to the shared checkpoint folder) and both steps read that
-copy; the source is read and aggregated only once. The check and the write are
-two steps, so a target must have a single writer at a time.
+copy. The check and the write are two steps, so a target must have a single
+writer at a time.
 """
 
 from __future__ import annotations
@@ -66,25 +68,33 @@ def clashing_keys(new_docs: DataFrame, existing: DataFrame | None, key: str = "_
 
 
 def write_keyed(docs: DataFrame, target: str, key: str = "_id", fmt: str = "parquet",
-                mode: str = "error") -> DataFrame:
+                mode: str = "error", keys: DataFrame | None = None) -> DataFrame:
     """All-or-nothing keyed write of ``docs`` into the collection at ``target``.
 
     Raises ``KeyClashError`` (and leaves the target unchanged) if a key of
     ``docs`` repeats, or -- with the default ``mode="error"`` -- is already
     present. ``mode="overwrite"`` replaces the whole target with ``docs``
-    (keys must still be unique). Returns the staged documents.
+    (keys must still be unique). Returns the written documents.
+
+    ``keys`` (one column named ``key``) lets a job whose documents come out of
+    a grouping -- one document per key by construction -- check its keys
+    cheaply from the source; the documents are then computed once, during the
+    write. Without it the documents are checkpointed first, so the check and
+    the write see the same rows.
     """
     if mode not in ("error", "overwrite"):
         raise ValueError(f"mode must be 'error' or 'overwrite', not {mode!r}")
     spark = docs.sparkSession
-    checkpoint_root(spark)
-    staged = docs.checkpoint(eager=True)
-    existing = try_read(spark, target, staged.schema, fmt) if mode == "error" else None
-    found = [r[0] for r in clashing_keys(staged, existing, key).limit(MAX_REPORTED_KEYS + 1).collect()]
+    if keys is None:
+        checkpoint_root(spark)
+        docs = docs.checkpoint(eager=True)
+        keys = docs.select(key)
+    existing = try_read(spark, target, docs.schema, fmt) if mode == "error" else None
+    found = [r[0] for r in clashing_keys(keys, existing, key).limit(MAX_REPORTED_KEYS + 1).collect()]
     if found:
         raise KeyClashError(target, sorted(found[:MAX_REPORTED_KEYS]), len(found) > MAX_REPORTED_KEYS)
-    _write(staged, target, fmt, "append" if mode == "error" else "overwrite")
-    return staged
+    _write(docs, target, fmt, "append" if mode == "error" else "overwrite")
+    return docs
 
 
 def write_append(docs: DataFrame, target: str, fmt: str = "parquet") -> None:
