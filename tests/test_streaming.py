@@ -153,3 +153,18 @@ def test_upsert_stream_matches_union(spark, scratch, buckets):
     feed.arrive([row(1002, A, "old"), row(1003, "Q", "q1")], start)
     got = {r["_id"]: set(r["clientMac"]) for r in target.read(spark).collect()}
     assert got == {A: {"old", "c1"}, "Z": set(), "Q": {"q1"}}
+
+
+def test_continuous_trigger_processes_new_files(spark, scratch):
+    target = KeyedCollection(f"{scratch}/live", FLAT_DOC_SCHEMA, ["_id"], buckets=2)
+    folder = f"{scratch}/feed"
+    spark.createDataFrame([row(1000, A, "c1")], AUDIT_SCHEMA).write.parquet(folder)
+    query = jobs.start_client_sets(jobs.audit_stream(spark, folder), target, f"{scratch}/ckpt", [A],
+                                   interval="1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([row(1001, A, "c2")], AUDIT_SCHEMA).write.mode("append").parquet(folder)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {r["_id"]: set(r["clientMac"]) for r in target.read(spark).collect()} == {A: {"c1", "c2"}}

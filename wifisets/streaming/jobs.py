@@ -1,7 +1,9 @@
 """Streaming jobs: audit documents (or exported lines) arrive as files in a folder.
 
 Every job keeps its progress in a checkpoint location, so a stop and restart
-resumes exactly where it left off. Keyed results are maintained in a
+resumes exactly where it left off. Jobs run continuously with a trigger
+``interval`` (e.g. ``"1 minute"``), or, without one, process what has arrived
+and stop -- the form scheduled runs and back-fills use. Keyed results are maintained in a
 ``KeyedCollection`` through ``foreachBatch``: each micro-batch is merged into
 the touched buckets only, and a replayed batch (after a failure between the
 write and the commit of the batch) does not change the result -- the merges
@@ -66,25 +68,41 @@ def raw_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | No
 
 
 def run_available(query: StreamingQuery) -> None:
-    """Wait until an ``availableNow`` query has processed everything, then surface errors."""
+    """Wait until a query started without an interval has processed everything; surface errors."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+# How often a continuously running job starts a micro-batch; None processes
+# what is available now and stops (scheduled runs, tests, back-fills).
+TRIGGER_INTERVAL: str | None = None
+
+
+def _trigger(writer, interval: str | None):
+    if interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval)
+
+
 def _start(stream: DataFrame, checkpoint: str, batch_fn=None, output_mode: str = "update",
-           name: str | None = None) -> StreamingQuery:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode) \
-                   .trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
-    return writer.foreachBatch(batch_fn).start()
+           interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+    return _trigger(writer, interval).foreachBatch(batch_fn).start()
+
+
+def _start_files(stream: DataFrame, sink: str, checkpoint: str,
+                 interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
+    writer = (stream.writeStream.format("parquet").option("path", sink)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _trigger(writer, interval).start()
 
 
 # -- client sets --------------------------------------------------------------
 
 def start_client_sets(stream: DataFrame, target: KeyedCollection, checkpoint: str,
-                      aps: Sequence[str] | None = None) -> StreamingQuery:
+                      aps: Sequence[str] | None = None,
+                      interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Keep flat client-set documents up to date as documents arrive.
 
     With ``aps`` only those APs are tracked; otherwise every non-null AP. Each
@@ -98,13 +116,13 @@ def start_client_sets(stream: DataFrame, target: KeyedCollection, checkpoint: st
         new = batch.distinct().withColumn("_id", F.col("apMac"))
         target.upsert(new, merge_client_sets, batch_id)
 
-    return _start(pairs, checkpoint, merge_batch)
+    return _start(pairs, checkpoint, merge_batch, interval=interval)
 
 
 # -- running counts -----------------------------------------------------------
 
 def start_match_counts(stream: DataFrame, target: KeyedCollection, checkpoint: str,
-                       aps: Sequence[str]) -> StreamingQuery:
+                       aps: Sequence[str], interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Running count and smallest id per listed AP (every arriving row counts).
 
     The counts live in Spark's aggregation state; each batch emits the
@@ -121,26 +139,25 @@ def start_match_counts(stream: DataFrame, target: KeyedCollection, checkpoint: s
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         target.upsert(batch, replace, batch_id)
 
-    return _start(totals, checkpoint, merge_batch)
+    return _start(totals, checkpoint, merge_batch, interval=interval)
 
 
 # -- de-duplication -----------------------------------------------------------
 
-def start_dedup(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def start_dedup(stream: DataFrame, sink: str, checkpoint: str,
+                interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Pass each document id on once, into an append-only Parquet table.
 
     Seen ids are held in the state store; the file sink commits each batch
     exactly once.
     """
-    unique = stream.dropDuplicates(["_id"])
-    return (unique.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+    return _start_files(stream.dropDuplicates(["_id"]), sink, checkpoint, interval)
 
 
 # -- first sighting of (AP, client) -------------------------------------------
 
-def start_first_seen(stream: DataFrame, target: KeyedCollection, checkpoint: str) -> StreamingQuery:
+def start_first_seen(stream: DataFrame, target: KeyedCollection, checkpoint: str,
+                     interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Earliest event time (and its id) of every (AP, client) pair, late rows included."""
     rows = stream.where(F.col("apMac").isNotNull() & F.col("clientMac").isNotNull()) \
                  .select("apMac", "clientMac", "_id")
@@ -159,12 +176,13 @@ def start_first_seen(stream: DataFrame, target: KeyedCollection, checkpoint: str
                          F.col("f._id").alias("first_id"))
         target.upsert(new, earliest, batch_id)
 
-    return _start(rows, checkpoint, merge_batch)
+    return _start(rows, checkpoint, merge_batch, interval=interval)
 
 
 # -- hourly distinct clients --------------------------------------------------
 
-def start_hourly_clients(stream: DataFrame, target: KeyedCollection, checkpoint: str) -> StreamingQuery:
+def start_hourly_clients(stream: DataFrame, target: KeyedCollection, checkpoint: str,
+                         interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Distinct clients and requests per (AP, UTC hour), kept open for late rows forever.
 
     Each row contributes a client tuple and an id tuple for its (AP, hour);
@@ -191,11 +209,12 @@ def start_hourly_clients(stream: DataFrame, target: KeyedCollection, checkpoint:
             F.count(F.when(F.col("kind") == "i", 1)).alias("requests"))
         target.upsert(inc, add, batch_id)
 
-    return _start(tuples, checkpoint, merge_batch, output_mode="append")
+    return _start(tuples, checkpoint, merge_batch, output_mode="append", interval=interval)
 
 
 def start_hourly_clients_watermarked(stream: DataFrame, sink: str, checkpoint: str,
-                                     delay: str = "2 hours") -> StreamingQuery:
+                                     delay: str = "2 hours",
+                                     interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Hourly distinct clients per AP, finalised once the event-time watermark passes.
 
     Rows arriving more than ``delay`` behind the latest event time seen are
@@ -207,14 +226,13 @@ def start_hourly_clients_watermarked(stream: DataFrame, sink: str, checkpoint: s
         F.size(F.collect_set("clientMac")).cast("bigint").alias("active_clients"),
         F.count(F.lit(1)).alias("requests"))
     out = hourly.select("apMac", F.col("window.start").alias("hour"), "active_clients", "requests")
-    return (out.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+    return _start_files(out, sink, checkpoint, interval)
 
 
 # -- raw lines ------------------------------------------------------------------
 
-def start_raw_ingest(lines: DataFrame, typed_sink: str, reject_sink: str, checkpoint: str) -> StreamingQuery:
+def start_raw_ingest(lines: DataFrame, typed_sink: str, reject_sink: str, checkpoint: str,
+                     interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Typed audit rows from arriving exported lines, with a quarantine side output.
 
     Accepted lines are de-duplicated on the lower-cased id in the state store
@@ -242,6 +260,6 @@ def start_raw_ingest(lines: DataFrame, typed_sink: str, reject_sink: str, checkp
                .partitionBy("_batch").parquet(path))
         batch.unpersist()
 
-    return _start(unique, checkpoint, write_batch, output_mode="append")
+    return _start(unique, checkpoint, write_batch, output_mode="append", interval=interval)
 
 
