@@ -8,6 +8,8 @@ over the audit tables, so each step can be checked and timed separately.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from wifisets.plans.sqlparts import REFERENCE_AP_LIST as _APS
 from wifisets.plans.sqlparts import set_map as _set_map
 from wifisets.plans.sqlparts import sorted_set as _sorted_set
 
+LOG = logging.getLogger(__name__)
+
 # Protocols accepted by the second filter stage of ``filter_stages_query``.
 WEB_PROTOCOLS = ("http", "https")
 
@@ -131,7 +135,7 @@ def sink_keyed_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         write_keyed(docs, target)
     except KeyClashError as err:
-        print(f"keyed write refused: {err}")
+        LOG.warning("keyed write refused: %s", err)
     return read_collection(spark, target, FLAT_DOC_SCHEMA)
 
 
