@@ -135,9 +135,12 @@ def job_clients_from_raw_query(spark: SparkSession, tables_dir: str) -> DataFram
     return read_collection(spark, target, FLAT_DOC_SCHEMA)
 
 
-def export_json(docs: DataFrame, folder: str) -> None:
-    """Write flat documents as JSON lines: one object per line, the set as an object."""
-    docs.write.mode("overwrite").json(folder)
+def export_json(docs: DataFrame, folder: str, overwrite: bool = False) -> None:
+    """Write flat documents as JSON lines: one object per line, the set as an object.
+
+    An existing folder is an error unless ``overwrite`` asks to replace it.
+    """
+    docs.write.mode("overwrite" if overwrite else "errorifexists").json(folder)
 
 
 def read_json_docs(spark: SparkSession, folder: str) -> DataFrame:
