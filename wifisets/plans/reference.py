@@ -11,10 +11,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wifisets.operators.grouping import count_matches, distinct_sets, first_match, group_values
-from wifisets.operators.selection import field_string, filter_in, filter_stages, project_pair
+from wifisets.operators.selection import field_string, filter_stages, project_pair
 from wifisets.operators.shapes import doc_struct, flat_docs, wrapped_docs
 from wifisets.functions.docs import set_to_map
 from wifisets.plans.clients import REFERENCE_APS, reference_json, reference_matches, selected_sets
