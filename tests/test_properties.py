@@ -43,3 +43,20 @@ def test_group_values_keeps_every_value(spark, rows):
         vals = [c for a, c in rows if a == ap]
         expect = [None] * vals.count(None) + sorted(c for c in vals if c is not None)
         assert got[ap] == expect
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS)
+def test_every_shape_unwraps_to_the_distinct_pairs(spark, rows):
+    from pyspark.sql import functions as F
+    from wifisets.operators.shapes import flat_docs, lower_docs, wrapped_docs
+    df = spark.createDataFrame(rows or [("A", None)], "apMac string, clientMac string")
+    rows = rows or [("A", None)]
+    want = {(a, c) for a, c in rows if c is not None}
+    sets = distinct_sets(df)
+    flat = flat_docs(sets).select("apMac", F.explode(F.map_keys("clientMac")))
+    lower = lower_docs(sets).select("apmac", F.explode(F.map_keys("clientmac")))
+    wrapped = wrapped_docs(sets).select(F.explode("doc")).select(
+        "key", F.explode(F.map_keys("value.clientMac")))
+    for shaped in (flat, lower, wrapped):
+        assert {tuple(r) for r in shaped.collect()} == want
