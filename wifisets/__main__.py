@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
         from wifisets.operators.shapes import flat_docs
         from wifisets.sources.collections import write_keyed
         pairs = collections.raw_client_pairs(read_collection(spark, args.source, RAW_SCHEMA), aps)
-        write_keyed(flat_docs(distinct_sets(pairs)), args.target, keys=collections.ap_keys(pairs))
+        write_keyed(flat_docs(distinct_sets(pairs, sort=False)), args.target, keys=collections.ap_keys(pairs))
     elif args.job == "ingest-raw":
         ingest.ingest_raw(read_collection(spark, args.source, RAW_SCHEMA), args.target, args.rejects)
     elif args.job == "archive":

@@ -23,14 +23,17 @@ def distinct_pairs(df: DataFrame, key: str = "apMac", value: str = "clientMac")
 
 
 def distinct_sets(df: DataFrame, key: str = "apMac", value: str = "clientMac",
-                  out: str = "members") -> DataFrame:
-    """Exact set of distinct non-null values per non-null key, as a sorted array.
+                  out: str = "members", sort: bool = True) -> DataFrame:
+    """Exact set of distinct non-null values per non-null key, as an array.
 
-    A key whose values are all null gets an empty array. Sorting is by code
-    point (Spark compares strings by UTF-8 bytes, which orders code points).
+    A key whose values are all null gets an empty array. With ``sort`` the
+    array is sorted by code point (Spark compares strings by UTF-8 bytes,
+    which orders code points); callers that build maps skip the sort, which
+    for a hot key is the costliest step of the last task.
     """
     pairs = distinct_pairs(df, key, value)
-    return pairs.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(out))
+    gathered = F.collect_list(value)
+    return pairs.groupBy(key).agg((F.sort_array(gathered) if sort else gathered).alias(out))
 
 
 def group_values(df: DataFrame, key: str = "apMac", value: str = "clientMac",

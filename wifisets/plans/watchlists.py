@@ -26,7 +26,7 @@ def watched_sets(audit: DataFrame, entries: DataFrame) -> DataFrame:
     """(apMac, members) for every listed AP that appears in the audit data."""
     aps = broadcast_if_small(entries.select("apMac").distinct())
     watched = audit.join(aps, "apMac", "left_semi")
-    return distinct_sets(watched, "apMac", "clientMac")
+    return distinct_sets(watched, "apMac", "clientMac", sort=False)
 
 
 def watchlist_clients_query(spark: SparkSession, tables_dir: str) -> DataFrame:
