@@ -28,8 +28,8 @@ def distinct_sets(df: DataFrame, key: str = "apMac", value: str = "clientMac",
 
     A key whose values are all null gets an empty array. With ``sort`` the
     array is sorted by code point (Spark compares strings by UTF-8 bytes,
-    which orders code points); callers that build maps skip the sort, which
-    for a hot key is the costliest step of the last task.
+    which orders code points), so documents built from it are the same on
+    every run; ``sort=False`` skips the sort where order is of no use.
     """
     pairs = distinct_pairs(df, key, value)
     gathered = F.collect_list(value)

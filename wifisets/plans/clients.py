@@ -36,11 +36,11 @@ REFERENCE_APS = ("00:21:26:00:10:A3", "00:21:26:00:14:C3")
 SHAPES = ("flat", "lower", "wrapped")
 
 
-def selected_sets(audit: DataFrame, aps: Sequence[str] = REFERENCE_APS, sort: bool = False) -> DataFrame:
+def selected_sets(audit: DataFrame, aps: Sequence[str] = REFERENCE_APS, sort: bool = True) -> DataFrame:
     """(apMac, members) for each listed AP with at least one matching document.
 
-    Members are unsorted unless ``sort`` is set; the document shapes hold them
-    in a map, where order carries no meaning.
+    Members are sorted, so the maps built from them (and their JSON text) come
+    out the same on every run.
     """
     return distinct_sets(filter_in(audit, "apMac", aps), "apMac", "clientMac", sort=sort)
 
@@ -130,7 +130,7 @@ def run_client_sets_report(spark: SparkSession, source: str, target: str,
     per_pair = matching.groupBy("apMac", "clientMac").agg(
         F.count(F.lit(1)).alias("n"), F.min(whole).alias("first"))
     per_ap = per_pair.groupBy("apMac").agg(
-        F.collect_list("clientMac").alias("members"),
+        F.sort_array(F.collect_list("clientMac")).alias("members"),
         F.sum("n").alias("n"),
         F.min("first").alias("first"))
     checkpoint_root(spark)

@@ -31,7 +31,7 @@ from wifisets.sources.raw import parse_lines, scalar_text
 
 def all_ap_docs(audit: DataFrame) -> DataFrame:
     """Flat client-set document of every non-null AP (empty map when all clients are null)."""
-    return flat_docs(distinct_sets(audit, "apMac", "clientMac", sort=False))
+    return flat_docs(distinct_sets(audit, "apMac", "clientMac"))
 
 
 def ap_keys(audit: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def resume_client_sets(audit: DataFrame, target: str, spark: SparkSession) -> Da
     """
     existing = read_collection(spark, target, FLAT_DOC_SCHEMA).select(F.col("_id").alias("apMac"))
     pairs = distinct_pairs(audit, "apMac", "clientMac").join(existing, "apMac", "left_anti")
-    sets = pairs.groupBy("apMac").agg(F.collect_list("clientMac").alias("members"))
+    sets = pairs.groupBy("apMac").agg(F.sort_array(F.collect_list("clientMac")).alias("members"))
     return write_keyed(flat_docs(sets), target)
 
 
@@ -85,7 +85,7 @@ def merge_client_sets(current: DataFrame, new_pairs: DataFrame) -> DataFrame:
     null client only makes sure its AP has a document.
     """
     pairs = stored_pairs(current).unionByName(new_pairs.select("apMac", "clientMac"))
-    return flat_docs(distinct_sets(pairs, "apMac", "clientMac", sort=False))
+    return flat_docs(distinct_sets(pairs, "apMac", "clientMac"))
 
 
 def client_set_collection(path: str) -> KeyedCollection:
@@ -131,7 +131,7 @@ def job_clients_from_raw_query(spark: SparkSession, tables_dir: str) -> DataFram
     """The flagship job over schemaless exported lines, keyed write, read back."""
     pairs = raw_client_pairs(raw_table(spark, tables_dir), REFERENCE_APS)
     target = fresh_dir(spark, "client-sets-raw")
-    write_keyed(flat_docs(distinct_sets(pairs, "apMac", "clientMac", sort=False)), target,
+    write_keyed(flat_docs(distinct_sets(pairs, "apMac", "clientMac")), target,
                 keys=ap_keys(pairs))
     return read_collection(spark, target, FLAT_DOC_SCHEMA)
 
