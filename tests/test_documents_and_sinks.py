@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tests.oracle import duckdb_rows, norm
-from wifisets.plans import clients, collections, ingest, reference
+from wifisets.plans import clients, collections, ingest, steps
 from wifisets.sources.audit import AUDIT_SCHEMA, FLAT_DOC_SCHEMA, read_collection
 from wifisets.sources.collections import KeyClashError, write_append, write_keyed
 from wifisets.sources.keyed import KeyedCollection
@@ -33,7 +33,7 @@ def test_doc_to_json_renders_matching_rows(spark, table_set):
     want = Counter(json.dumps(without_nulls(r), sort_keys=True)
                    for r in audit_rows(table_set) if r["apMac"] in APS)
     got = Counter(json.dumps(json.loads(r["doc"]), sort_keys=True)
-                  for r in reference.doc_to_json_query(spark, tables(table_set)).collect())
+                  for r in steps.doc_to_json_query(spark, tables(table_set)).collect())
     assert got == want
 
 

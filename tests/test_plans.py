@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import tables
 from wifisets.operators.grouping import distinct_sets
-from wifisets.plans import analytics, clients, movement, reference
+from wifisets.plans import analytics, clients, movement, steps
 from wifisets.sources.audit import audit_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -18,7 +18,7 @@ def plan(df) -> str:
 
 
 def test_reference_filter_reaches_the_scan(spark):
-    df = reference.group_distinct_query(spark, tables("sf0.001"))
+    df = steps.group_distinct_query(spark, tables("sf0.001"))
     text = plan(df)
     assert "In(apMac, [00:21:26:00:10:A3,00:21:26:00:14:C3])" in text.split("PushedFilters:")[1]
     assert "ReadSchema: struct<apMac:string,clientMac:string>" in text
@@ -41,7 +41,7 @@ def test_top_k_uses_group_limit(spark):
 @pytest.mark.parametrize("query", [
     clients.job_clients_report_query, analytics.client_count_per_ap_query,
     analytics.audit_validation_report_query, movement.ap_transition_counts_query,
-    movement.client_sessions_query, reference.scan_keyed_query,
+    movement.client_sessions_query, steps.scan_keyed_query,
 ])
 def test_no_python_evaluation(spark, query):
     text = plan(query(spark, tables("sf0.001")))

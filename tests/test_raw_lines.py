@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import tables
-from wifisets.plans import collections, ingest, reference
+from wifisets.plans import collections, ingest, steps
 from wifisets.sources.raw import parse_lines, reject_reason, scalar_text
 
 FIELDS = ("apMac", "proto", "url", "clientMac")
@@ -113,7 +113,7 @@ def test_scan_keyed(spark, table_set):
         if i is None:
             continue
         want[(r["line_id"], i, *[text_of(v.get(f)) for f in FIELDS])] += 1
-    got = Counter(tuple(r) for r in reference.scan_keyed_query(spark, tables(table_set)).collect())
+    got = Counter(tuple(r) for r in steps.scan_keyed_query(spark, tables(table_set)).collect())
     assert got == want
 
 

@@ -30,7 +30,7 @@ from wifisets.sources.collections import write_append, write_keyed
 from wifisets.plans.sqlparts import REFERENCE_AP_LIST as _APS
 from wifisets.plans.sqlparts import set_map as _set_map
 
-# The two access points whose client sets the original audit jobs report.
+# The two access points on the 'reference' watch list, whose client sets the flagship job reports.
 REFERENCE_APS = ("00:21:26:00:10:A3", "00:21:26:00:14:C3")
 
 SHAPES = ("flat", "lower", "wrapped")
