@@ -73,26 +73,36 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     out_w = e.groupBy("src").agg(F.sum("w").alias("total_w"))
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
-    probs = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")) \
+    # The edge list is checkpointed (cutting its lineage), then hash-partitioned
+    # by source and cached: a cached DataFrame keeps its partitioning, and x
+    # comes out of an aggregation by target, so each step's join moves no edge
+    # data and the step shuffles only partial sums by target. A lost cached
+    # block is rebuilt from the checkpoint files.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    saved = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")) \
              .unionByName(loops).checkpoint(eager=True)
-    n = probs.select("src").distinct().count()
-    if n == 0:
-        return probs.select(F.col("src").alias("node"), F.lit(0.0).alias("rank"))
-    teleport = (1.0 - damping) / n
-    x = probs.select(F.col("src").alias("node")).distinct().withColumn("x", F.lit(1.0 / n)) \
-             .checkpoint(eager=True)
-    last = x
-    for i in range(1, max_iter + 1):
-        step = probs.join(x.select(F.col("node").alias("src"), "x"), "src") \
-                    .groupBy(F.col("dst").alias("node")) \
-                    .agg((F.lit(teleport) + damping * F.sum(F.col("p") * F.col("x"))).alias("x"))
-        x = step
-        if i % checkpoint_every == 0:
-            x = x.checkpoint(eager=True)
-            (delta,) = x.join(last.select("node", F.col("x").alias("prev")), "node") \
-                        .agg(F.sum(F.abs(F.col("x") - F.col("prev")))).first()
-            last = x
-            if delta < tol:
-                break
-    (total,) = x.agg(F.sum("x")).first()
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    probs = saved.repartition(parts, "src").persist()
+    try:
+        n = probs.select("src").distinct().count()
+        if n == 0:
+            return saved.select(F.col("src").alias("node"), F.lit(0.0).alias("rank")).limit(0)
+        teleport = (1.0 - damping) / n
+        x = probs.select(F.col("src").alias("node")).distinct().withColumn("x", F.lit(1.0 / n)) \
+                 .checkpoint(eager=True)
+        last = x
+        for i in range(1, max_iter + 1):
+            x = probs.join(x.select(F.col("node").alias("src"), "x"), "src") \
+                     .groupBy(F.col("dst").alias("node")) \
+                     .agg((F.lit(teleport) + damping * F.sum(F.col("p") * F.col("x"))).alias("x"))
+            if i % checkpoint_every == 0:
+                x = x.checkpoint(eager=True)
+                (delta,) = x.join(last.select("node", F.col("x").alias("prev")), "node") \
+                            .agg(F.sum(F.abs(F.col("x") - F.col("prev")))).first()
+                last = x
+                if delta < tol:
+                    break
+        x = x.checkpoint(eager=True)
+        (total,) = x.agg(F.sum("x")).first()
+        return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    finally:
+        probs.unpersist()
