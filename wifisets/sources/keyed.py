@@ -14,6 +14,10 @@ Replaying a batch -- as a restarted stream does after a failure between its
 write and its commit -- skips the buckets that already hold that batch, so
 an upsert is applied at most once per bucket even when the merge itself is
 not idempotent (sums, counters).
+
+Rules for writers: one writer at a time per collection, and batch ids that
+only grow across everything that writes to it (a stream's micro-batch ids, or
+a run timestamp for scheduled batch jobs -- not both on one collection).
 """
 
 from __future__ import annotations
