@@ -143,14 +143,13 @@ def client_first_last_seen_query(spark: SparkSession, tables_dir: str) -> DataFr
 def sample_docs_per_ap_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each AP's three documents with the smallest ids (copies count once).
 
-    A dense rank on the id gives copies the same rank, so no shuffle on the
-    id is needed to drop them; only the at most three ranks per AP are then
-    de-duplicated.
+    Copies are dropped first (a partial de-duplication in every task, so an
+    id delivered very many times reaches the shuffle a few times at most);
+    the top three per AP are then cut in every task before the shuffle by AP.
     """
-    audit = audit_table(spark, tables_dir).where(_nn("apMac"))
-    ranked = top_k(audit, ["apMac"], [F.asc("_id")], 3, dense=True)
-    return ranked.dropDuplicates(["apMac", "rank"]).select(
-        "apMac", "rank", "_id", "proto", "url", "clientMac")
+    audit = audit_table(spark, tables_dir).where(_nn("apMac")).dropDuplicates(["_id"])
+    ranked = top_k(audit, ["apMac"], [F.asc("_id")], 3)
+    return ranked.select("apMac", "rank", "_id", "proto", "url", "clientMac")
 
 
 # Data-quality rules, in report order.

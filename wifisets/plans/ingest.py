@@ -53,16 +53,16 @@ def dedup_audit_log_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_by_day(audit: DataFrame, folder: str) -> None:
     """Write each distinct document once into the folder of its UTC event day.
 
-    Rows are range-partitioned on (event_date, _id): copies of an id meet in
-    one task (the date is a function of the id), so the de-duplication needs
-    no second shuffle, and each task writes one or two day folders instead of
-    one file per day. Days present in this run replace their folders; other
-    days already in the archive are left alone.
+    Copies are dropped first, with a partial de-duplication in every task, so
+    even an id delivered very many times reaches the shuffle a few times at
+    most. The unique rows are then range-partitioned on (event_date, _id), so
+    each task writes one or two day folders instead of a file per day. Days
+    present in this run replace their folders; other days already in the
+    archive are left alone.
     """
-    dated = audit.withColumn("event_date", event_day("_id"))
-    ranged = dated.repartitionByRange("event_date", "_id")
-    unique = ranged.dropDuplicates(["event_date", "_id"])
-    (unique.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    unique = dedup_by_id(audit).withColumn("event_date", event_day("_id"))
+    ranged = unique.repartitionByRange("event_date", "_id")
+    (ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("event_date").parquet(folder))
 
 
