@@ -1,7 +1,7 @@
 """Client-set jobs: which client devices did each AP see?
 
 The flagship job reads the audit collection with a declared schema, keeps the
-documents of a list of APs (the test reaches the Parquet scan as a pushed
+documents of a list of APs (the membership test reaches the Parquet scan as a pushed
 ``In`` filter), builds the exact distinct client set of each AP and writes one
 keyed document per AP. Variants write the lower-case shape, the wrapped shape
 (appended, without keys) or a report with the match count and a sample.
