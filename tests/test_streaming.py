@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 
 from wifisets.sources.audit import AUDIT_SCHEMA, FLAT_DOC_SCHEMA, RAW_SCHEMA
@@ -168,3 +169,30 @@ def test_continuous_trigger_processes_new_files(spark, scratch):
     finally:
         query.stop()
     assert {r["_id"]: set(r["clientMac"]) for r in target.read(spark).collect()} == {A: {"c1", "c2"}}
+
+
+@pytest.mark.parametrize("chunks", [1, 3])
+def test_stream_results_do_not_depend_on_batching(spark, scratch, chunks):
+    from collections import Counter
+
+    from tests.conftest import tables
+    from tests.oracle import norm
+    from wifisets.plans.analytics import hourly_active_clients
+    from wifisets.plans.collections import all_ap_docs
+
+    audit = spark.read.schema(AUDIT_SCHEMA).parquet(f"{tables('odd')}/wifi_audit.parquet")
+    part = F.pmod(F.xxhash64("_id", "url"), F.lit(chunks))
+    sets = KeyedCollection(f"{scratch}/sets", FLAT_DOC_SCHEMA, ["_id"], buckets=4)
+    hourly = KeyedCollection(f"{scratch}/hourly", jobs.HOURLY_SCHEMA, ["apMac", "hour"], buckets=4)
+    folder = f"{scratch}/feed"
+    for k in range(chunks):
+        audit.where(part == k).write.mode("append").parquet(folder)
+        for start, ckpt in ((lambda s, c: jobs.start_client_sets(s, sets, c), "c1"),
+                            (lambda s, c: jobs.start_hourly_clients(s, hourly, c), "c2")):
+            jobs.run_available(start(jobs.audit_stream(spark, folder), f"{scratch}/{ckpt}"))
+
+    def bag(df):
+        return Counter(tuple(norm(x) for x in r) for r in df.collect())
+
+    assert bag(sets.read(spark)) == bag(all_ap_docs(audit))
+    assert bag(hourly.read(spark)) == bag(hourly_active_clients(audit))
