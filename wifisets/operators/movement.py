@@ -40,28 +40,53 @@ def transitions(rows: DataFrame, client: str = "clientMac", ap: str = "apMac",
     return within.unionByName(boundary)
 
 
-def sessions(rows: DataFrame, client: str = "clientMac", ap: str = "apMac", secs: str = "secs",
-             gap_seconds: int = 1800) -> DataFrame:
-    """Split each client's rows into sessions separated by more than ``gap_seconds``.
-
-    ``rows`` holds one row per document (de-duplicated) with a non-null client.
-    Returns (client, session_start, session_end, requests, n_aps) with times in
-    Unix seconds.
+def session_starts(rows: DataFrame, client: str = "clientMac", secs: str = "secs",
+                   gap_seconds: int = 1800, extra: dict | None = None) -> DataFrame:
+    """The (client, second) timeline of ``rows`` with each second's session start.
 
     Only the distinct event seconds of a client decide session boundaries, so
-    the ordered window runs over the (client, second) timeline, whose size per
-    client is bounded by the time span, not by the number of rows. Each second
-    carries its request count and its (small) set of APs, so sessions are
-    summed from the timeline without going back to the rows.
+    the ordered window runs over this timeline, whose size per client is
+    bounded by the time span, not by the number of rows. ``extra`` adds
+    aggregates per (client, second), e.g. counts or AP sets.
     """
-    timeline = rows.groupBy(client, secs).agg(
-        F.count(F.lit(1)).alias("n"), F.collect_set(ap).alias("aps"))
+    aggs = [F.count(F.lit(1)).alias("n")] + [c.alias(name) for name, c in (extra or {}).items()]
+    timeline = rows.groupBy(client, secs).agg(*aggs)
     w = Window.partitionBy(client).orderBy(secs)
     prev = F.lag(secs).over(w)
     marked = timeline.withColumn(
         "start_mark", F.when(prev.isNull() | (F.col(secs) - prev > gap_seconds), F.col(secs)))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = marked.withColumn("session_start", F.max("start_mark").over(running))
+    return marked.withColumn("session_start", F.max("start_mark").over(running)).drop("start_mark")
+
+
+def sessions(rows: DataFrame, client: str = "clientMac", ap: str = "apMac", secs: str = "secs",
+             gap_seconds: int = 1800) -> DataFrame:
+    """Split each client's rows into sessions separated by more than ``gap_seconds``.
+
+    ``rows`` holds one row per document (de-duplicated) with a non-null client.
+    Returns (client, session_start, session_end, requests, n_aps) with times in
+    Unix seconds. Each second of the timeline carries its request count and
+    its (small) set of APs, so sessions are summed from the timeline without
+    going back to the rows.
+    """
+    placed = session_starts(rows, client, secs, gap_seconds, {"aps": F.collect_set(ap)})
     return placed.groupBy(client, "session_start").agg(
         F.max(secs).alias("session_end"), F.sum("n").alias("requests"),
         F.size(F.array_distinct(F.flatten(F.collect_list("aps")))).alias("n_aps"))
+
+
+def dwell(rows: DataFrame, client: str = "clientMac", ap: str = "apMac", secs: str = "secs",
+          gap_seconds: int = 1800) -> DataFrame:
+    """Per (AP, client): sessions that used the AP and the time spent there.
+
+    Within each of the client's sessions, the time at an AP is the span from
+    the client's first to its last request there. Returns (ap, client,
+    sessions, dwell_seconds). Rows meet their session by an equi-join on
+    (client, second), so a busy client is spread over many tasks.
+    """
+    starts = session_starts(rows, client, secs, gap_seconds).select(client, secs, "session_start")
+    at_ap = rows.where(F.col(ap).isNotNull()).groupBy(client, secs, ap).agg(F.count(F.lit(1)).alias("n"))
+    placed = at_ap.join(starts, [client, secs])
+    spans = placed.groupBy(ap, client, "session_start").agg((F.max(secs) - F.min(secs)).alias("span"))
+    return spans.groupBy(ap, client).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("span").cast("bigint").alias("dwell_seconds"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wifisets.functions.ids import event_seconds
 from wifisets.operators.graph import connected_components, pagerank
-from wifisets.operators.movement import sessions, transitions
+from wifisets.operators.movement import dwell, sessions, transitions
 from wifisets.plans.sqlparts import EVENT_SECONDS as _SECS
 from wifisets.sources.audit import audit_table
 
@@ -52,6 +52,18 @@ def client_sessions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("n_aps").cast("bigint").alias("n_aps"))
 
 
+def ap_dwell_time_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per AP and client: sessions that used the AP and the seconds spent there.
+
+    Sessions are the client's activity split at gaps of more than 30 minutes;
+    within a session, the time at an AP runs from the client's first to its
+    last request there.
+    """
+    rows = _documents(audit_table(spark, tables_dir), "clientMac")
+    return dwell(rows, gap_seconds=1800).select(
+        "apMac", "clientMac", F.col("sessions").cast("bigint"), "dwell_seconds")
+
+
 def roaming_components_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """APs grouped into connected areas: linked when some client was seen at both.
 
@@ -93,3 +105,17 @@ SELECT clientMac, make_timestamp(min(secs) * 1000000) AS session_start,
        count(DISTINCT apMac) AS n_aps
 FROM s GROUP BY clientMac, sid
 """
+
+AP_DWELL_TIME_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, apMac, clientMac, {_SECS} AS secs FROM wifi_audit WHERE clientMac IS NOT NULL),
+     t AS (SELECT DISTINCT clientMac, secs FROM d),
+     g AS (SELECT *, CASE WHEN lag(secs) OVER w IS NULL OR secs - lag(secs) OVER w > 1800 THEN 1 ELSE 0 END AS brk
+           FROM t WINDOW w AS (PARTITION BY clientMac ORDER BY secs)),
+     s AS (SELECT *, sum(brk) OVER (PARTITION BY clientMac ORDER BY secs
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g),
+     spans AS (SELECT d.apMac, d.clientMac, s.sid, max(d.secs) - min(d.secs) AS span
+               FROM d JOIN s USING (clientMac, secs) WHERE d.apMac IS NOT NULL
+               GROUP BY d.apMac, d.clientMac, s.sid)
+SELECT apMac, clientMac, count(*) AS sessions, CAST(sum(span) AS BIGINT) AS dwell_seconds
+FROM spans GROUP BY apMac, clientMac
+"""
