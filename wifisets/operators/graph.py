@@ -78,9 +78,11 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     # comes out of an aggregation by target, so each step's join moves no edge
     # data and the step shuffles only partial sums by target. A lost cached
     # block is rebuilt from the checkpoint files.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     saved = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")) \
              .unionByName(loops).checkpoint(eager=True)
+    # As many partitions as the checkpoint has (adaptive execution sized them
+    # to the data), so small graphs do not run hundreds of tiny tasks per step.
+    parts = max(1, saved.rdd.getNumPartitions())
     probs = saved.repartition(parts, "src").persist()
     try:
         n = probs.select("src").distinct().count()
