@@ -160,3 +160,14 @@ def test_numbers_keep_their_written_text(spark):
     assert rows[7]["reason"] == "bad_id"
     assert rows[8]["reason"] == "not_json"
     assert rows[9]["url"] == "café.example"
+
+
+def test_escaped_ap_still_matches(spark):
+    # Made-up export lines: the AP written with \u escapes, and a line without the AP.
+    lines = spark.createDataFrame([
+        (1, "b", '{"_id":"69a3bbfb6d0000672700000b","apMac":"00:21:26:00:10:\\u0041\\u0033","clientMac":"c1"}'),
+        (2, "b", '{"_id":"69a3bbfb6d0000672700000c","apMac":"00:21:26:00:10:A3","clientMac":"c2"}'),
+        (3, "b", '{"_id":"69a3bbfb6d0000672700000d","apMac":"aa:bb:cc:dd:ee:ff","clientMac":"c3"}'),
+    ], "line_id bigint, batch string, doc string")
+    got = sorted(collections.raw_client_pairs(lines, APS).collect())
+    assert got == [(APS[0], "c1"), (APS[0], "c2")]

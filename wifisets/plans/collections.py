@@ -116,7 +116,13 @@ def raw_client_pairs(lines: DataFrame, aps: Sequence[str], strict: bool = False)
     ``strict=True`` instead refuses the job when a matching document's client
     is not a JSON string, naming the documents.
     """
-    parsed = parse_lines(lines)
+    # Only a line that spells a listed AP literally, or uses a \u escape (the
+    # one JSON escape that could write the characters of a MAC), can match;
+    # every other line is skipped before it is parsed. The test is exact.
+    could_match = F.col("doc").contains("\\u")
+    for ap in aps:
+        could_match = could_match | F.col("doc").contains(ap)
+    parsed = parse_lines(lines.where(could_match))
     ap_text = F.col("text")["apMac"]
     matching = parsed.where((F.col("kind") == "OBJECT") & (F.col("apMac_kind") == "STRING")
                             & ap_text.isin(list(aps)))
