@@ -19,3 +19,21 @@ def test_client_sets_and_ingest_from_the_command_line(spark, scratch):
     assert typed.count() == typed.select("_id").distinct().count() > 0
     main(["all-aps", "--source", f"{folder}/wifi_audit.parquet", "--target", f"{scratch}/all"])
     assert read_collection(spark, f"{scratch}/all", FLAT_DOC_SCHEMA).count() > 1
+
+
+def test_maintenance_commands(spark, scratch):
+    folder = tables("odd")
+    audit = f"{folder}/wifi_audit.parquet"
+    main(["upsert", "--source", audit, "--target", f"{scratch}/bucketed"])
+    main(["upsert", "--source", audit, "--target", f"{scratch}/bucketed"])
+    from wifisets.plans.collections import client_set_collection
+    docs = client_set_collection(f"{scratch}/bucketed").read(spark)
+    assert docs.count() == docs.select("_id").distinct().count() > 1
+    main(["archive", "--source", audit, "--target", f"{scratch}/archive"])
+    assert spark.read.parquet(f"{scratch}/archive").select("event_date").distinct().count() > 1
+    main(["export-json", "--source", audit, "--target", f"{scratch}/json"])
+    assert spark.read.text(f"{scratch}/json").count() == docs.count()
+    main(["resume", "--source", audit, "--target", f"{scratch}/json-free"])
+    assert read_collection(spark, f"{scratch}/json-free", FLAT_DOC_SCHEMA).count() == docs.count()
+    main(["from-raw", "--source", f"{folder}/wifi_audit_raw.parquet", "--target", f"{scratch}/raw-sets"])
+    assert read_collection(spark, f"{scratch}/raw-sets", FLAT_DOC_SCHEMA).count() >= 1

@@ -24,7 +24,7 @@ from wifisets.plans.sqlparts import set_map as _set_map
 from wifisets.session import fresh_dir
 from wifisets.sources.audit import (FLAT_DOC_SCHEMA, audit_table, client_sets_table, raw_table,
                                     read_collection)
-from wifisets.sources.collections import write_append, write_keyed
+from wifisets.sources.collections import try_read, write_append, write_keyed
 from wifisets.sources.keyed import KeyedCollection
 from wifisets.sources.raw import parse_lines, scalar_text
 
@@ -56,11 +56,13 @@ def resume_client_sets(audit: DataFrame, target: str, spark: SparkSession) -> Da
 
     Rows are first reduced to distinct (AP, client) pairs (a shuffle on the
     pair, so a hot AP is spread out); pairs of APs the target already holds are
-    then dropped, so their sets are never gathered. Running it again right
-    after writes nothing.
+    then dropped, so their sets are never gathered. A target that does not
+    exist yet gets every AP. Running it again right after writes nothing.
     """
-    existing = read_collection(spark, target, FLAT_DOC_SCHEMA).select(F.col("_id").alias("apMac"))
-    pairs = distinct_pairs(audit, "apMac", "clientMac").join(existing, "apMac", "left_anti")
+    stored = try_read(spark, target, FLAT_DOC_SCHEMA)
+    pairs = distinct_pairs(audit, "apMac", "clientMac")
+    if stored is not None:
+        pairs = pairs.join(stored.select(F.col("_id").alias("apMac")), "apMac", "left_anti")
     sets = pairs.groupBy("apMac").agg(F.sort_array(F.collect_list("clientMac")).alias("members"))
     return write_keyed(flat_docs(sets), target)
 
