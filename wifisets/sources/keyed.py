@@ -135,20 +135,23 @@ class KeyedCollection:
             self._save_layout(spark)
         staged = updates.withColumn(BUCKET, self._bucket()).persist()
         try:
-            touched = {r[0] for r in staged.select(BUCKET).distinct().collect()}
-            if not touched:
-                return 0
+            buckets = staged.select(BUCKET).distinct()
             stored = self._stored(spark)
             current = None
+            if stored is None:
+                touched = {r[0] for r in buckets.collect()}
+            else:
+                # One action: the touched buckets with the last batch each holds
+                # (only touched bucket folders are read, by partition pruning).
+                last = stored.groupBy(BUCKET).agg(F.max(BATCH).alias("last"))
+                status = buckets.join(last, BUCKET, "left").collect()
+                touched = {r[BUCKET] for r in status
+                           if r["last"] is None or r["last"] < batch_id}
+            if not touched:
+                return 0
             if stored is not None:
-                in_touched = stored.where(F.col(BUCKET).isin(sorted(touched)))
-                done = {r[0] for r in in_touched.where(F.col(BATCH) >= batch_id)
-                        .select(BUCKET).distinct().collect()}
-                touched -= done
-                if not touched:
-                    return 0
-                current = in_touched.where(F.col(BUCKET).isin(sorted(touched))) \
-                                    .select(*self.schema.fieldNames())
+                current = stored.where(F.col(BUCKET).isin(sorted(touched))) \
+                                .select(*self.schema.fieldNames())
             todo = staged.where(F.col(BUCKET).isin(sorted(touched))).drop(BUCKET)
             if current is None:
                 current = spark.createDataFrame([], self.schema)
