@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import tables
 from wifisets.operators.grouping import distinct_sets
-from wifisets.plans import analytics, clients, movement, steps
+from wifisets.plans import analytics, approx, clients, collections, ingest, movement, steps, watchlists
 from wifisets.sources.audit import audit_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -38,11 +38,18 @@ def test_top_k_uses_group_limit(spark):
     assert "WindowGroupLimit" in text
 
 
-@pytest.mark.parametrize("query", [
-    clients.job_clients_report_query, analytics.client_count_per_ap_query,
-    analytics.audit_validation_report_query, movement.ap_transition_counts_query,
-    movement.client_sessions_query, steps.scan_keyed_query,
-])
+LAZY_QUERIES = [
+    clients.job_clients_report_query, steps.scan_keyed_query, steps.group_values_query,
+    steps.doc_wrapped_query, steps.doc_to_json_query, steps.first_match_query,
+    movement.ap_transition_counts_query, movement.client_sessions_query, movement.ap_dwell_time_query,
+    approx.ap_similarity_minhash_query, approx.url_heavy_hitters_approx_query,
+    approx.client_count_per_ap_approx_query, approx.set_size_quantiles_approx_query,
+    collections.new_clients_vs_prior_query, collections.client_set_changes_query,
+    ingest.raw_audit_rejects_query, watchlists.watchlist_overlap_query,
+] + [getattr(analytics, n) for n in sorted(dir(analytics)) if n.endswith("_query")]
+
+
+@pytest.mark.parametrize("query", LAZY_QUERIES, ids=[q.__name__ for q in LAZY_QUERIES])
 def test_no_python_evaluation(spark, query):
     text = plan(query(spark, tables("sf0.001")))
     assert not any(node in text for node in PYTHON_NODES)
