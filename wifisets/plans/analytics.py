@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wifisets.functions.ids import event_day, event_hour, event_month, event_time
+from wifisets.functions.ids import event_day, event_hour, event_month, event_seconds, event_time
 from wifisets.functions.macs import is_randomized_mac, is_wellformed_mac, normalize_mac
 from wifisets.operators.ranking import top_k
 from wifisets.operators.selection import filter_in
@@ -152,6 +152,19 @@ def sample_docs_per_ap_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("apMac", "rank", "_id", "proto", "url", "clientMac")
 
 
+def ap_peak_hours_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per AP, every UTC hour of day ranked by distinct requests (1 is the busiest).
+
+    For capacity planning: requests of all days are pooled by hour of day;
+    ties rank the earlier hour first.
+    """
+    audit = audit_table(spark, tables_dir).where(_nn("apMac"))
+    hour_of_day = F.pmod(F.floor(event_seconds("_id") / 3600), F.lit(24)).cast("int")
+    per = audit.groupBy("apMac", hour_of_day.alias("hour_of_day")).agg(
+        F.count_distinct("_id").alias("requests"))
+    ranked = top_k(per, ["apMac"], [F.desc("requests"), F.asc("hour_of_day")], 24)
+    return ranked.select("apMac", "rank", "hour_of_day", "requests")
+
 # Data-quality rules, in report order.
 VALIDATION_RULES = ("duplicate_id", "ap_null", "ap_malformed", "client_null",
                     "client_malformed", "proto_missing", "url_missing")
@@ -351,3 +364,11 @@ SELECT clientMac, min(apMac) AS apMac FROM (
   SELECT DISTINCT apMac, clientMac FROM wifi_audit WHERE apMac IN {_APS} AND clientMac IS NOT NULL)
 GROUP BY clientMac HAVING count(*) = 1
 """
+
+AP_PEAK_HOURS_SQL = f"""
+WITH c AS (SELECT apMac, CAST(({_SECS} // 3600) % 24 AS INTEGER) AS hour_of_day, count(DISTINCT _id) AS requests
+           FROM wifi_audit WHERE apMac IS NOT NULL GROUP BY apMac, hour_of_day)
+SELECT apMac, CAST(row_number() OVER (PARTITION BY apMac ORDER BY requests DESC, hour_of_day) AS INTEGER) AS rank,
+       hour_of_day, requests
+FROM c
+"""
