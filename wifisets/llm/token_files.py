@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wifisets.llm.words import Remembered
 from wifisets.session import fresh_dir
 
 SHARD_SCHEMA = ("first_key long, last_key long, n_tokens long, width int, payload binary, keys array<long>, "
@@ -35,6 +34,9 @@ SHARD_SCHEMA = ("first_key long, last_key long, n_tokens long, width int, payloa
 #: A shard is closed at the first new key after so many bytes of ids.
 SHARD_BYTES = 4 << 20
 KEYS_PER_BUCKET = 4
+ENCODED_AT_ONCE = 1000
+#: So many stretches of text are remembered at most.
+REMEMBERED = 1_000_000
 #: White space as the byte-level pre-tokenizer sees it.
 SPACES = "\t-\r \x85\xa0  -     　"
 #: Splits a text only where no token of the pre-tokenizer can reach across.
@@ -99,6 +101,49 @@ def _shard(keys: list[int], ids: list[bytes], width: int) -> dict:
             "lengths": lengths[place].astype(np.uint64).tobytes()}
 
 
+class Encoder:
+    """Ids of texts by a byte-level tokenizer, remembering what each stretch of a text became.
+
+    New stretches are encoded together, a line feed before each: no token
+    reaches across it, and the tokens' lengths in bytes tell which are whose.
+    """
+
+    def __init__(self, tokenizer: str, width: int):
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True
+        self.number = np.dtype(f"<u{width}")
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token)                      # one character a byte
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
+
+    def _learn(self, stretches: set[str]) -> None:
+        blank = {s for s in stretches if s.strip(SPACES) == ""}
+        for s in blank:
+            self.known[s] = self._ids(s).astype(self.number).tobytes()
+        listed = list(stretches - blank)
+        ids = self._ids("".join(["\n" + s for s in listed]))
+        ends = np.cumsum([len(s.encode()) + 1 for s in listed])
+        at = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+        raw, width = ids.astype(self.number).tobytes(), self.number.itemsize
+        starts = np.append(0, at[:-1]) + 1                  # after the line feed
+        for s, a, b in zip(listed, (starts * width).tolist(), (at * width).tolist()):
+            self.known[s] = raw[a:b]
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        split = [CHUNK.findall(t) if t else [] for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = {s for stretches in split for s in stretches} - self.known.keys()
+        if new:
+            self._learn(new)
+        return [b"".join(map(self.known.__getitem__, stretches)) for stretches in split]
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id",
                       text: str = "text") -> None:
     """Encode every text and write the ids, each document closed by ``end_id``, in ascending key order.
@@ -112,24 +157,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Tokenizer.from_str(shared.value)
-        encoder.encode_special_tokens = True
-        number = np.dtype(f"<u{width}")
-        known = Remembered(lambda chunk: np.array(
-            encoder.encode(chunk, add_special_tokens=False).ids, number).tobytes())
-        end = np.array([end_id], number).tobytes()
+        encoder = Encoder(shared.value, width)
+        end = np.array([end_id], encoder.number).tobytes()
         schema = pa.schema([("first_key", pa.int64()), ("last_key", pa.int64()), ("n_tokens", pa.int64()),
                             ("width", pa.int32()), ("payload", pa.binary()), ("keys", pa.list_(pa.int64())),
                             *[(n, pa.binary()) for n in ("seeds", "prints", "starts", "lengths")]])
         keys, ids, held = [], [], 0
         for batch in batches:
-            for k, t in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if held >= SHARD_BYTES and k != keys[-1]:
-                    yield pa.RecordBatch.from_pylist([_shard(keys, ids, width)], schema)
-                    keys, ids, held = [], [], 0
-                keys.append(k)
-                ids.append(b"".join([*map(known.__getitem__, CHUNK.findall(t.as_py() or "")), end]))
-                held += len(ids[-1])
+            for start in range(0, len(batch), ENCODED_AT_ONCE):
+                part = batch.slice(start, ENCODED_AT_ONCE)
+                for k, found in zip(part.column(0).to_pylist(), encoder(part.column(1).to_pylist())):
+                    if held >= SHARD_BYTES and k != keys[-1]:
+                        yield pa.RecordBatch.from_pylist([_shard(keys, ids, width)], schema)
+                        keys, ids, held = [], [], 0
+                    keys.append(k)
+                    ids.append(found + end)
+                    held += len(ids[-1])
         if keys:
             yield pa.RecordBatch.from_pylist([_shard(keys, ids, width)], schema)
 
