@@ -159,14 +159,18 @@ def earlier_windows(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: i
 
     path = fresh_dir(spark, "passage-blocks")
     docs.mapInArrow(cut, block_schema).write.parquet(path)
+    every = spark.read.schema(block_schema).parquet(path)
+    # Most anchors stand in one document only; their blocks are not looked at again.
+    met = every.groupBy("anchor").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo < hi").select("anchor")
+    path = fresh_dir(spark, "shared-blocks")
+    every.join(met, "anchor").write.parquet(path)
     blocks = spark.read.schema(block_schema).parquet(path)
 
     forms = blocks.groupBy("anchor", "content").agg(F.min("key").alias("first"), F.max("key").alias("last"))
     copied = forms.where("first < last").select("anchor", "content", "first")
     copies = blocks.join(copied, ["anchor", "content"]).where("key > first").select("key", "at", "n")
 
-    anchors = forms.groupBy("anchor").agg(F.count(F.lit(1)).alias("forms"), F.min("first").alias("lo"),
-                                          F.max("last").alias("hi")).where("forms > 1 and lo < hi")
+    anchors = forms.groupBy("anchor").agg(F.count(F.lit(1)).alias("forms")).where("forms > 1")
     edges = forms.join(anchors, "anchor").select("anchor", "content", F.col("first").alias("key"), "forms")
     places = blocks.join(edges, ["anchor", "content", "key"]) \
                    .groupBy("key").agg(F.collect_list(F.struct("anchor", "forms", "at", "n")).alias("blocks"))
