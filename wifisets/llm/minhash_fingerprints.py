@@ -111,18 +111,19 @@ def halves_replaced(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Where rows share a key, the smallest of their text starts is passed on. A
     row with a null key has no next document.
     """
-    plain = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    every = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    plain = every.where("key is not null")           # one shuffle of the texts by key serves both joins below
     needs = plain.groupBy("key").agg(F.max(F.floor(F.length("text") / 2)).cast("int").alias("need"))
-    after = _neighbours(plain.select("key"))
-    asked = after.join(needs, "key").select(F.col("next").alias("key"), F.col("key").alias("receiver"), "need")
+    asked = _neighbours(plain.select("key")).join(needs, "key") \
+                                            .select(F.col("next").alias("key"), F.col("key").alias("receiver"), "need")
     heads = plain.join(asked, "key").select("receiver", F.col("key").alias("next"),
                                             F.substring("text", F.lit(1), F.col("need")).alias("head")) \
-                 .groupBy("receiver", "next").agg(F.min("head").alias("head"))
+                 .groupBy("receiver").agg(F.min("next").alias("next"), F.min("head").alias("head"))
+    alone = every.where("key is null").select("key", "text", F.col("key").alias("next"), F.lit("").alias("head"))
     half = F.floor(F.length("text") / 2).cast("int")
-    return plain.join(heads, plain["key"] == heads["receiver"], "left").select(
-        F.col("key").alias(key), "text", "next",
-        F.concat(F.substring("text", F.lit(1), F.length("text") - half),
-                 F.substring(F.coalesce("head", F.lit("")), F.lit(1), half)).alias("edited"))
+    return plain.join(heads, plain["key"] == heads["receiver"]).select("key", "text", "next", "head").unionByName(alone) \
+                .select(F.col("key").alias(key), "text", "next", F.concat(
+                    F.substring("text", F.lit(1), F.length("text") - half), F.substring("head", F.lit(1), half)).alias("edited"))
 
 
 def edited_fingerprints_query(spark: SparkSession, tables_dir: str) -> DataFrame:

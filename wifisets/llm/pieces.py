@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -178,6 +179,12 @@ class Encoder:
         return [b"".join([f[0] for f in row]) for row in found], ["".join([f[1] for f in row])[1:] for row in found]
 
 
+@lru_cache(maxsize=1)
+def encoder_for(model: bytes) -> Encoder:
+    """The encoder of a Python worker, kept from task to task with what it remembers."""
+    return Encoder(load_vocabulary(model))
+
+
 def encode_documents(docs: DataFrame, model: bytes, text: str = "text", ids: str = "piece_ids",
                      decoded: str = "decoded") -> DataFrame:
     """``docs`` with each text's piece ids and the text that these decode to.
@@ -185,12 +192,12 @@ def encode_documents(docs: DataFrame, model: bytes, text: str = "text", ids: str
     Columns of the two result names are replaced. A null or empty text has no
     ids and decodes to an empty text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.drop(ids, decoded)
     schema = kept.select("*", F.lit(None).cast("array<int>").alias(ids), F.lit("").alias(decoded)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = encoder_for(shared.value)
         for batch in batches:
             for start in range(0, len(batch), ENCODED_AT_ONCE):
                 part = batch.slice(start, ENCODED_AT_ONCE)

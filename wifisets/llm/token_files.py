@@ -19,7 +19,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +38,16 @@ SHARD_BYTES = 4 << 20
 KEYS_PER_BUCKET = 4
 ENCODED_AT_ONCE = 1000
 #: So many stretches of text are remembered at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
+LEARNT_AT_ONCE = 4000
 #: White space as the byte-level pre-tokenizer sees it.
 SPACES = "\t-\r \x85\xa0  -     　"
-#: Splits a text only where no token of the pre-tokenizer can reach across.
-CHUNK = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+SIGNS = r"!-&(-/:-@\[-`{-~"
+#: Splits a text only where no token of the pre-tokenizer can reach across: at white space, and between
+#: letters and signs. Other stretches without white space stay whole.
+CHUNK = re.compile(f" ?[{LETTERS}]++(?=[{SIGNS}])| ?[{SIGNS}]++(?=[{LETTERS}{SPACES}]|\\Z)| ?[^{SPACES}]+"
+                   f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]")
 
 
 def _mixed(keys: np.ndarray, seeds: np.ndarray | int) -> np.ndarray:
@@ -102,48 +109,34 @@ def _shard(keys: list[int], ids: list[bytes], width: int) -> dict:
 
 
 class Encoder:
-    """Ids of texts by a byte-level tokenizer, remembering what each stretch of a text became.
-
-    New stretches are encoded together, a line feed before each: no token
-    reaches across it, and the tokens' lengths in bytes tell which are whose.
-    """
+    """Ids of texts by a byte-level tokenizer, remembering what each stretch of a text became."""
 
     def __init__(self, tokenizer: str, width: int):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.number = np.dtype(f"<u{width}")
-        vocabulary = self.tokenizer.get_vocab()
-        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():
-            self.sizes[i] = len(token)                      # one character a byte
+        self.number = "H" if width == 2 else "I"
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
-
-    def _learn(self, stretches: set[str]) -> None:
-        blank = {s for s in stretches if s.strip(SPACES) == ""}
-        for s in blank:
-            self.known[s] = self._ids(s).astype(self.number).tobytes()
-        listed = list(stretches - blank)
-        ids = self._ids("".join(["\n" + s for s in listed]))
-        ends = np.cumsum([len(s.encode()) + 1 for s in listed])
-        at = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
-        raw, width = ids.astype(self.number).tobytes(), self.number.itemsize
-        starts = np.append(0, at[:-1]) + 1                  # after the line feed
-        for s, a, b in zip(listed, (starts * width).tolist(), (at * width).tolist()):
-            self.known[s] = raw[a:b]
+    def _learn(self, stretches: list[str]) -> None:
+        for start in range(0, len(stretches), LEARNT_AT_ONCE):
+            some = stretches[start:start + LEARNT_AT_ONCE]
+            for s, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[s] = array(self.number, found.ids).tobytes()
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [CHUNK.findall(t) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = {s for stretches in split for s in stretches} - self.known.keys()
-        if new:
-            self._learn(new)
+        self._learn(list({s for stretches in split for s in stretches} - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, stretches)) for stretches in split]
 
 
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer: str, width: int) -> Encoder:
+    """The encoder of a Python worker, kept from task to task with what it remembers."""
+    return Encoder(tokenizer, width)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id",
                       text: str = "text") -> None:
     """Encode every text and write the ids, each document closed by ``end_id``, in ascending key order.
@@ -157,8 +150,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, width)
-        end = np.array([end_id], encoder.number).tobytes()
+        encoder = encoder_for(shared.value, width)
+        end = array(encoder.number, [end_id]).tobytes()
         schema = pa.schema([("first_key", pa.int64()), ("last_key", pa.int64()), ("n_tokens", pa.int64()),
                             ("width", pa.int32()), ("payload", pa.binary()), ("keys", pa.list_(pa.int64())),
                             *[(n, pa.binary()) for n in ("seeds", "prints", "starts", "lengths")]])
