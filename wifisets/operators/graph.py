@@ -103,6 +103,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                 last = x
                 if delta < tol:
                     break
+        else:
+            raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
         x = x.checkpoint(eager=True)
         (total,) = x.agg(F.sum("x")).first()
         return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

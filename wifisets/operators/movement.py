@@ -65,14 +65,17 @@ def sessions(rows: DataFrame, client: str = "clientMac", ap: str = "apMac", secs
 
     ``rows`` holds one row per document (de-duplicated) with a non-null client.
     Returns (client, session_start, session_end, requests, n_aps) with times in
-    Unix seconds. Each second of the timeline carries its request count and
-    its (small) set of APs, so sessions are summed from the timeline without
-    going back to the rows.
+    Unix seconds. Requests are summed from the client's seconds; APs are counted
+    from distinct (client, session, AP), so no session is gathered in one row.
     """
-    placed = session_starts(rows, client, secs, gap_seconds, {"aps": F.collect_set(ap)})
-    return placed.groupBy(client, "session_start").agg(
-        F.max(secs).alias("session_end"), F.sum("n").alias("requests"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("aps")))).alias("n_aps"))
+    starts = session_starts(rows, client, secs, gap_seconds)
+    totals = starts.groupBy(client, "session_start").agg(F.max(secs).alias("session_end"), F.sum("n").alias("requests"))
+    visits = rows.where(F.col(ap).isNotNull()).select(client, secs, ap).distinct() \
+                 .join(starts.select(client, secs, "session_start"), [client, secs]) \
+                 .select(client, "session_start", ap).distinct()
+    n_aps = visits.groupBy(client, "session_start").agg(F.count(F.lit(1)).cast("int").alias("n_aps"))
+    return totals.join(n_aps, [client, "session_start"], "left") \
+                 .withColumn("n_aps", F.coalesce("n_aps", F.lit(0)))
 
 
 def dwell(rows: DataFrame, client: str = "clientMac", ap: str = "apMac", secs: str = "secs",

@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +100,7 @@ def upsert_client_sets(audit: DataFrame, target: KeyedCollection, batch_id: int)
     """Merge the distinct (AP, client) pairs of ``audit`` into the stored sets."""
     pairs = audit.where(F.col("apMac").isNotNull()).select("apMac", "clientMac").distinct()
     target.upsert(pairs.withColumn("_id", F.col("apMac")),
-                  lambda cur, new: merge_client_sets(cur, new), batch_id)
+                  lambda cur, new: merge_client_sets(cur, new), batch_id, writer=uuid.uuid4().hex)
 
 
 def job_clients_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from wifisets.operators.graph import connected_components, pagerank
 from wifisets.operators.movement import dwell, sessions, transitions
 from wifisets.plans.sqlparts import EVENT_SECONDS as _SECS
 from wifisets.sources.audit import audit_table
+from wifisets.session import checkpoint_root
 
 
 def _documents(audit: DataFrame, *required: str) -> DataFrame:
@@ -35,7 +36,8 @@ def ap_transition_counts_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 def ap_transition_rank_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of APs over the transition graph weighted by transition counts."""
-    edges = ap_transition_counts(audit_table(spark, tables_dir))
+    checkpoint_root(spark)
+    edges = ap_transition_counts(audit_table(spark, tables_dir)).checkpoint()   # read several times below
     ranks = pagerank(edges, "from_ap", "to_ap", "transitions")
     return ranks.select(F.col("node").alias("apMac"), "rank")
 

@@ -9,22 +9,22 @@ bucket keeps its files.
 The bucket count is fixed when the collection is created (sized from its
 first load) and kept in a small ``_layout`` table beside the data.
 
-Each bucket also records the id of the last batch applied to it (``_batch``).
-Replaying a batch -- as a restarted stream does after a failure between its
-write and its commit -- skips the buckets that already hold that batch, so
-an upsert is applied at most once per bucket even when the merge itself is
-not idempotent (sums, counters).
-
-Rules for writers: one writer at a time per collection, and batch ids that
-only grow across everything that writes to it (a stream's micro-batch ids, or
-a run timestamp for scheduled batch jobs -- not both on one collection).
+Each bucket also records the last batch applied to it: its writer and its id
+(``_writer``, ``_batch``). Replaying a batch -- as a restarted stream does after
+a failure between its write and its commit -- skips the buckets that already
+hold that batch of that writer, so an upsert is applied at most once per bucket
+even when the merge itself is not idempotent (sums, counters). Batches of other
+writers are always applied, whatever their ids.
+
+Rules for writers: one at a time per collection, each with a name of its own
+(a stream uses its checkpoint folder) and batch ids that only grow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,18 +32,18 @@ from wifisets.sources.collections import try_read
 
 BUCKET = "_bucket"
 BATCH = "_batch"
+WRITER = "_writer"
 LAYOUT = "_layout"
 
-# Documents per bucket aimed at when a collection is created, and the largest
-# bucket count. A bucket is the unit an upsert rewrites.
+# Documents per bucket aimed at when a collection is created. A bucket is the
+# unit an upsert rewrites.
 DOCS_PER_BUCKET = 20_000
-MAX_BUCKETS = 4096
 
 
-def bucket_count(expected_docs: int, docs_per_bucket: int = DOCS_PER_BUCKET,
-                 max_buckets: int = MAX_BUCKETS) -> int:
+def bucket_count(expected_docs: int, docs_per_bucket: int = DOCS_PER_BUCKET) -> int:
     """Buckets for a collection expected to hold ``expected_docs`` documents."""
-    return max(1, min(max_buckets, -(-expected_docs // docs_per_bucket)))
+    return max(1, -(-expected_docs // docs_per_bucket))
+
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -66,16 +66,23 @@ class KeyedCollection:
     def stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [
             T.StructField(BATCH, T.LongType(), True),
+            T.StructField(WRITER, T.StringType(), True),
             T.StructField(BUCKET, T.IntegerType(), True)])
 
     def _layout_path(self) -> str:
         return f"{self.path.rstrip('/')}/{LAYOUT}"
 
+    def _layout(self, spark: SparkSession) -> Row | None:
+        layout = try_read(spark, self._layout_path(), T.StructType([T.StructField("buckets", T.IntegerType())]), "json")
+        return layout.first() if layout is not None else None
+
+    def is_bucketed(self, spark: SparkSession) -> bool:
+        """Whether ``path`` holds a collection written by this class."""
+        return self._layout(spark) is not None
+
     def _resolve_buckets(self, spark: SparkSession, expected_docs: int | None = None) -> int:
         if self.buckets is None:
-            layout = try_read(spark, self._layout_path(), T.StructType([T.StructField("buckets", T.IntegerType())]),
-                              "json")
-            row = layout.first() if layout is not None else None
+            row = self._layout(spark)
             if row is not None:
                 self.buckets = row["buckets"]
             else:
@@ -99,14 +106,14 @@ class KeyedCollection:
             return spark.createDataFrame([], self.schema)
         return stored.select(*self.schema.fieldNames())
 
-    def _bucketed(self, df: DataFrame, batch_id: int) -> DataFrame:
+    def _bucketed(self, df: DataFrame, batch_id: int, writer: str) -> DataFrame:
         # Rows of one bucket go to one task, so each bucket folder gets one file.
         out = df.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("bigint")) \
-                .withColumn(BUCKET, self._bucket())
+                .withColumn(WRITER, F.lit(writer)).withColumn(BUCKET, self._bucket())
         return out.repartition(self.buckets, BUCKET)
 
-    def _write(self, df: DataFrame, batch_id: int) -> None:
-        (self._bucketed(df, batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _write(self, df: DataFrame, batch_id: int, writer: str) -> None:
+        (self._bucketed(df, batch_id, writer).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(self.path))
 
     def load(self, docs: DataFrame, batch_id: int = -1) -> None:
@@ -115,20 +122,23 @@ class KeyedCollection:
         docs = docs.select(*self.schema.fieldNames()).persist()
         try:
             self._resolve_buckets(spark, docs.count() if self.buckets is None else None)
-            self._bucketed(docs, batch_id).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+            self._bucketed(docs, batch_id, "").write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
             self._save_layout(spark)
         finally:
             docs.unpersist()
 
-    def upsert(self, updates: DataFrame, merge: Merge, batch_id: int) -> int:
+    def upsert(self, updates: DataFrame, merge: Merge, batch_id: int, writer: str = "") -> int:
         """Merge ``updates`` into the collection; return the number of buckets rewritten.
 
         ``merge(current, updates)`` receives the current documents of the
         touched buckets and the updates of those buckets (both without
         bookkeeping columns) and returns the new documents for those buckets.
-        Buckets that already hold ``batch_id`` or a later batch are skipped.
+        Buckets that already hold ``batch_id`` or a later batch of ``writer`` are
+        skipped. A folder of plain documents is refused: their keys are not bucketed.
         """
         spark = updates.sparkSession
+        if not self.is_bucketed(spark) and self._stored(spark) is not None:
+            raise ValueError(f"{self.path} holds documents that are not bucketed; load() them into a new collection first")
         if self.buckets is None:
             self._resolve_buckets(spark, updates.count())
         if self._stored(spark) is None:
@@ -143,7 +153,7 @@ class KeyedCollection:
             else:
                 # One action: the touched buckets with the last batch each holds
                 # (only touched bucket folders are read, by partition pruning).
-                last = stored.groupBy(BUCKET).agg(F.max(BATCH).alias("last"))
+                last = stored.where(F.col(WRITER) == writer).groupBy(BUCKET).agg(F.max(BATCH).alias("last"))
                 status = buckets.join(last, BUCKET, "left").collect()
                 touched = {r[BUCKET] for r in status
                            if r["last"] is None or r["last"] < batch_id}
@@ -158,7 +168,7 @@ class KeyedCollection:
             # Dynamic partition overwrite replaces the touched bucket folders only
             # when the job commits, so every task (and any retry) reads the old
             # documents of its bucket before they are replaced.
-            self._write(merge(current, todo), batch_id)
+            self._write(merge(current, todo), batch_id, writer)
             return len(touched)
         finally:
             staged.unpersist()

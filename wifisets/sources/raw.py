@@ -30,6 +30,10 @@ VALUE_FIELDS = ("apMac", "proto", "url", "clientMac")
 # A valid object id: exactly 24 hex digits, either case.
 OBJECT_ID = r"\A[0-9A-Fa-f]{24}\z"
 
+# The next number outside strings, and what stands before it. Numbers are quoted before
+# their text is taken, so that they stay as written.
+NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 # Declared all-string view of a line, used only for field text.
 _TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in VALUE_FIELDS])
 
@@ -54,8 +58,13 @@ def parse_lines(lines: DataFrame, doc_col: str = "doc") -> DataFrame:
       ``<field>_kind`` JSON kind of apMac, proto, url and clientMac (null if missing);
       ``text``     struct of the four fields as text (numbers as written).
     """
-    text = F.trim(F.col(doc_col))
-    parsed = F.try_parse_json(text)
+    # Of a field name that repeats in an object, the last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.regexp_replace(F.col(doc_col), r"\A\s+|\s+\z", "")
+    # The parser stops after the first value; a line with more behind it fails in one of these frames.
+    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull() & (text != ""))
+    parsed = F.when(whole, F.try_parse_json(text))
     df = lines.withColumn("parsed", parsed)
     id_v = _field(F.col("parsed"), "_id")
     oid_v = F.try_variant_get(F.col("parsed"), "$['_id']['$oid']", "variant")
@@ -69,7 +78,7 @@ def parse_lines(lines: DataFrame, doc_col: str = "doc") -> DataFrame:
     }
     for f in VALUE_FIELDS:
         cols[f"{f}_kind"] = _json_type(_field(F.col("parsed"), f))
-    cols["text"] = F.from_json(text, _TEXT_SCHEMA)
+    cols["text"] = F.from_json(F.regexp_replace(text, NUMBER, '$1"$2"'), _TEXT_SCHEMA)
     df = df.withColumns(cols)
     return df.withColumn("id_ok", F.coalesce(F.col("id_text").rlike(OBJECT_ID), F.lit(False)))
 

@@ -85,14 +85,22 @@ def _trigger(writer, interval: str | None):
     return writer.trigger(processingTime=interval)
 
 
+def _keep_state_on_disk(stream: DataFrame) -> None:
+    """State that grows without end (ids seen, for example) lies in RocksDB, not in executor memory."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass",
+                                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def _start(stream: DataFrame, checkpoint: str, batch_fn=None, output_mode: str = "update",
            interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
+    _keep_state_on_disk(stream)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     return _trigger(writer, interval).foreachBatch(batch_fn).start()
 
 
 def _start_files(stream: DataFrame, sink: str, checkpoint: str,
                  interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
+    _keep_state_on_disk(stream)
     writer = (stream.writeStream.format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, interval).start()
@@ -114,7 +122,7 @@ def start_client_sets(stream: DataFrame, target: KeyedCollection, checkpoint: st
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         new = batch.distinct().withColumn("_id", F.col("apMac"))
-        target.upsert(new, merge_client_sets, batch_id)
+        target.upsert(new, merge_client_sets, batch_id, writer=checkpoint)
 
     return _start(pairs, checkpoint, merge_batch, interval=interval)
 
@@ -137,7 +145,7 @@ def start_match_counts(stream: DataFrame, target: KeyedCollection, checkpoint: s
         return kept.unionByName(new.select(*MATCH_COUNT_SCHEMA.fieldNames()))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(batch, replace, batch_id)
+        target.upsert(batch, replace, batch_id, writer=checkpoint)
 
     return _start(totals, checkpoint, merge_batch, interval=interval)
 
@@ -174,7 +182,7 @@ def start_first_seen(stream: DataFrame, target: KeyedCollection, checkpoint: str
             F.min(F.struct(event_time("_id").alias("t"), F.col("_id"))).alias("f"))
         new = per.select("apMac", "clientMac", F.col("f.t").alias("first_seen"),
                          F.col("f._id").alias("first_id"))
-        target.upsert(new, earliest, batch_id)
+        target.upsert(new, earliest, batch_id, writer=checkpoint)
 
     return _start(rows, checkpoint, merge_batch, interval=interval)
 
@@ -207,7 +215,7 @@ def start_hourly_clients(stream: DataFrame, target: KeyedCollection, checkpoint:
         inc = batch.groupBy("apMac", "hour").agg(
             F.count(F.when((F.col("kind") == "c") & F.col("val").isNotNull(), 1)).alias("active_clients"),
             F.count(F.when(F.col("kind") == "i", 1)).alias("requests"))
-        target.upsert(inc, add, batch_id)
+        target.upsert(inc, add, batch_id, writer=checkpoint)
 
     return _start(tuples, checkpoint, merge_batch, output_mode="append", interval=interval)
 
