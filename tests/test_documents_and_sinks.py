@@ -104,9 +104,9 @@ def test_upsert_is_idempotent(spark, scratch):
     target = collections.client_set_collection(f"{scratch}/upsert")
     target.load(spark.read.schema(FLAT_DOC_SCHEMA).parquet(f"{folder}/client_sets.parquet"))
     audit = spark.read.schema(AUDIT_SCHEMA).parquet(f"{folder}/wifi_audit.parquet")
-    collections.upsert_client_sets(audit, target, batch_id=0)
+    collections.upsert_client_sets(audit, target)
     once = Counter(tuple(norm(x) for x in r) for r in target.read(spark).collect())
-    collections.upsert_client_sets(audit, target, batch_id=1)
+    collections.upsert_client_sets(audit, target)
     twice = Counter(tuple(norm(x) for x in r) for r in target.read(spark).collect())
     assert once == twice
     _, want = duckdb_rows(folder, collections.JOB_CLIENTS_UPSERT_SQL)

@@ -43,7 +43,7 @@ def test_plain_folder_is_refused_instead_of_hidden(spark, scratch):
     docs.write.parquet(f"{scratch}/plain")
     audit = spark.createDataFrame([("1", "A", "y")], "_id string, apMac string, clientMac string")
     with pytest.raises(ValueError, match="not bucketed"):
-        upsert_client_sets(audit, client_set_collection(f"{scratch}/plain"), 0)
+        upsert_client_sets(audit, client_set_collection(f"{scratch}/plain"))
 
 
 def test_session_aps_are_counted_without_gathering(spark):

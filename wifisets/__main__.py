@@ -13,10 +13,17 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wifisets.plans import clients, collections, ingest
 from wifisets.sources.audit import AUDIT_SCHEMA, RAW_SCHEMA, read_audit, read_collection
+from wifisets.sources.raw import read_json_lines
+
+
+def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.format == "json":
+        return read_json_lines(spark, args.source)
+    return read_collection(spark, args.source, RAW_SCHEMA)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -38,6 +45,8 @@ def main(argv: list[str] | None = None) -> None:
         q = sub.add_parser(name, help=help_text)
         q.add_argument("--source", required=True)
         q.add_argument("--target", required=True)
+        if name == "all-aps":
+            q.add_argument("--bucketed", action="store_true", help="write a bucketed target that upsert can maintain")
 
     r = sub.add_parser("from-raw", help="client sets of listed APs from exported JSON lines")
     r.add_argument("--source", required=True)
@@ -57,6 +66,10 @@ def main(argv: list[str] | None = None) -> None:
     e.add_argument("--source", required=True)
     e.add_argument("--target", required=True)
 
+    for q in (r, i):
+        q.add_argument("--format", choices=("parquet", "json"), default="parquet",
+                       help="parquet: a table of lines (line_id, batch, doc); json: JSON-lines files")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"wifisets-{args.job}").getOrCreate()
     aps = getattr(args, "ap", None) or list(clients.REFERENCE_APS)
@@ -70,21 +83,24 @@ def main(argv: list[str] | None = None) -> None:
             clients.run_client_sets_job(spark, args.source, args.target, aps, args.shape,
                                         args.format, args.target_format)
     elif args.job == "all-aps":
-        collections.write_all_ap_docs(read_audit(spark, args.source), args.target)
+        audit = read_audit(spark, args.source)
+        if args.bucketed:
+            collections.upsert_client_sets(audit, collections.client_set_collection(args.target))
+        else:
+            collections.write_all_ap_docs(audit, args.target)
     elif args.job == "resume":
         collections.resume_client_sets(read_audit(spark, args.source), args.target, spark)
     elif args.job == "upsert":
-        target = collections.client_set_collection(args.target)
-        batch_id = int(spark.sparkContext.startTime)
-        collections.upsert_client_sets(read_audit(spark, args.source), target, batch_id)
+        collections.upsert_client_sets(read_audit(spark, args.source),
+                                       collections.client_set_collection(args.target))
     elif args.job == "from-raw":
         from wifisets.operators.grouping import distinct_sets
         from wifisets.operators.shapes import flat_docs
         from wifisets.sources.collections import write_keyed
-        pairs = collections.raw_client_pairs(read_collection(spark, args.source, RAW_SCHEMA), aps)
+        pairs = collections.raw_client_pairs(_lines(spark, args), aps)
         write_keyed(flat_docs(distinct_sets(pairs)), args.target, keys=collections.ap_keys(pairs))
     elif args.job == "ingest-raw":
-        ingest.ingest_raw(read_collection(spark, args.source, RAW_SCHEMA), args.target, args.rejects)
+        ingest.ingest_raw(_lines(spark, args), args.target, args.rejects)
     elif args.job == "archive":
         ingest.archive_by_day(read_collection(spark, args.source, AUDIT_SCHEMA), args.target)
     elif args.job == "export-json":

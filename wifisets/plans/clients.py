@@ -24,9 +24,10 @@ from wifisets.operators.selection import filter_in
 from wifisets.operators.shapes import flat_docs, lower_docs, wrapped_docs
 from wifisets.session import checkpoint_root, fresh_dir
 from wifisets.sources.audit import (AUDIT_FIELDS, FLAT_DOC_SCHEMA, LOWER_DOC_SCHEMA,
-                                    WRAPPED_DOC_SCHEMA, audit_table, read_audit, read_collection,
+                                    WRAPPED_DOC_SCHEMA, WRAPPED_DOC_TYPE, audit_table, read_audit, read_collection,
                                     table_path)
-from wifisets.sources.collections import write_append, write_keyed
+from wifisets.sources.collections import (list_values, read_wrapped_json, write_append, write_keyed,
+                                          write_wrapped_json)
 from wifisets.plans.sqlparts import REFERENCE_AP_LIST as _APS
 from wifisets.plans.sqlparts import set_map as _set_map
 
@@ -78,19 +79,21 @@ class InvalidClientError(ValueError):
     """Strict mode found matching documents whose client is missing or not text."""
 
 
-# How many offending document ids a strict-mode error lists at most.
-MAX_REPORTED_IDS = 20
-
-
 def check_clients(matching: DataFrame, client_ok, what: str = "null or missing clientMac") -> None:
-    """Raise ``InvalidClientError`` naming up to 20 ids of rows where ``client_ok`` is false."""
-    bad = matching.where(~client_ok).select("_id").limit(MAX_REPORTED_IDS + 1).collect()
-    if bad:
-        ids = sorted(str(r[0]) for r in bad[:MAX_REPORTED_IDS])
-        more = ", ..." if len(bad) > MAX_REPORTED_IDS else ""
+    """Raise ``InvalidClientError`` naming the ids of rows where ``client_ok`` is false."""
+    ids, more = list_values(matching.where(~client_ok).select("_id"))
+    if ids:
         raise InvalidClientError(f"matching documents with {what}: {', '.join(ids)}{more}")
 
 
+def append_wrapped(docs: DataFrame, target: str, target_format: str) -> None:
+    """Append wrapped documents; in JSON lines, the AP is the only top-level field."""
+    if target_format == "json":
+        write_wrapped_json(docs, target)
+    else:
+        write_append(docs, target, target_format)
+
+
 def write_client_sets(audit: DataFrame, target: str, aps: Sequence[str] = REFERENCE_APS,
                       shape: str = "flat", target_format: str = "parquet",
                       strict: bool = False) -> DataFrame:
@@ -105,7 +108,9 @@ def write_client_sets(audit: DataFrame, target: str, aps: Sequence[str] = REFERE
         check_clients(filter_in(audit, "apMac", aps), F.col("clientMac").isNotNull())
     docs = shape_docs(selected_sets(audit, aps), shape)
     if shape == "wrapped":
-        write_append(docs, target, target_format)
+        append_wrapped(docs, target, target_format)
+        if target_format == "json":
+            return read_wrapped_json(spark, target, WRAPPED_DOC_TYPE)
     else:
         keys = filter_in(audit, "apMac", aps).select(F.col("apMac").alias("_id")).distinct()
         write_keyed(docs, target, "_id", target_format, keys=keys)
@@ -136,7 +141,7 @@ def run_client_sets_report(spark: SparkSession, source: str, target: str,
     checkpoint_root(spark)
     per_ap = per_ap.checkpoint(eager=True)
     if not per_ap.isEmpty():
-        write_append(wrapped_docs(per_ap), target, target_format)
+        append_wrapped(wrapped_docs(per_ap), target, target_format)
     first = F.min("first")
     return per_ap.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"),

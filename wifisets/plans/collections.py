@@ -10,8 +10,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +21,7 @@ from wifisets.operators.shapes import flat_docs
 from wifisets.plans.clients import REFERENCE_APS, check_clients
 from wifisets.plans.sqlparts import EVENT_TIME as _TS
 from wifisets.plans.sqlparts import set_map as _set_map
-from wifisets.session import fresh_dir
+from wifisets.session import checkpoint_root, fresh_dir
 from wifisets.sources.audit import (FLAT_DOC_SCHEMA, audit_table, client_sets_table, raw_table,
                                     read_collection)
 from wifisets.sources.collections import try_read, write_append, write_keyed
@@ -43,6 +41,8 @@ def ap_keys(audit: DataFrame) -> DataFrame:
 
 def write_all_ap_docs(audit: DataFrame, target: str, mode: str = "error") -> None:
     """Keyed write of every AP's document; keys are checked from the source's APs."""
+    if client_set_collection(target).is_bucketed(audit.sparkSession):
+        raise ValueError(f"{target} is a bucketed collection; upsert or resume it instead")
     write_keyed(all_ap_docs(audit), target, mode=mode, keys=ap_keys(audit))
 
 
@@ -59,14 +59,22 @@ def resume_client_sets(audit: DataFrame, target: str, spark: SparkSession) -> Da
     Rows are first reduced to distinct (AP, client) pairs (a shuffle on the
     pair, so a hot AP is spread out); pairs of APs the target already holds are
     then dropped, so their sets are never gathered. A target that does not
-    exist yet gets every AP. Running it again right after writes nothing.
+    exist yet gets every AP. Running it again right after writes nothing. A
+    bucketed target (see ``client_set_collection``) stays bucketed.
     """
-    stored = try_read(spark, target, FLAT_DOC_SCHEMA)
+    bucketed = client_set_collection(target)
+    in_buckets = bucketed.is_bucketed(spark)
+    stored = bucketed.read(spark) if in_buckets else try_read(spark, target, FLAT_DOC_SCHEMA)
     pairs = distinct_pairs(audit, "apMac", "clientMac")
     if stored is not None:
         pairs = pairs.join(stored.select(F.col("_id").alias("apMac")), "apMac", "left_anti")
     sets = pairs.groupBy("apMac").agg(F.sort_array(F.collect_list("clientMac")).alias("members"))
-    return write_keyed(flat_docs(sets), target)
+    if not in_buckets:
+        return write_keyed(flat_docs(sets), target)
+    checkpoint_root(spark)
+    docs = flat_docs(sets).checkpoint()
+    bucketed.upsert(docs, lambda current, new: current.unionByName(new), writer=None)
+    return docs
 
 
 def job_clients_resume_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,18 +104,17 @@ def client_set_collection(path: str) -> KeyedCollection:
     return KeyedCollection(path, FLAT_DOC_SCHEMA, ["_id"])
 
 
-def upsert_client_sets(audit: DataFrame, target: KeyedCollection, batch_id: int) -> None:
-    """Merge the distinct (AP, client) pairs of ``audit`` into the stored sets."""
+def upsert_client_sets(audit: DataFrame, target: KeyedCollection) -> None:
+    """Merge the distinct (AP, client) pairs of ``audit`` into the stored sets (repeating it changes nothing)."""
     pairs = audit.where(F.col("apMac").isNotNull()).select("apMac", "clientMac").distinct()
-    target.upsert(pairs.withColumn("_id", F.col("apMac")),
-                  lambda cur, new: merge_client_sets(cur, new), batch_id, writer=uuid.uuid4().hex)
+    target.upsert(pairs.withColumn("_id", F.col("apMac")), merge_client_sets, writer=None)
 
 
 def job_clients_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every AP's current client set into a copy of ``client_sets``; the whole target after."""
     target = client_set_collection(fresh_dir(spark, "client-sets-upsert"))
     target.load(client_sets_table(spark, tables_dir))
-    upsert_client_sets(audit_table(spark, tables_dir), target, batch_id=0)
+    upsert_client_sets(audit_table(spark, tables_dir), target)
     return target.read(spark)
 
 

@@ -69,16 +69,15 @@ def ap_dwell_time_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roaming_components_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """APs grouped into connected areas: linked when some client was seen at both.
 
-    The graph has AP and client nodes; node names carry a prefix ('a' for APs,
-    'c' for clients) so that APs sort before clients and the smallest node of
-    a component is its smallest AP.
+    Each client links its APs to the smallest of them. That joins the same APs
+    as linking all of them would, and the graph holds no clients: its size
+    depends on the number of APs, not on the number of devices.
     """
     audit = audit_table(spark, tables_dir).where(F.col("apMac").isNotNull())
-    links = audit.where(F.col("clientMac").isNotNull()).select(
-        F.concat(F.lit("a"), "apMac").alias("a"), F.concat(F.lit("c"), "clientMac").alias("b")).distinct()
-    roots = connected_components(links)
-    ap_roots = roots.where(F.col("node").startswith("a")).select(
-        F.expr("substring(node, 2)").alias("apMac"), F.expr("substring(root, 2)").alias("component"))
+    pairs = audit.where(F.col("clientMac").isNotNull()).select("apMac", "clientMac").distinct()
+    smallest = pairs.groupBy("clientMac").agg(F.min("apMac").alias("b"))
+    links = pairs.join(smallest, "clientMac").select(F.col("apMac").alias("a"), "b").distinct()
+    ap_roots = connected_components(links).select(F.col("node").alias("apMac"), F.col("root").alias("component"))
     aps = audit.select("apMac").distinct()
     placed = aps.join(ap_roots, "apMac", "left") \
                 .withColumn("component", F.coalesce("component", "apMac"))

@@ -23,21 +23,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from wifisets.session import checkpoint_root
+from wifisets.session import checkpoint_root, fresh_dir
 
-# How many clashing keys an error message lists at most.
-MAX_REPORTED_KEYS = 20
+# How many values an error message lists; longer lists are written out in full.
+MAX_LISTED = 20
+
+
+def list_values(values: DataFrame) -> tuple[list[str], str]:
+    """The values of a one-column table, for an error message.
+
+    Returns at most ``MAX_LISTED`` of them, sorted, and a note that is empty when
+    these are all; otherwise every value is written to a table that the note names.
+    """
+    found = [str(r[0]) for r in values.limit(MAX_LISTED + 1).collect()]
+    if len(found) <= MAX_LISTED:
+        return sorted(found), ""
+    folder = fresh_dir(values.sparkSession, "refused")
+    values.write.parquet(folder)
+    return sorted(found[:MAX_LISTED]), f", ... (full list in {folder})"
 
 
 class KeyClashError(RuntimeError):
     """A keyed write was refused because keys repeat or already exist in the target."""
 
-    def __init__(self, target: str, keys: list[str], more: bool):
+    def __init__(self, target: str, keys: list[str], more: str = ""):
         self.target = target
         self.keys = keys
-        suffix = ", ..." if more else ""
         super().__init__(f"keyed write to {target} refused; clashing _id values: "
-                         f"{', '.join(map(repr, keys))}{suffix}")
+                         f"{', '.join(map(repr, keys))}{more}")
 
 
 def try_read(spark: SparkSession, path: str, schema: T.StructType,
@@ -90,9 +103,9 @@ def write_keyed(docs: DataFrame, target: str, key: str = "_id", fmt: str = "parq
         docs = docs.checkpoint(eager=True)
         keys = docs.select(key)
     existing = try_read(spark, target, docs.schema, fmt) if mode == "error" else None
-    found = [r[0] for r in clashing_keys(keys, existing, key).limit(MAX_REPORTED_KEYS + 1).collect()]
+    found, more = list_values(clashing_keys(keys, existing, key))
     if found:
-        raise KeyClashError(target, sorted(found[:MAX_REPORTED_KEYS]), len(found) > MAX_REPORTED_KEYS)
+        raise KeyClashError(target, found, more)
     _write(docs, target, fmt, "append" if mode == "error" else "overwrite")
     return docs
 

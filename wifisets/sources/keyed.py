@@ -1,27 +1,30 @@
-"""Keyed collection with in-place upserts on plain Parquet files.
+"""Keyed collection with upserts on plain Parquet files.
 
-Documents are stored in ``<path>/_bucket=<b>/`` folders, where ``b`` is a hash
-of the key modulo a fixed bucket count. An upsert rewrites only the buckets
-its updates touch (dynamic partition overwrite), so a small batch of updates
-does not rewrite the whole collection, and every document in an untouched
-bucket keeps its files.
+Documents are stored in buckets, by a hash of the key modulo the bucket count.
+An upsert writes new files for the buckets its updates touch and leaves all
+other buckets alone, so a small batch does not rewrite the whole collection.
 
-The bucket count is fixed when the collection is created (sized from its
-first load) and kept in a small ``_layout`` table beside the data.
+Stored files are never changed. Each load or upsert writes a new folder under
+``<path>/_parts`` and then publishes it with one small manifest file under
+``<path>/_manifest``, which names the current folder of every bucket. A job
+that stops before it publishes leaves the collection as it was.
 
-Each bucket also records the last batch applied to it: its writer and its id
-(``_writer``, ``_batch``). Replaying a batch -- as a restarted stream does after
-a failure between its write and its commit -- skips the buckets that already
-hold that batch of that writer, so an upsert is applied at most once per bucket
-even when the merge itself is not idempotent (sums, counters). Batches of other
-writers are always applied, whatever their ids.
+The manifest also keeps each writer's last batch id. A batch that a restarted
+stream replays is skipped as a whole, so an upsert is applied once even when
+its merge is not idempotent (sums, counters).
+
+When buckets hold more than twice the aimed number of documents, the next
+upsert rewrites the collection with more buckets.
 
 Rules for writers: one at a time per collection, each with a name of its own
-(a stream uses its checkpoint folder) and batch ids that only grow.
+(a stream uses its checkpoint folder) and batch ids that only grow. Replaced
+files stay on disk for readers that still use them; ``replaced_files`` lists
+them for clean-up.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -31,144 +34,138 @@ from pyspark.sql import types as T
 from wifisets.sources.collections import try_read
 
 BUCKET = "_bucket"
-BATCH = "_batch"
-WRITER = "_writer"
-LAYOUT = "_layout"
 
-# Documents per bucket aimed at when a collection is created. A bucket is the
-# unit an upsert rewrites.
+# Documents aimed at per bucket, the unit that an upsert rewrites.
 DOCS_PER_BUCKET = 20_000
 
+MANIFEST_SCHEMA = ("buckets int, parts array<struct<bucket: int, folder: string, docs: bigint>>, "
+                   "batches map<string, bigint>")
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def bucket_count(expected_docs: int, docs_per_bucket: int = DOCS_PER_BUCKET) -> int:
     """Buckets for a collection expected to hold ``expected_docs`` documents."""
     return max(1, -(-expected_docs // docs_per_bucket))
 
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
-
 class KeyedCollection:
     """A collection of documents keyed by ``keys``, stored bucketed under ``path``.
 
-    ``buckets`` fixes the bucket count of a new collection; when omitted it is
-    read from an existing collection, or sized from the first ``load``.
+    ``buckets`` is the bucket count a new collection starts with; when omitted
+    it is sized from the first documents.
     """
 
     def __init__(self, path: str, schema: T.StructType, keys: Sequence[str],
-                 buckets: int | None = None):
-        self.path = path
+                 buckets: int | None = None, docs_per_bucket: int = DOCS_PER_BUCKET):
+        self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.buckets = buckets
+        self.docs_per_bucket = docs_per_bucket
 
-    @property
-    def stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [
-            T.StructField(BATCH, T.LongType(), True),
-            T.StructField(WRITER, T.StringType(), True),
-            T.StructField(BUCKET, T.IntegerType(), True)])
+    def _manifests(self, spark: SparkSession) -> list[str]:
+        """The manifest files, oldest first (their folders carry padded version numbers)."""
+        found = try_read(spark, f"{self.path}/_manifest", T.StructType(), "json")
+        return sorted(found.inputFiles()) if found is not None else []
 
-    def _layout_path(self) -> str:
-        return f"{self.path.rstrip('/')}/{LAYOUT}"
+    def _manifest(self, spark: SparkSession) -> Row | None:
+        files = self._manifests(spark)
+        return spark.read.schema(MANIFEST_SCHEMA).json(files[-1]).first() if files else None
 
-    def _layout(self, spark: SparkSession) -> Row | None:
-        layout = try_read(spark, self._layout_path(), T.StructType([T.StructField("buckets", T.IntegerType())]), "json")
-        return layout.first() if layout is not None else None
+    def _publish(self, spark: SparkSession, buckets: int, parts: dict[int, Row], batches: dict[str, int]) -> None:
+        version = len(self._manifests(spark))
+        row = (buckets, [tuple(parts[b]) for b in sorted(parts)], batches)
+        spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1) \
+             .write.mode("append").json(f"{self.path}/_manifest/version={version:010d}")
 
     def is_bucketed(self, spark: SparkSession) -> bool:
         """Whether ``path`` holds a collection written by this class."""
-        return self._layout(spark) is not None
-
-    def _resolve_buckets(self, spark: SparkSession, expected_docs: int | None = None) -> int:
-        if self.buckets is None:
-            row = self._layout(spark)
-            if row is not None:
-                self.buckets = row["buckets"]
-            else:
-                self.buckets = bucket_count(expected_docs if expected_docs is not None else 0)
-        return self.buckets
-
-    def _save_layout(self, spark: SparkSession) -> None:
-        spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1) \
-             .write.mode("overwrite").json(self._layout_path())
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        return bool(self._manifests(spark))
 
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
-        return try_read(spark, self.path, self.stored_schema)
+    def _bucket(self, buckets: int) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current documents (without bookkeeping columns)."""
-        stored = self._stored(spark)
-        if stored is None:
+    def _read_parts(self, spark: SparkSession, parts: Sequence[Row]) -> DataFrame:
+        if not parts:
             return spark.createDataFrame([], self.schema)
-        return stored.select(*self.schema.fieldNames())
-
-    def _bucketed(self, df: DataFrame, batch_id: int, writer: str) -> DataFrame:
-        # Rows of one bucket go to one task, so each bucket folder gets one file.
-        out = df.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("bigint")) \
-                .withColumn(WRITER, F.lit(writer)).withColumn(BUCKET, self._bucket())
-        return out.repartition(self.buckets, BUCKET)
-
-    def _write(self, df: DataFrame, batch_id: int, writer: str) -> None:
-        (self._bucketed(df, batch_id, writer).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.path))
+        return spark.read.schema(self.schema).parquet(
+            *[f"{self.path}/_parts/{p['folder']}/{BUCKET}={p['bucket']}" for p in parts])
 
-    def load(self, docs: DataFrame, batch_id: int = -1) -> None:
-        """Replace the whole collection with ``docs`` (sizing the buckets if not fixed yet)."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current documents."""
+        manifest = self._manifest(spark)
+        return self._read_parts(spark, manifest["parts"] if manifest else [])
+
+    def replaced_files(self, spark: SparkSession) -> list[str]:
+        """Bucket folders that earlier versions used and the current one does not."""
+        files = self._manifests(spark)
+        if not files:
+            return []
+        live = {(p["folder"], p["bucket"]) for p in self._manifest(spark)["parts"]}
+        named = spark.read.schema(MANIFEST_SCHEMA).json(files).select(F.explode("parts").alias("p")) \
+                     .select("p.folder", "p.bucket").distinct().collect()
+        return sorted(f"{self.path}/_parts/{folder}/{BUCKET}={bucket}"
+                      for folder, bucket in named if (folder, bucket) not in live)
+
+    def _write(self, docs: DataFrame, buckets: int) -> dict[int, Row]:
+        """Write documents into a new folder; return its filled buckets."""
         spark = docs.sparkSession
-        docs = docs.select(*self.schema.fieldNames()).persist()
-        try:
-            self._resolve_buckets(spark, docs.count() if self.buckets is None else None)
-            self._bucketed(docs, batch_id, "").write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-            self._save_layout(spark)
-        finally:
-            docs.unpersist()
-
-    def upsert(self, updates: DataFrame, merge: Merge, batch_id: int, writer: str = "") -> int:
+        folder = uuid.uuid4().hex
+        target = f"{self.path}/_parts/{folder}"
+        # Rows of one bucket go to one task, so each bucket gets one file.
+        docs.select(*self.schema.fieldNames(), self._bucket(buckets).alias(BUCKET)) \
+            .repartition(buckets, BUCKET).write.partitionBy(BUCKET).parquet(target)
+        stored = spark.read.schema(T.StructType([T.StructField(BUCKET, T.IntegerType())])).parquet(target)
+        counts = stored.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("docs"))
+        return {r["bucket"]: r for r in
+                counts.select(F.col(BUCKET).alias("bucket"), F.lit(folder).alias("folder"), "docs").collect()}
+
+    def load(self, docs: DataFrame) -> None:
+        """Replace the whole collection with ``docs``."""
+        buckets = self.buckets or bucket_count(docs.count(), self.docs_per_bucket)
+        self._publish(docs.sparkSession, buckets, self._write(docs, buckets), {})
+
+    def upsert(self, updates: DataFrame, merge: Merge, batch_id: int = 0, writer: str | None = "") -> int:
         """Merge ``updates`` into the collection; return the number of buckets rewritten.
 
         ``merge(current, updates)`` receives the current documents of the
-        touched buckets and the updates of those buckets (both without
-        bookkeeping columns) and returns the new documents for those buckets.
-        Buckets that already hold ``batch_id`` or a later batch of ``writer`` are
-        skipped. A folder of plain documents is refused: their keys are not bucketed.
+        touched buckets and the updates, and returns the new documents of those
+        buckets. A batch not above the last one of its ``writer`` is a replay
+        and is skipped; with ``writer=None`` (for merges that may be repeated)
+        nothing is skipped. A folder of plain documents is refused: their keys
+        are not bucketed.
         """
         spark = updates.sparkSession
-        if not self.is_bucketed(spark) and self._stored(spark) is not None:
-            raise ValueError(f"{self.path} holds documents that are not bucketed; load() them into a new collection first")
-        if self.buckets is None:
-            self._resolve_buckets(spark, updates.count())
-        if self._stored(spark) is None:
-            self._save_layout(spark)
-        staged = updates.withColumn(BUCKET, self._bucket()).persist()
+        manifest = self._manifest(spark)
+        if manifest is None:
+            plain = try_read(spark, self.path, self.schema)
+            if plain is not None and plain.inputFiles():
+                raise ValueError(f"{self.path} holds documents that are not bucketed; "
+                                 "load() them into a new collection first")
+        batches = dict(manifest["batches"]) if manifest else {}
+        if writer is not None:
+            if batches.get(writer, batch_id - 1) >= batch_id:
+                return 0
+            batches[writer] = batch_id
+        parts = {p["bucket"]: p for p in manifest["parts"]} if manifest else {}
+        buckets = manifest["buckets"] if manifest else (self.buckets or 1)
+        staged = updates.withColumn(BUCKET, self._bucket(buckets)).persist()
         try:
-            buckets = staged.select(BUCKET).distinct()
-            stored = self._stored(spark)
-            current = None
-            if stored is None:
-                touched = {r[0] for r in buckets.collect()}
-            else:
-                # One action: the touched buckets with the last batch each holds
-                # (only touched bucket folders are read, by partition pruning).
-                last = stored.where(F.col(WRITER) == writer).groupBy(BUCKET).agg(F.max(BATCH).alias("last"))
-                status = buckets.join(last, BUCKET, "left").collect()
-                touched = {r[BUCKET] for r in status
-                           if r["last"] is None or r["last"] < batch_id}
+            touched = {r[BUCKET]: r["count"] for r in staged.select(BUCKET, *self.keys).distinct()
+                       .groupBy(BUCKET).count().collect()}
             if not touched:
                 return 0
-            if stored is not None:
-                current = stored.where(F.col(BUCKET).isin(sorted(touched))) \
-                                .select(*self.schema.fieldNames())
-            todo = staged.where(F.col(BUCKET).isin(sorted(touched))).drop(BUCKET)
-            if current is None:
-                current = spark.createDataFrame([], self.schema)
-            # Dynamic partition overwrite replaces the touched bucket folders only
-            # when the job commits, so every task (and any retry) reads the old
-            # documents of its bucket before they are replaced.
-            self._write(merge(current, todo), batch_id, writer)
-            return len(touched)
+            most_docs = sum(p["docs"] for p in parts.values()) + sum(touched.values())
+            if most_docs > 2 * self.docs_per_bucket * buckets:
+                buckets = bucket_count(most_docs, self.docs_per_bucket)
+                current, kept = parts, {}
+            else:
+                current = {b: p for b, p in parts.items() if b in touched}
+                kept = {b: p for b, p in parts.items() if b not in touched}
+            merged = merge(self._read_parts(spark, list(current.values())), staged.drop(BUCKET))
+            written = self._write(merged, buckets)
+            self._publish(spark, buckets, kept | written, batches)
+            return len(written)
         finally:
             staged.unpersist()

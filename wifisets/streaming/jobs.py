@@ -243,9 +243,11 @@ def start_raw_ingest(lines: DataFrame, typed_sink: str, reject_sink: str, checkp
                      interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Typed audit rows from arriving exported lines, with a quarantine side output.
 
-    Accepted lines are de-duplicated on the lower-cased id in the state store
-    (a re-export arriving days later adds nothing); rejected lines are keyed by
-    their own line id so they all pass. Each batch's output is written into a
+    Accepted lines are de-duplicated on the lower-cased id (a re-export arriving
+    days later adds nothing): the state keeps each id's row with the smallest
+    line id of the micro-batch in which the id first came, and only that
+    micro-batch passes it on. Rejected lines are keyed by their own line id so
+    they all pass. Each batch's output is written into a
     folder of its batch id, replaced on replay, so a restart repeats no line.
     """
     parsed = parse_lines(lines)
@@ -256,10 +258,12 @@ def start_raw_ingest(lines: DataFrame, typed_sink: str, reject_sink: str, checkp
         *[scalar_text(f).alias(f) for f in AUDIT_FIELDS[1:]])
     keyed = rows.withColumn("dedup_key", F.coalesce(
         F.concat(F.lit("id:"), F.col("_id")), F.concat(F.lit("line:"), F.col("line_id").cast("string"))))
-    unique = keyed.dropDuplicates(["dedup_key"])
+    arrived = keyed.withColumn("arrived", F.current_timestamp())    # one time per micro-batch, same on replay
+    row = F.struct("arrived", "line_id", "batch", "reason", *AUDIT_FIELDS)
+    firsts = arrived.groupBy("dedup_key").agg(F.min(row).alias("first"), F.max("arrived").alias("latest"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.where(F.col("first.arrived") == F.col("latest")).select("first.*").persist()
         part = F.lit(batch_id).cast("bigint").alias("_batch")
         accepted = batch.where(F.col("reason").isNull()).select(*AUDIT_FIELDS, part)
         rejected = batch.where(F.col("reason").isNotNull()).select("line_id", "batch", "reason", part)
@@ -268,6 +272,6 @@ def start_raw_ingest(lines: DataFrame, typed_sink: str, reject_sink: str, checkp
                .partitionBy("_batch").parquet(path))
         batch.unpersist()
 
-    return _start(unique, checkpoint, write_batch, output_mode="append", interval=interval)
+    return _start(firsts, checkpoint, write_batch, interval=interval)
 
 
