@@ -168,6 +168,13 @@ def job_clients_wrapped_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return _job_query(spark, tables_dir, "wrapped")
 
 
+def job_clients_wrapped_json_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wrapped job with a JSON-lines target; returns the lines it wrote."""
+    target = fresh_dir(spark, "client-sets-json")
+    run_client_sets_job(spark, table_path(tables_dir, "wifi_audit"), target, shape="wrapped", target_format="json")
+    return spark.read.text(target).withColumnRenamed("value", "doc")
+
+
 def job_clients_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wrapped job plus its report row (match count, first matching document as JSON)."""
     target = fresh_dir(spark, "client-sets-report")

@@ -10,18 +10,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wifisets.functions.ids import event_day
+from wifisets.functions.ids import event_day, event_time
+from wifisets.functions.macs import WELLFORMED_MAC
 from wifisets.plans.sqlparts import EVENT_TIME as _TS
-from wifisets.session import fresh_dir
+from wifisets.session import checkpoint_root, fresh_dir
 from wifisets.sources.audit import AUDIT_FIELDS, AUDIT_SCHEMA, audit_table, raw_table, read_collection
 from wifisets.sources.raw import parse_lines, reject_reason, scalar_text
 
 ARCHIVE_SCHEMA = T.StructType(list(AUDIT_SCHEMA.fields) + [T.StructField("event_date", T.DateType(), True)])
 
+# What stands around the host in a URL, in the order of removal: scheme, path and query, user, port, final dot.
+URL_PARTS_AROUND_HOST = (r"\A[A-Za-z]+://", r"(?s)[/?#].*\z", r"(?s)\A.*@", r":[0-9]+\z", r"\.\z")
+
 REJECT_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType(), True),
     T.StructField("batch", T.StringType(), True),
@@ -73,6 +79,52 @@ def archive_audit_by_day_query(spark: SparkSession, tables_dir: str) -> DataFram
     return read_collection(spark, folder, ARCHIVE_SCHEMA)
 
 
+def clean_audit(audit: DataFrame) -> DataFrame:
+    """Each document once, with its event time and one spelling per client, protocol and host.
+
+    The AP stays as written, because APs may differ only in case. A client that
+    is no MAC in any spelling, and an empty protocol or host, become null.
+    """
+    def bare(name: str) -> Column:
+        return F.regexp_replace(name, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
+
+    def lower_ascii(text: Column) -> Column:
+        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+    client = lower_ascii(F.translate(bare("clientMac"), "-", ":"))
+    host = bare("url")
+    for part in URL_PARTS_AROUND_HOST:
+        host = F.regexp_replace(host, part, "")
+    return dedup_by_id(audit).select(
+        "_id", event_time("_id").alias("event_time"), "apMac",
+        F.when(client.rlike(WELLFORMED_MAC), client).alias("clientMac"),
+        F.nullif(lower_ascii(bare("proto")), F.lit("")).alias("proto"),
+        F.nullif(lower_ascii(host), F.lit("")).alias("host"))
+
+
+def job_clean_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean audit table for later analysis, written and read back."""
+    folder = fresh_dir(spark, "audit-clean")
+    clean = clean_audit(audit_table(spark, tables_dir))
+    write_table(clean, folder)
+    return read_collection(spark, folder, clean.schema)
+
+
+def load_export_files(lines: DataFrame, target: str, reject_folder: str) -> None:
+    """Add the documents of exported lines that the audit collection ``target`` lacks.
+
+    Stored documents keep their values; a second load of the same lines adds
+    nothing. Bad lines replace the quarantine table of an earlier load.
+    """
+    spark = lines.sparkSession
+    typed = fresh_dir(spark, "loaded-lines")
+    ingest_raw(lines, typed, reject_folder)
+    new = read_collection(spark, typed, AUDIT_SCHEMA)
+    stored = read_collection(spark, target, AUDIT_SCHEMA).select("_id")
+    checkpoint_root(spark)
+    new.join(stored, "_id", "left_anti").checkpoint().write.mode("append").parquet(target)
+
+
 def earliest_per_id(rows: DataFrame) -> DataFrame:
     """Keep, for each ``_id``, the row with the smallest ``line_id``."""
     first = F.min(F.struct("line_id", *[F.col(c) for c in AUDIT_FIELDS[1:]]))
