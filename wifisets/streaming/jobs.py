@@ -8,7 +8,7 @@ and stop -- the form scheduled runs and back-fills use. Keyed results are mainta
 the touched buckets only, and a replayed batch (after a failure between the
 write and the commit of the batch) does not change the result -- the merges
 are idempotent (set union, minimum, replacement by absolute values) or, for
-counters, guarded by the batch id stored with each bucket.
+counters, guarded by the batch id stored with the collection.
 
 Ids already seen are kept in Spark's state store (``dropDuplicates``), which
 is part of the checkpoint and survives restarts.
@@ -195,8 +195,8 @@ def start_hourly_clients(stream: DataFrame, target: KeyedCollection, checkpoint:
 
     Each row contributes a client tuple and an id tuple for its (AP, hour);
     the state store passes each tuple on once, and each batch adds the new
-    tuples' counts to the stored totals. The stored batch id of each bucket
-    makes a replayed batch a no-op.
+    tuples' counts to the stored totals. The batch id stored with the
+    collection makes a replayed batch a no-op.
     """
     rows = stream.where(F.col("apMac").isNotNull()).select(
         "apMac", event_hour("_id").alias("hour"),
