@@ -38,8 +38,9 @@ def test_token_files_round_trip(spark, scratch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as f:
         source = f.read()
     library = Tokenizer.from_str(source)
-    library.encode_special_tokens = True
-    texts = {i * i - 50: t for i, t in enumerate(made_up_texts())}
+    marked = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>\n y", "<|endoftext| >"]
+    assert 50256 in library.encode(marked[0]).ids
+    texts = {i * i - 50: t for i, t in enumerate(made_up_texts() + marked)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
     token_files.write_token_files(docs, f"{scratch}/ids", source, end_id=2)
     rows = {r.key: r for r in token_files.read_token_files(spark, f"{scratch}/ids").collect()}

@@ -109,11 +109,15 @@ def _shard(keys: list[int], ids: list[bytes], width: int) -> dict:
 
 
 class Encoder:
-    """Ids of texts by a byte-level tokenizer, remembering what each stretch of a text became."""
+    """Ids of texts by a byte-level tokenizer, remembering what each stretch of a text became.
+
+    A text that holds one of the tokenizer's added tokens, such as an end mark, is
+    encoded by the library in one go, as such a token may reach over stretches.
+    """
 
     def __init__(self, tokenizer: str, width: int):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.number = "H" if width == 2 else "I"
         self.known: dict[str, bytes] = {}
 
@@ -123,12 +127,17 @@ class Encoder:
             for s, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[s] = array(self.number, found.ids).tobytes()
 
+    def _whole(self, text: str) -> bytes:
+        return array(self.number, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [CHUNK.findall(t) if t else [] for t in texts]
+        whole = {i: self._whole(t) for i, t in enumerate(texts) if t and any(a in t for a in self.added)}
+        split = [CHUNK.findall(t) if t and i not in whole else [] for i, t in enumerate(texts)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self._learn(list({s for stretches in split for s in stretches} - self.known.keys()))
-        return [b"".join(map(self.known.__getitem__, stretches)) for stretches in split]
+        return [whole[i] if i in whole else b"".join(map(self.known.__getitem__, stretches))
+                for i, stretches in enumerate(split)]
 
 
 @lru_cache(maxsize=1)
