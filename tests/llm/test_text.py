@@ -89,6 +89,16 @@ def test_main_text_of_pages(spark):
     assert texts[900] == texts[901] == ""
 
 
+def test_marks_of_common_blog_markup():
+    page = ("<body class='single has-sidebar'><div class='content-sidebar-wrap'><article class='post tag-social category-share'>"
+            "<header class='entry-header'><h1>Heading</h1></header><div class='entry-content'><p class='social-history'>Text</p>"
+            "<div class='share-buttons'>Send</div><div class='ad'>Buy</div></div></article>"
+            "<section id=comments class='comments-area'><article class='comment-body'>Reply</article></section></div>"
+            "<div class='widget-area'>Recent</div></body>")
+    assert {b[0]: b[2] for b in html_text.blocks_of(page)} == {
+        "Heading": 1, "Text": 1, "Send": -1, "Buy": -1, "Reply": -1, "Recent": -1}
+
+
 def test_network_gradient_is_right():
     rnd = np.random.default_rng(0)
     x = rnd.standard_normal((4, 2, html_text.WIDTH)).astype(np.float32)

@@ -39,24 +39,39 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 SILENT = set("script style noscript template title svg iframe object select textarea button".split())
 MAIN = set("article main".split())
 ASIDE = set("nav header footer aside form menu dialog".split())
-#: Words in class, id and role that mark parts other than the article, and the article.
+#: Words in class, id and role that mark parts other than the article, and the article. They are guesses: a page
+#: with a sidebar may say so on the element that holds everything.
 ASIDE_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice "
                   "popup promo promoted related replies reply respond share sharing sidebar social sponsor sponsored "
                   "subscribe toolbar widget".split())
 MAIN_WORDS = set("article content entry main post story".split())
+#: Whole names that leave no doubt. Inside an article only these mark a part as foreign.
+ASIDE_NAMES = set("ad ads advert advertisement adverts comments comments-area comment-list commentlist comment-respond "
+                  "disqus_thread newsletter-signup related-posts share share-buttons share-links sharedaddy sharing "
+                  "social-links social-share".split())
+#: Mark of a part that is foreign without doubt, articles in it included; callers see -1.
+FOREIGN = -2
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 def _mark(tag: str, attributes: str, outer: int) -> int:
-    """1 if an element marks the article, -1 if it marks another part, else what its parent has."""
-    words = {w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())} \
-        if "=" in attributes else set()
-    if words & ASIDE_WORDS or tag in ASIDE and not (tag == "header" and outer == 1):
+    """1 if an element marks the article, -1 or FOREIGN if it marks another part, else what its parent has."""
+    if outer == FOREIGN or tag in ("html", "body"):
+        return outer
+    if tag in MAIN:
+        return 1
+    names = {n for found in NAMES.findall(attributes) for n in "".join(found).lower().split()} if "=" in attributes else set()
+    if names & ASIDE_NAMES or tag in ASIDE and tag not in ("header", "form"):
+        return FOREIGN
+    if outer == 1:
+        return -1 if tag == "form" else 1
+    words = {w for n in names for w in re.split(r"[^a-z]+", n)}
+    if words & ASIDE_WORDS or tag in ASIDE:
         return -1
-    return 1 if tag in MAIN or words & MAIN_WORDS and outer != -1 else outer
+    return 1 if words & MAIN_WORDS and outer != -1 else outer
 
 
 def blocks_of(html: str | None) -> list[tuple[str, int, int, tuple[str, ...]]]:
@@ -71,7 +86,7 @@ def blocks_of(html: str | None) -> list[tuple[str, int, int, tuple[str, ...]]]:
     def close() -> None:
         nonlocal parts, linked
         if parts and (text := " ".join(unescape("".join(parts)).split())):
-            blocks.append((text, linked, stack[-1][1] if stack else 0, tuple(t for t, _ in stack)))
+            blocks.append((text, linked, max(-1, stack[-1][1]) if stack else 0, tuple(t for t, _ in stack)))
         parts, linked = [], 0
 
     while found := TAG.search(html, at):
