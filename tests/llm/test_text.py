@@ -127,6 +127,30 @@ def test_expected_words_score_higher(spark):
     assert rows[2000].log_likelihood == 0 and rows[2001].per_word is None
 
 
+def test_context_decides_between_equally_frequent_words(spark):
+    rnd = random.Random(9)
+    pairs = [(f"left{i}", f"right{i}") for i in range(300)]
+
+    def text(swapped: bool) -> str:
+        chosen = rnd.sample(pairs, 100)
+        seconds = [b for _, b in chosen]
+        return " ".join(f"{a} {b}" for (a, _), b in zip(chosen, seconds[1:] + seconds[:1] if swapped else seconds))
+
+    rows = [(i, text(i >= 1000)) for i in [*range(900), *range(1000, 1020)]]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    scores = {r.doc_id: r.per_word for r in pseudo_likelihood.score_documents(df).collect()}
+    assert np.mean([scores[i] for i in range(900)]) > np.mean([scores[i] for i in range(1000, 1020)]) + 0.5
+    assert max(scores.values()) < 0
+
+
+def test_every_distinct_word_is_counted(spark):
+    rows = [(i, " ".join(["often"] * 50 + [f"w{i}x{j}" for j in range(1000)])) for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    pseudo_likelihood.write_chunks(df, path := pseudo_likelihood.fresh_dir(spark, "chunks"), "doc_id", "text")
+    words = spark.read.parquet(path).selectExpr("inline(words)").groupBy("word").sum("n").collect()
+    assert len(words) == 100_001 and {r[1] for r in words} == {1, 5000}
+
+
 def test_url_rules(spark):
     urls = [None, "no scheme", "http://Example.org/es/x?q", "https://a.example.org/en/12#t", "http://x.org", "http://x.org/",
             "http://com/de/", "http://b.com/fr/?u=http://c.org/", "http://notexample.org/es/", "http://x.net/de/"]

@@ -1,158 +1,162 @@
 """Language-model scores of documents by masked pseudo-likelihood.
 
 Every word is predicted from the two words before and after it, as if it alone
-were masked; a document's score is the sum of these log-probabilities. Words
-are hashed into ``WORDS`` numbers, counted over the whole corpus, and grouped
-into classes of about equal weight, so that frequent words have a class of
-their own. A small network predicts the class from the classes around it, and
-the corpus counts share out a class among its words.
-
-Training reads every document: each task trains a copy of the network on its
-own part, and the copies are averaged by the number of words they have seen.
-Scores depend slightly on how the input is split into tasks.
+were masked; a document's score is the sum of these log-probabilities.
+
+The probability of a word is its share of the corpus, weighed by how well its
+vector fits its neighbours: p(w) exp(h v(w)) / Z(h), where a small network makes
+h from the neighbours' vectors. Shares are counted for every distinct word, in a
+table that grows with the corpus and is joined to the documents on the word. A
+vector is the sum of two rows of a table that hashes of the word choose, so
+nearly every word has its own. Z sums over the most frequent words and a
+weighted sample of the others.
+
+Documents are kept in chunks of word numbers while this goes on. Each task
+trains a copy of the network on every word of its own chunks, and the copies are
+averaged by the number of words they have seen, so scores depend slightly on how
+the input is split into tasks.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from pyspark.sql.pandas.types import to_arrow_type
+from xxhash import xxh64_intdigest
 
 from wifisets.llm.words import words_of
+from wifisets.session import fresh_dir
 
-WORDS, CLASSES, HIDDEN = 1 << 16, 96, 16
+ROWS, HIDDEN = 1 << 13, 16
 #: Where the words that predict another stand, seen from it.
 WINDOW = (-2, -1, 1, 2)
-#: One word in so many is masked while training; every word is when scoring.
-MASKED = 8
-TRAINED_AT_ONCE, SCORED_AT_ONCE = 2048, 4096
+#: A chunk of documents is closed after so many words.
+CHUNK_WORDS = 2_000_000
+#: Most frequent words, and words sampled from the others, that the probabilities are normalised over.
+FREQUENT, SAMPLED = 256, 256
+TRAINED_AT_ONCE, SCORED_AT_ONCE, AGAINST = 4096, 4096, 256
 
 
-@dataclass
-class Vocabulary:
-    """Class of each word number (``CLASSES`` stands for the edge of a text) and its log share of the class."""
+def write_chunks(docs: DataFrame, path: str, key: str, text: str) -> None:
+    """Documents in chunks: keys, sizes, the number of each word, and the chunk's distinct words with their counts."""
+    kind, arrow = docs.schema[key].dataType.simpleString(), to_arrow_type(docs.schema[key].dataType)
 
-    classes: np.ndarray
-    shares: np.ndarray
-
-
-def word_numbers(text: str | None) -> np.ndarray:
-    """Number of each word of a text."""
-    words = words_of(text)
-    return (np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words)) % np.uint32(WORDS)).astype(np.int64)
-
-
-def count_words(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """How often each word number occurs in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(WORDS, np.int64)
+        first, done = TaskContext.get().partitionId() << 32, 0
+
+        def packed() -> pa.RecordBatch:
+            tokens = np.concatenate(parts)
+            words = pa.StructArray.from_arrays([pa.array(list(numbers), pa.binary()),
+                                                pa.array(np.bincount(tokens, minlength=len(numbers)), pa.int64())], ["word", "n"])
+            return pa.record_batch([
+                pa.array([first + done], pa.int64()), pa.array([keys], pa.list_(arrow)),
+                pa.array([[len(p) for p in parts]], pa.list_(pa.int32())), pa.array([tokens.tobytes()], pa.binary()),
+                pa.ListArray.from_arrays(pa.array([0, len(numbers)], pa.int32()), words)],
+                names=["chunk", "keys", "sizes", "tokens", "words"])
+
+        keys, parts, held, numbers = [], [], 0, defaultdict()
+        numbers.default_factory = numbers.__len__
         for batch in batches:
-            for t in batch.column(0):
-                counts += np.bincount(word_numbers(t.as_py()), minlength=WORDS)
-        own = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(own), pa.array(counts[own])], names=["word", "n"])
-
-    rows = docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(WORDS, np.int64)
-    counts[rows["word"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return counts
-
-
-def make_vocabulary(counts: np.ndarray) -> Vocabulary:
-    """Classes of about equal weight, from the most frequent word down."""
-    order = np.argsort(-counts, kind="stable")
-    total = max(1, counts.sum())
-    classes = np.zeros(WORDS, np.int64)
-    here = held = 0
-    for word in order[:CLASSES]:                        # words that fill a class alone
-        if counts[word] * (CLASSES - here) < total - held or here == CLASSES - 1:
-            break
-        classes[word] = here
-        here, held = here + 1, held + counts[word]
-    rest = order[here:]
-    before = np.cumsum(counts[rest]) - counts[rest]
-    classes[rest] = here + before * (CLASSES - here) // max(1, total - held)
-    classes = np.minimum(classes, CLASSES - 1)
-    weight = np.bincount(classes, counts, CLASSES)
-    shares = np.log(np.maximum(counts, 1) / np.maximum(weight[classes], 1))
-    return Vocabulary(np.append(classes, CLASSES), shares)
+            for k, t in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = words_of(t.as_py())
+                keys.append(k)
+                parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+                held += len(words)
+                if held >= CHUNK_WORDS:
+                    yield packed()
+                    done += 1
+                    keys, parts, held = [], [], 0
+                    numbers.clear()
+        if keys:
+            yield packed()
+
+    docs.select(key, text).mapInArrow(run, f"chunk long, keys array<{kind}>, sizes array<int>, tokens binary, "
+                                           "words array<struct<word:binary,n:long>>") \
+        .write.option("compression", "zstd").parquet(path)
+
+
+def rows_of(hashes: np.ndarray) -> np.ndarray:
+    """The two table rows of each word, from its 64-bit hash; a last pair stands for the edge of a text."""
+    hashes = hashes.astype(np.int64).view(np.uint64)
+    pairs = np.stack([hashes % np.uint64(ROWS), (hashes >> np.uint64(32)) % np.uint64(ROWS)], axis=1).astype(np.int64)
+    return np.concatenate([pairs, [[ROWS, ROWS]]])
 
 
 def new_network() -> list[np.ndarray]:
-    """Input table by place and class, hidden bias, output weights, output bias."""
+    """Vectors of words as neighbours and as the masked word, weights of the neighbours by place, and bias."""
     random = np.random.default_rng(0)
-    return [(random.standard_normal((len(WINDOW) * (CLASSES + 1), HIDDEN)) * 0.1).astype(np.float32),
-            np.zeros(HIDDEN, np.float32),
-            (random.standard_normal((HIDDEN, CLASSES)) * 0.1).astype(np.float32), np.zeros(CLASSES, np.float32)]
+    return [(random.standard_normal(shape) * scale).astype(np.float32) for shape, scale in (
+        ((ROWS + 1, HIDDEN), 0.3), ((ROWS + 1, HIDDEN), 0.1), ((len(WINDOW) * HIDDEN, HIDDEN), 0.25), ((HIDDEN,), 0.0))]
 
 
-def _laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _laid_out(tokens: np.ndarray, sizes: np.ndarray, edge: int) -> tuple[np.ndarray, np.ndarray]:
     """All words in one row, with edges between texts, and the places of the words."""
-    edge = np.full(max(WINDOW), WORDS)
-    row = np.concatenate([edge, *(part for t in texts for part in (t, edge))])
-    return row, np.flatnonzero(row < WORDS)
-
-
-def _around(classes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Rows of the input table for the words around each place."""
-    return np.stack([classes[places + step] + i * (CLASSES + 1) for i, step in enumerate(WINDOW)], axis=1)
-
-
-def _forward(net: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hidden values, score and likelihood (up to a factor for each word) of each class."""
-    table, bias, out, out_bias = net
-    first, *others = around.T
-    hidden = table[first]
-    for rows in others:
-        hidden += table[rows]
-    hidden = np.tanh(hidden + bias)
-    scores = np.clip(hidden @ out + out_bias, -60, 60)
-    return hidden, scores, np.exp(scores)
-
-
-def train_on(net: list[np.ndarray], squares: list[np.ndarray], texts: list[np.ndarray], vocabulary: Vocabulary,
-             random: np.random.Generator, rate: float = 0.1) -> int:
-    """One pass of Adagrad steps over masked words of the texts, in place; the number of words masked."""
-    row, places = _laid_out(texts)
-    classes = vocabulary.classes[row]
-    chosen = random.permutation(places)[:-(-len(places) // MASKED)]
-    for start in range(0, len(chosen), TRAINED_AT_ONCE):
-        at = chosen[start:start + TRAINED_AT_ONCE]
-        around = _around(classes, at)
-        hidden, _, error = _forward(net, around)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(at)), classes[at]] -= 1
-        error /= len(at)
-        inner = (error @ net[2].T) * (1 - hidden ** 2)
-        marks = np.zeros((len(at), len(net[0])), np.float32)
-        np.put_along_axis(marks, around, 1, axis=1)
-        for w, s, g in zip(net, squares, (marks.T @ inner, inner.sum(axis=0), hidden.T @ error, error.sum(axis=0))):
-            s += g * g
-            w -= rate * g / (np.sqrt(s) + 1e-6)
-    return len(chosen)
+    gap = max(WINDOW)
+    places = np.arange(len(tokens)) + gap * (1 + np.repeat(np.arange(len(sizes)), sizes))
+    row = np.full(len(tokens) + gap * (len(sizes) + 1), edge, np.int64)
+    row[places] = tokens
+    return row, places
+
 
+def _summed(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sum of the values of each table row."""
+    return np.stack([np.bincount(rows, v, ROWS + 1) for v in values.T], axis=1).astype(np.float32)
 
-def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> list[np.ndarray]:
-    """The average of networks that each task trains on its own documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+def train_on(net: list[np.ndarray], squares: list[np.ndarray], row: np.ndarray, places: np.ndarray, pairs: np.ndarray,
+             random: np.random.Generator, rate: float = 0.1) -> None:
+    """One pass of Adagrad steps over all places in random order, in place.
+
+    Each word is told from other words of its step, which are a sample of the corpus.
+    """
+    order = random.permutation(places)
+    step = min(TRAINED_AT_ONCE, max(128, len(order) // 64))
+    for start in range(0, len(order), step):
+        at = order[start:start + step]
+        near, own = pairs[row[at[:, None] + np.array(WINDOW)]], pairs[row[at]]
+        inputs = (net[0][near[..., 0]] + net[0][near[..., 1]]).reshape(len(at), -1)
+        hidden = np.tanh(inputs @ net[2] + net[3])
+        vectors = net[1][own[:, 0]] + net[1][own[:, 1]]
+        others = vectors[:AGAINST]
+        likely = np.exp(np.clip(hidden @ others.T, -30, 30))
+        likely /= likely.sum(axis=1, keepdims=True)
+        inner = (likely @ others - vectors) * (1 - hidden ** 2) / len(at)
+        outer = -hidden
+        outer[:AGAINST] += likely.T @ hidden
+        outer /= len(at)
+        back = (inner @ net[2].T).reshape(-1, HIDDEN)
+        near = near.reshape(-1, 2)
+        gradients = (_summed(near.T.ravel(), np.concatenate([back, back])),
+                     _summed(own.T.ravel(), np.concatenate([outer, outer])), inputs.T @ inner, inner.sum(axis=0))
+        for w, s, g in zip(net, squares, gradients):
+            s += g * g
+            w -= rate * g / (np.sqrt(s) + 1e-8)
+
+
+def train(chunks: DataFrame) -> list[np.ndarray]:
+    """The average of networks that each task trains on its own chunks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, random, seen = new_network(), np.random.default_rng(0), 0
         squares = [np.zeros_like(w) for w in net]
         for batch in batches:
-            seen += train_on(net, squares, [word_numbers(t.as_py()) for t in batch.column(0)], shared.value, random)
+            for sizes, tokens, words in zip(*batch.columns):
+                hashes = np.array([xxh64_intdigest(w, 42) for w in words.values.to_pylist()], np.uint64)
+                row, places = _laid_out(np.frombuffer(tokens.as_py(), np.int32), sizes.values.to_numpy(), len(hashes))
+                train_on(net, squares, row, places, rows_of(hashes), random)
+                seen += len(places)
         if seen:
             flat = np.concatenate([w.ravel() for w in net]).astype(np.float64) * seen
             yield pa.record_batch([pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), seen))],
                                   names=["place", "total", "seen"])
 
-    rows = docs.select(text).mapInArrow(run, "place long, total double, seen long").groupBy("place") \
-               .agg((F.sum("total") / F.sum("seen")).alias("value")).toPandas().sort_values("place")
+    rows = chunks.select("sizes", "tokens", "words.word").mapInArrow(run, "place long, total double, seen long") \
+                 .groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("value")).toPandas().sort_values("place")
     net = new_network()
     if len(rows):
         values = np.split(rows["value"].to_numpy(np.float32), np.cumsum([w.size for w in net])[:-1])
@@ -160,19 +164,39 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> list[n
     return net
 
 
-def log_likelihoods(net: list[np.ndarray], vocabulary: Vocabulary, texts: list[np.ndarray]) -> np.ndarray:
-    """Summed log-probability of the words of each text; 0 for a text without words."""
-    row, places = _laid_out(texts)
-    classes = vocabulary.classes[row]
-    found = np.zeros(len(places) + 1)
+def yardstick(counts: DataFrame) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """Words in all, the smallest count of a frequent word, and the hashes and shares of the words to normalise over."""
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hashed = counts.select("n", F.xxhash64("word").alias("hash"))
+    top = hashed.orderBy(F.desc("n"), "hash").limit(FREQUENT).collect()
+    least = top[-1].n if len(top) == FREQUENT else 0
+    top = [r for r in top if r.n > least]
+    chance = (F.pmod(F.xxhash64("hash"), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
+    rest = hashed.where(F.col("n") <= least).orderBy(-F.log(chance) / F.col("n"), "hash").limit(SAMPLED).collect()
+    left = total - sum(r.n for r in top)
+    shares = [r.n / total for r in top] + [left / total / len(rest) for _ in rest]
+    return total, least, np.array([r.hash for r in top + rest], np.int64), np.array(shares, np.float32)
+
+
+def log_likelihoods(net: list[np.ndarray], measure: tuple, row: np.ndarray, places: np.ndarray, hashes: np.ndarray,
+                    counts: np.ndarray) -> np.ndarray:
+    """Log-probability of the word at each place."""
+    total, least, common, shares = measure
+    pairs, others = rows_of(hashes), rows_of(common)[:-1]
+    inputs = net[0][pairs[:, 0]] + net[0][pairs[:, 1]]
+    by_place = [inputs @ w for w in np.split(net[2], len(WINDOW))]
+    vectors = net[1][pairs[:, 0]] + net[1][pairs[:, 1]]
+    against = (net[1][others[:, 0]] + net[1][others[:, 1]]).T
+    log_share, rare = np.log(counts / total), counts <= least
+    found = np.zeros(len(places))
     for start in range(0, len(places), SCORED_AT_ONCE):
         at = places[start:start + SCORED_AT_ONCE]
-        _, scores, likely = _forward(net, _around(classes, at))
-        found[start:start + len(at)] = (scores[np.arange(len(at)), classes[at]] - np.log(likely.sum(axis=1))
-                                        + vocabulary.shares[row[at]])
-    sums = np.concatenate([[0], np.cumsum(found)])
-    ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
-    return sums[ends] - sums[ends - [len(t) for t in texts]]
+        own = row[at]
+        hidden = np.tanh(sum(w[row[at + step]] for w, step in zip(by_place, WINDOW)) + net[3])
+        fit = log_share[own] + np.clip((hidden * vectors[own]).sum(axis=1), -30, 30)
+        whole = np.exp(np.clip(hidden @ against, -30, 30)) @ shares + rare[own] * np.exp(fit)
+        found[start:start + len(at)] = fit - np.log(whole)
+    return found
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -180,19 +204,31 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     A text without words has log-likelihood 0 and no ``per_word``.
     """
-    vocabulary = make_vocabulary(count_words(docs, text))
-    shared = docs.sparkSession.sparkContext.broadcast((train(docs, vocabulary, text), vocabulary))
-    kind = docs.schema[key].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [word_numbers(t.as_py()) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array([len(t) for t in texts], pa.int64()),
-                                   pa.array(log_likelihoods(*shared.value, texts) if texts else [], pa.float64())],
-                                  names=[key, "n_words", "log_likelihood"])
-
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_words long, log_likelihood double") \
-               .withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
+    spark = docs.sparkSession
+    path, counted = fresh_dir(spark, "word-chunks"), fresh_dir(spark, "word-counts")
+    write_chunks(docs, path, key, text)
+    chunks = spark.read.parquet(path)
+    words = chunks.select("chunk", F.posexplode("words").alias("place", "own")).select("chunk", "place", "own.word", "own.n")
+    words.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(counted)
+    counts = spark.read.parquet(counted)
+    shared = spark.sparkContext.broadcast((train(chunks), yardstick(counts)))
+    kind, arrow = docs.schema[key].dataType.simpleString(), to_arrow_type(docs.schema[key].dataType)
+
+    def run(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        keys, sizes, tokens = (chunk.column(n)[0] for n in ("keys", "sizes", "tokens"))
+        sizes = sizes.values.to_numpy()
+        order = np.argsort(known.column("place").to_numpy())
+        row, places = _laid_out(np.frombuffer(tokens.as_py(), np.int32), sizes, len(order))
+        found = log_likelihoods(*shared.value, row, places, known.column("hash").to_numpy()[order],
+                                known.column("n").to_numpy()[order]) if len(places) else np.zeros(0)
+        sums, ends = np.concatenate([[0], np.cumsum(found)]), np.cumsum(sizes, dtype=np.int64)
+        return pa.table([keys.values.cast(arrow), pa.array(sizes, pa.int64()), pa.array(sums[ends] - sums[ends - sizes], pa.float64())],
+                        names=[key, "n_words", "log_likelihood"])
+
+    known = words.select("chunk", "place", "word").join(counts, "word").select("chunk", "place", F.xxhash64("word").alias("hash"), "n")
+    return spark.read.parquet(path).select("chunk", "keys", "sizes", "tokens").groupBy("chunk").cogroup(known.groupBy("chunk")) \
+                 .applyInArrow(run, f"`{key}` {kind}, n_words long, log_likelihood double") \
+                 .withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
 
 
 def document_likelihoods_query(spark: SparkSession, tables_dir: str) -> DataFrame:
