@@ -112,31 +112,32 @@ def compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
     """Links (a, b) within each (node, part) of sorted rows (node, part, streams, id, set)."""
     here, ids, sets, members = None, [], [], None
 
-    def settled() -> list[tuple[int, int]]:
+    def settle() -> list[tuple[int, int]]:
+        """Compare the members gathered so far, once."""
+        nonlocal members
+        if not ids or members is not None:
+            return []
+        members = Members(ids, sets, percent)
         return [(ids[a], ids[b]) for a, b in members.links()]
 
+    def packed(links: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
     for batch in batches:
         links: list[tuple[int, int]] = []
-        for node, part, streams, own, packed in zip(*(c.to_pylist() for c in batch.columns)):
+        for node, part, streams, own, shingled in zip(*(c.to_pylist() for c in batch.columns)):
             if (node, part) != here:
-                if ids and members is None:
-                    members = Members(ids, sets, percent)
-                    links += settled()
+                links += settle()
                 here, ids, sets, members = (node, part), [], [], None
-            own_set = np.frombuffer(packed, np.uint64)
+            own_set = np.frombuffer(shingled, np.uint64)
             if not streams:
                 ids.append(own)
                 sets.append(own_set)
             elif ids:
-                if members is None:
-                    members = Members(ids, sets, percent)
-                    links += settled()
+                links += settle()
                 links += [(own, ids[b]) for b in members.links_to(own_set)]
-        yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
-    if ids and members is None:
-        members = Members(ids, sets, percent)
-        yield pa.record_batch([pa.array([x[i] for x in settled()], pa.int64()) for i in (0, 1)], names=["a", "b"]) \
-            if len(ids) > 1 else pa.record_batch([pa.array([], pa.int64())] * 2, names=["a", "b"])
+        yield packed(links)
+    yield packed(settle())
 
 
 def near_duplicate_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3,
