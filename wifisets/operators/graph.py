@@ -1,6 +1,6 @@
-"""Graph algorithms on edge DataFrames: connected components and weighted PageRank.
+"""Graph algorithms on edge DataFrames: connected components, triangles and weighted PageRank.
 
-Both are iterative Spark jobs. Each round is a handful of joins and
+The first and the last are iterative Spark jobs. Each round is a handful of joins and
 aggregations over the edge list; lineage is cut with ``checkpoint()`` (to the
 shared checkpoint folder) so plans stay small and a lost executor only
 recomputes from the last checkpoint.
@@ -49,6 +49,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     return e.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
 
 
+def triangles(edges: DataFrame) -> DataFrame:
+    """(node, neighbours, triangles) of every node, for distinct undirected ``edges`` (a, b) with a < b.
+
+    Every edge points to its end with more neighbours, so even a node that all
+    others know has few outgoing edges, and only those are paired: at most about
+    the square root of twice the number of edges for any node.
+    """
+    degree = edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("neighbours"))
+    ends = [degree.select(F.col("node").alias(x), F.struct(F.col("neighbours").alias("d"), F.col("node").alias("v")).alias(f"{x}_end"))
+            for x in ("a", "b")]
+    out = edges.join(ends[0], "a").join(ends[1], "b") \
+               .select(F.least("a_end", "b_end")["v"].alias("low"), F.greatest("a_end", "b_end")["v"].alias("high"))
+    wedges = out.join(out.withColumnRenamed("high", "other"), "low").where("high < other")
+    closed = wedges.join(edges, (F.col("high") == F.col("a")) & (F.col("other") == F.col("b")))
+    corners = closed.select(F.explode(F.array("low", "high", "other")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    return degree.join(corners, "node", "left").withColumn("triangles", F.coalesce("triangles", F.lit(0)))
+
+
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
              damping: float = 0.85, tol: float = 1e-11, max_iter: int = 1000,
              checkpoint_every: int = 4) -> DataFrame:

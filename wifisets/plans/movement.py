@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wifisets.functions.ids import event_seconds
-from wifisets.operators.graph import connected_components, pagerank
+from wifisets.operators.graph import connected_components, pagerank, triangles
 from wifisets.operators.movement import dwell, sessions, transitions
 from wifisets.plans.sqlparts import EVENT_SECONDS as _SECS
 from wifisets.sources.audit import audit_table
@@ -42,6 +42,16 @@ def ap_transition_rank_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks.select(F.col("node").alias("apMac"), "rank")
 
 
+def ap_triangles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per AP, how many of its neighbours clients also move between directly, in either direction."""
+    checkpoint_root(spark)
+    moves = transitions(_documents(audit_table(spark, tables_dir), "clientMac", "apMac"))
+    edges = moves.select(F.least("from_ap", "to_ap").alias("a"), F.greatest("from_ap", "to_ap").alias("b")).distinct().checkpoint()
+    n = F.col("neighbours")
+    return triangles(edges).select(F.col("node").alias("apMac"), "neighbours", "triangles",
+                                   F.try_divide(F.col("triangles"), n * (n - 1) / 2).alias("closeness"))
+
+
 def client_sessions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's activity split into sessions at gaps of more than 30 minutes."""
     rows = _documents(audit_table(spark, tables_dir), "clientMac")
@@ -95,6 +105,16 @@ SELECT from_ap, to_ap, count(*) AS transitions, count(DISTINCT clientMac) AS cli
 FROM s WHERE from_ap IS NOT NULL AND from_ap <> to_ap GROUP BY from_ap, to_ap
 """
 
+AP_TRIANGLES_SQL = f"""
+WITH m AS ({AP_TRANSITION_COUNTS_SQL}),
+     e AS (SELECT from_ap AS a, to_ap AS b FROM m UNION SELECT to_ap, from_ap FROM m),
+     t AS (SELECT x.a, count(*) AS n FROM e x JOIN e y ON x.b = y.a JOIN e z ON y.b = z.a AND z.b = x.a WHERE x.b < y.b GROUP BY x.a),
+     d AS (SELECT a, count(*) AS neighbours FROM e GROUP BY a)
+SELECT a AS apMac, neighbours, coalesce(n, 0) AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(n, 0) / (neighbours * (neighbours - 1) / 2) END AS closeness
+FROM d LEFT JOIN t USING (a)
+"""
+
 CLIENT_SESSIONS_SQL = f"""
 WITH d AS (SELECT DISTINCT _id, apMac, clientMac, {_SECS} AS secs FROM wifi_audit WHERE clientMac IS NOT NULL),
      g AS (SELECT *, CASE WHEN lag(secs) OVER w IS NULL OR secs - lag(secs) OVER w > 1800 THEN 1 ELSE 0 END AS brk
