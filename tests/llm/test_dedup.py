@@ -113,7 +113,7 @@ def test_edited_benchmark_passages_are_found(spark):
     found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
                                           spark.createDataFrame(items, "item_id int, text string"))
     rows = {(r.doc_id, r.item_id): r.distance for r in found.collect()}
-    assert rows.keys() == {(1, 2), (2, 3)} and rows[1, 2] == 0 < rows[2, 3]
+    assert rows.keys() == {(1, 2), (2, 3), (5, 91)} and rows[1, 2] == 0 < rows[2, 3]
 
 
 def test_least_distance_equals_dynamic_programming():
@@ -139,3 +139,18 @@ def test_empty_tables(spark):
     assert simhash.near_duplicate_groups(empty).isEmpty()
     assert minhash_fingerprints.halves_replaced(empty).isEmpty()
     assert decontamination.find_passages(empty, spark.createDataFrame([], "item_id int, text string")).isEmpty()
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who wrote it first"), (2, "art"), (3, " "), (4, None)], "item_id long, text string")
+    texts = ["so: who  wrote it first?", "who wrote it firstly", "cart and party", "the ART.", "who wrote it furst", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(map(tuple, decontamination.find_passages(docs, items).collect())) == [(0, 1, 0), (3, 2, 0)]
+
+
+def test_passages_are_cut_out_of_the_text_as_written(spark):
+    passage = "\n".join(f"line{i} of  it" for i in range(20))
+    rows = [(1, f"{passage}\n", 1, "a"), (2, f"\tOwn start\n\n{passage}\nown  end", 2, "b"), (3, passage, 3, "c"), (4, None, 4, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, passage_key long, passage_runs string")
+    got = {r.doc_id: (r.kept, r.passage_key) for r in substring_dedup.remove_repeated_passages(docs, as_written=True).collect()}
+    assert got == {1: (f"{passage}\n", 1), 2: ("\tOwn start\n\nown  end", 2), 3: ("", 3), 4: ("", 4)}

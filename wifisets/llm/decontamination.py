@@ -3,7 +3,8 @@
 A copy of an item may differ from it in up to 7% of its characters. Cut
 into one piece more than that budget, an item has at least one untouched piece
 in any such copy, so an exact search for the pieces finds every candidate;
-Myers' bit-parallel edit distance then verifies it.
+Myers' bit-parallel edit distance then verifies it. An item of a few words could
+become another phrase by an edit, so it is only found unedited and as whole words.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 #: Share of an item's characters that a copy may have edited.
 EDITS = 0.07
-#: Items with fewer words are too short to tell a copy from chance and are not searched for.
+#: Items with fewer words are searched for without edits, as whole words.
 LEAST_WORDS = 8
 #: So many items, about, are searched for at once; more are taken in turns.
 ITEMS_AT_ONCE = 20_000
@@ -61,14 +62,20 @@ def least_distance(pattern: str, text: str) -> int:
     return best
 
 
+def whole_words(line: str, start: int, end: int) -> bool:
+    """Whether no letter or digit continues the stretch on either side."""
+    return not (line[max(0, start - 1):start].isalnum() and line[start].isalnum()
+                or line[end:end + 1].isalnum() and line[end - 1].isalnum())
+
+
 class Finder:
     """Searches texts for a list of (id, normal text) items."""
 
-    def __init__(self, items: list[tuple[object, str]], edits: float):
-        self.items = [(i, text, int(len(text) * edits)) for i, text in items]
+    def __init__(self, items: list[tuple[object, str]], edits: float, least_words: int = LEAST_WORDS):
+        self.items = [(i, text, int(len(text) * edits) if text.count(" ") >= least_words - 1 else -1) for i, text in items]
         places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
-            for at, piece in pieces(text, budget):
+            for at, piece in pieces(text, max(0, budget)):
                 places[piece].append((number, at))
         self.search = ahocorasick.Automaton()
         for piece, found in places.items():
@@ -84,6 +91,10 @@ class Finder:
                 starts[number].add(end + 1 - length - at)
         for number, begins in starts.items():
             name, item, budget = self.items[number]
+            if budget < 0:
+                if any(whole_words(line, begin, begin + len(item)) for begin in begins):
+                    yield name, 0
+                continue
             best = 0 if item in line else budget + 1
             if best:
                 reach = -1                                  # text up to here has been compared
@@ -101,24 +112,23 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     """(key, item, distance) of every document that holds a copy of an item.
 
     Case and white space do not count. ``distance`` is the number of edited
-    characters. Items that are null or shorter than ``least_words`` are left
-    out; items with equal ids or texts are each reported. The items are few
+    characters. Items of fewer than ``least_words`` words are only found unedited
+    and as whole words; those without words are left out. Items with equal ids or texts are each reported. The items are few
     beside the documents: they are sent to all tasks in parts of about
     ``ITEMS_AT_ONCE``.
     """
     spark = docs.sparkSession
-    wanted = items.where(F.size(F.split(F.trim(F.regexp_replace(item_text, r"\s+", " ")), " ")) >= least_words) \
-                  .select(item, item_text).distinct()
+    wanted = items.where(F.col(item_text).rlike(r"\S")).select(item, item_text).distinct()
     schema = StructType([docs.schema[key], items.schema[item], StructField("distance", IntegerType())])
     kind = to_arrow_type(items.schema[item].dataType)
     found = spark.createDataFrame([], schema)
     turns = -(-wanted.count() // ITEMS_AT_ONCE)
     for turn in range(turns):
         part = wanted.where(F.pmod(F.xxhash64(item, item_text), F.lit(turns)) == turn).collect()
-        listed = spark.sparkContext.broadcast([(r[0], normal(r[1])) for r in part])
+        listed = spark.sparkContext.broadcast([(r[0], own) for r in part if (own := normal(r[1]))])
 
         def run(batches: Iterator[pa.RecordBatch], listed=listed) -> Iterator[pa.RecordBatch]:
-            finder = Finder(listed.value, edits)
+            finder = Finder(listed.value, edits, least_words)
             for batch in batches:
                 hits = [(row, *hit) for row, t in enumerate(batch.column(1)) for hit in finder(t.as_py())]
                 rows, names, distances = zip(*hits) if hits else ((), (), ())

@@ -8,7 +8,7 @@ vector fits its neighbours: p(w) exp(h v(w)) / Z(h), where a small network makes
 h from the neighbours' vectors. Shares are counted for every distinct word, in a
 table that grows with the corpus and is joined to the documents on the word. A
 vector is the sum of two rows of a table that hashes of the word choose, so
-nearly every word has its own. Z sums over the most frequent words and a
+nearly every word has its own. As a neighbour, a word has one row. Z sums over the most frequent words and a
 weighted sample of the others.
 
 Documents are kept in chunks of word numbers while this goes on. Each task
@@ -39,8 +39,8 @@ WINDOW = (-2, -1, 1, 2)
 #: A chunk of documents is closed after so many words.
 CHUNK_WORDS = 2_000_000
 #: Most frequent words, and words sampled from the others, that the probabilities are normalised over.
-FREQUENT, SAMPLED = 256, 256
-TRAINED_AT_ONCE, SCORED_AT_ONCE, AGAINST = 4096, 4096, 256
+FREQUENT, SAMPLED = 64, 64
+TRAINED_AT_ONCE, SCORED_AT_ONCE, AGAINST = 4096, 4096, 64
 
 
 def write_chunks(docs: DataFrame, path: str, key: str, text: str) -> None:
@@ -115,12 +115,12 @@ def train_on(net: list[np.ndarray], squares: list[np.ndarray], row: np.ndarray,
 
     Each word is told from other words of its step, which are a sample of the corpus.
     """
-    order = random.permutation(places)
+    order, beside = random.permutation(places), np.ascontiguousarray(pairs[:, 0])
     step = min(TRAINED_AT_ONCE, max(128, len(order) // 64))
     for start in range(0, len(order), step):
         at = order[start:start + step]
-        near, own = pairs[row[at[:, None] + np.array(WINDOW)]], pairs[row[at]]
-        inputs = (net[0][near[..., 0]] + net[0][near[..., 1]]).reshape(len(at), -1)
+        near, own = beside[row[at[:, None] + np.array(WINDOW)]].ravel(), pairs[row[at]]
+        inputs = net[0].take(near, axis=0).reshape(len(at), -1)
         hidden = np.tanh(inputs @ net[2] + net[3])
         vectors = net[1][own[:, 0]] + net[1][own[:, 1]]
         others = vectors[:AGAINST]
@@ -131,8 +131,7 @@ def train_on(net: list[np.ndarray], squares: list[np.ndarray], row: np.ndarray,
         outer[:AGAINST] += likely.T @ hidden
         outer /= len(at)
         back = (inner @ net[2].T).reshape(-1, HIDDEN)
-        near = near.reshape(-1, 2)
-        gradients = (_summed(near.T.ravel(), np.concatenate([back, back])),
+        gradients = (_summed(near, back),
                      _summed(own.T.ravel(), np.concatenate([outer, outer])), inputs.T @ inner, inner.sum(axis=0))
         for w, s, g in zip(net, squares, gradients):
             s += g * g
@@ -183,7 +182,7 @@ def log_likelihoods(net: list[np.ndarray], measure: tuple, row: np.ndarray, plac
     """Log-probability of the word at each place."""
     total, least, common, shares = measure
     pairs, others = rows_of(hashes), rows_of(common)[:-1]
-    inputs = net[0][pairs[:, 0]] + net[0][pairs[:, 1]]
+    inputs = net[0][pairs[:, 0]]
     by_place = [inputs @ w for w in np.split(net[2], len(WINDOW))]
     vectors = net[1][pairs[:, 0]] + net[1][pairs[:, 1]]
     against = (net[1][others[:, 0]] + net[1][others[:, 1]]).T

@@ -20,6 +20,7 @@ shards that need no others:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,7 @@ ANCHOR_WORDS = 20
 #: Anchors with more different blocks than this are settled window by window.
 MOST_BLOCKS = 500
 
+WORD = re.compile("[^ \t-\r]+")
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
@@ -230,11 +232,18 @@ def earlier_windows(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: i
     return copies.unionByName(streamed).unionByName(compared)
 
 
+def without_words(text: str, stays: np.ndarray) -> str:
+    """A text without some of its words and the white space after each of them."""
+    starts = [m.start() for m in WORD.finditer(text)] + [len(text)]
+    return text[:starts[0]] + "".join(text[a:b] for a, b, own in zip(starts, starts[1:], stays.tolist()) if own)
+
+
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                             min_words: int = MIN_WORDS) -> DataFrame:
+                             min_words: int = MIN_WORDS, as_written: bool = False) -> DataFrame:
     """``docs`` with columns ``kept``, ``n_words`` and ``n_removed`` (replaced if there already).
 
-    ``kept`` has the words that stay, joined by one space. The document with
+    ``kept`` has the words that stay, joined by one space, or ``as_written`` with
+    the white space that stood between them. The document with
     the smallest key keeps a shared passage; passages that repeat within one
     document, or between rows with the same key, stay. A row with a null key
     keeps all its words and takes none from others. Keys are integers.
@@ -242,26 +251,31 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("kept", "n_words", "n_removed")
     plain = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
-    runs = earlier_windows(plain, min_words).groupBy(F.col("key").alias("passage_key")) \
-                                            .agg(F.collect_list(F.struct("at", "n")).alias("passage_runs"))
+    free = "_" * max(map(len, docs.columns))                 # longer names than any column has
+    runs = earlier_windows(plain, min_words).groupBy(F.col("key").alias(f"{free}key")) \
+                                            .agg(F.collect_list(F.struct("at", "n")).alias(f"{free}runs"))
     schema = docs.select("*", F.lit("").alias("kept"), F.lit(0).cast("long").alias("n_words"),
                          F.lit(0).cast("long").alias("n_removed")).schema
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, before, gone = [], [], []
-            for whole, own in zip(batch.column(text), batch.column("passage_runs")):
+            for whole, own in zip(batch.column(text), batch.column(f"{free}runs")):
                 words = words_of(whole.as_py())
                 stays = np.ones(len(words), bool)
                 for run in own.as_py() or ():
                     stays[run["at"]:run["at"] + run["n"] + min_words - 1] = False
                 before.append(len(words))
                 gone.append(len(words) - int(stays.sum()))
-                kept.append(b" ".join([words[i] for i in np.flatnonzero(stays).tolist()] if gone[-1] else words).decode())
+                if as_written:
+                    own_text = whole.as_py() or ""
+                    kept.append(without_words(own_text, stays) if gone[-1] else own_text)
+                else:
+                    kept.append(b" ".join([words[i] for i in np.flatnonzero(stays).tolist()] if gone[-1] else words).decode())
             yield pa.record_batch([*batch.columns[:-1], pa.array(kept, pa.string()), pa.array(before, pa.int64()),
                                    pa.array(gone, pa.int64())], names=schema.names)
 
-    return docs.join(runs, F.col(key) == F.col("passage_key"), "left").drop("passage_key").mapInArrow(remove, schema)
+    return docs.join(runs, F.col(key) == F.col(f"{free}key"), "left").drop(f"{free}key").mapInArrow(remove, schema)
 
 
 def kept_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,6 +49,13 @@ SIGNS = r"!-&(-/:-@\[-`{-~"
 CHUNK = re.compile(f" ?[{LETTERS}]++(?=[{SIGNS}])| ?[{SIGNS}]++(?=[{LETTERS}{SPACES}]|\\Z)| ?[^{SPACES}]+"
                    f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]")
 
+#: One token of the pre-tokenizer; the merges can run on it alone.
+WORD = re.compile(f" ?[{LETTERS}]+")
+#: The character that byte-level tokenizers write for each byte: printable ones stand for themselves,
+#: the others follow from U+0100 on.
+PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTES = dict(zip([*PRINTED, *(b for b in range(256) if b not in PRINTED)], [*PRINTED, *range(0x100, 0x144)], strict=True))
+
 
 def _mixed(keys: np.ndarray, seeds: np.ndarray | int) -> np.ndarray:
     """Well-spread 64-bit hashes of integer keys, another for each seed."""
@@ -122,6 +129,10 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, stretches: list[str]) -> None:
+        merges = self.tokenizer.model.tokenize
+        for s in filter(WORD.fullmatch, stretches):
+            self.known[s] = array(self.number, [t.id for t in merges(s.encode().decode("latin-1").translate(BYTES))]).tobytes()
+        stretches = [s for s in stretches if s not in self.known]
         for start in range(0, len(stretches), LEARNT_AT_ONCE):
             some = stretches[start:start + LEARNT_AT_ONCE]
             for s, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
