@@ -33,11 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier document has; the others keep their white space."""
-    cut = substring_dedup.remove_repeated_passages(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
+    """Documents without the passages that an earlier document has; those with nothing left go."""
+    cut = substring_dedup.remove_repeated_passages(docs, as_written=True)
     sizes = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return cut.withColumn("text", text).withColumns(sizes).select(docs.columns)
+    return cut.where("n_removed = 0 or n_removed < n_words").withColumn("text", F.col("kept")).withColumns(sizes).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
