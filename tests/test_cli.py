@@ -24,10 +24,10 @@ def test_client_sets_and_ingest_from_the_command_line(spark, scratch):
 def test_maintenance_commands(spark, scratch):
     folder = tables("odd")
     audit = f"{folder}/wifi_audit.parquet"
-    main(["upsert", "--source", audit, "--target", f"{scratch}/bucketed"])
-    main(["upsert", "--source", audit, "--target", f"{scratch}/bucketed"])
+    main(["upsert", "--source", audit, "--target", f"{scratch}/sets"])
+    main(["upsert", "--source", audit, "--target", f"{scratch}/sets"])
     from wifisets.plans.collections import client_set_collection
-    docs = client_set_collection(f"{scratch}/bucketed").read(spark)
+    docs = client_set_collection(f"{scratch}/sets").read(spark)
     assert docs.count() == docs.select("_id").distinct().count() > 1
     main(["archive", "--source", audit, "--target", f"{scratch}/archive"])
     assert spark.read.parquet(f"{scratch}/archive").select("event_date").distinct().count() > 1

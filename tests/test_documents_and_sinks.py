@@ -14,7 +14,7 @@ from tests.oracle import duckdb_rows, norm
 from wifisets.plans import clients, collections, ingest, steps
 from wifisets.sources.audit import AUDIT_SCHEMA, FLAT_DOC_SCHEMA, read_collection
 from wifisets.sources.collections import KeyClashError, write_append, write_keyed
-from wifisets.sources.keyed import KeyedCollection
+from wifisets.sources.versions import VersionedTable
 
 APS = ("00:21:26:00:10:A3", "00:21:26:00:14:C3")
 FIELDS = ("_id", "apMac", "proto", "url", "clientMac")
@@ -115,7 +115,7 @@ def test_upsert_is_idempotent(spark, scratch):
 
 def test_replayed_batch_is_applied_once(spark, scratch):
     schema = "k string, n bigint"
-    table = KeyedCollection(f"{scratch}/counts", spark.createDataFrame([], schema).schema, ["k"], buckets=4)
+    table = VersionedTable(f"{scratch}/counts", spark.createDataFrame([], schema).schema)
 
     def add(cur, new):
         return cur.unionByName(new).groupBy("k").agg(F.sum("n").alias("n"))

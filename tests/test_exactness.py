@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wifisets.operators.movement import sessions
 from wifisets.plans.collections import client_set_collection, upsert_client_sets
-from wifisets.sources.keyed import KeyedCollection
+from wifisets.sources.versions import VersionedTable
 from wifisets.sources.raw import parse_lines, reject_reason, scalar_text
 
 ID = '"_id":"' + "a" * 24 + '"'
@@ -27,7 +27,7 @@ def test_numbers_keep_their_text_and_trailing_text_is_refused(spark):
 
 def test_batches_of_another_writer_are_never_dropped(spark, scratch):
     schema = "k string, n long"
-    table = KeyedCollection(f"{scratch}/t", spark.createDataFrame([], schema).schema, ["k"], buckets=1)
+    table = VersionedTable(f"{scratch}/t", spark.createDataFrame([], schema).schema)
 
     def add(now, new):
         return now.unionByName(new).groupBy("k").agg(F.sum("n").alias("n"))
@@ -42,7 +42,7 @@ def test_plain_folder_is_refused_instead_of_hidden(spark, scratch):
     docs = spark.createDataFrame([("A", "A", {"x": ""})], "_id string, apMac string, clientMac map<string,string>")
     docs.write.parquet(f"{scratch}/plain")
     audit = spark.createDataFrame([("1", "A", "y")], "_id string, apMac string, clientMac string")
-    with pytest.raises(ValueError, match="not bucketed"):
+    with pytest.raises(ValueError, match="no versions"):
         upsert_client_sets(audit, client_set_collection(f"{scratch}/plain"))
 
 

@@ -11,7 +11,7 @@ from wifisets.__main__ import main
 from wifisets.plans.collections import client_set_collection, write_all_ap_docs
 from wifisets.sources.audit import AUDIT_SCHEMA, FLAT_DOC_SCHEMA
 from wifisets.sources.collections import KeyClashError, write_keyed
-from wifisets.sources.keyed import KeyedCollection
+from wifisets.sources.versions import VersionedTable
 from wifisets.streaming import jobs
 
 COUNTS = "k string, n bigint"
@@ -21,33 +21,27 @@ def add(current, new):
     return current.unionByName(new).groupBy("k").agg(F.sum("n").alias("n"))
 
 
-def counts_table(spark, path, **options):
-    return KeyedCollection(path, spark.createDataFrame([], COUNTS).schema, ["k"], **options)
+def counts_table(spark, path):
+    return VersionedTable(path, spark.createDataFrame([], COUNTS).schema)
 
 
-def test_buckets_grow_with_the_documents(spark, scratch):
-    table = counts_table(spark, f"{scratch}/t", docs_per_bucket=100)
-    table.upsert(spark.createDataFrame([("0", 1), ("1", 1)], COUNTS), add, 0)
-    many = spark.range(3000).select(F.col("id").cast("string").alias("k"), F.lit(1).cast("bigint").alias("n"))
-    assert table.upsert(many, add, 1) > 10
-    assert table.upsert(spark.createDataFrame([("7", 5)], COUNTS), add, 2) == 1
+def test_each_merge_writes_a_version_and_lists_the_replaced(spark, scratch):
+    table = counts_table(spark, f"{scratch}/t")
+    assert table.read(spark).count() == 0 and not table.exists(spark)
+    assert table.upsert(spark.createDataFrame([("0", 1), ("1", 1)], COUNTS), add, 0)
+    assert table.upsert(spark.range(300).selectExpr("cast(id as string) k", "1L n"), add, 1)
+    assert not table.upsert(spark.createDataFrame([], COUNTS), add, 2)
     found = dict(table.read(spark).collect())
-    assert len(found) == 3000 and found["0"] == 2 and found["7"] == 6 and found["2999"] == 1
-    assert table.replaced_files(spark)
+    assert len(found) == 300 and found["0"] == 2 and found["299"] == 1
+    assert [v[-1] for v in table.replaced_versions(spark)] == ["0"]
 
 
-def test_stop_before_publishing_leaves_the_collection_and_a_replay_completes_it(spark, scratch, monkeypatch):
-    table = counts_table(spark, f"{scratch}/t", buckets=2)
+def test_an_unfinished_version_is_not_read_and_a_replay_completes_it(spark, scratch):
+    table = counts_table(spark, f"{scratch}/t")
     table.load(spark.createDataFrame([("a", 1), ("b", 1)], COUNTS))
     batch = spark.createDataFrame([("a", 10), ("c", 10)], COUNTS)
-
-    def stop(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as m:
-        m.setattr(table, "_publish", stop)
-        with pytest.raises(RuntimeError, match="stopped"):
-            table.upsert(batch, add, 0, "stream")
+    # What a merge leaves that stopped before its end: files, but no mark that they are all there.
+    batch.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/t/version=0000000001")
     assert sorted(map(tuple, table.read(spark).collect())) == [("a", 1), ("b", 1)]
     for _ in range(2):
         table.upsert(batch, add, 0, "stream")
@@ -60,12 +54,12 @@ def test_all_aps_upsert_and_resume_share_a_target(spark, scratch):
              .write.parquet(f"{scratch}/{name}")
         return ["--source", f"{scratch}/{name}", "--target", f"{scratch}/sets"]
 
-    main(["all-aps", "--bucketed", *audit("one", [("A", "x"), ("B", "y")])])
+    main(["all-aps", "--versioned", *audit("one", [("A", "x"), ("B", "y")])])
     main(["upsert", *audit("two", [("A", "z")])])
     main(["resume", *audit("three", [("A", "ignored"), ("C", "w")])])
     found = {d["_id"]: set(d["clientMac"]) for d in client_set_collection(f"{scratch}/sets").read(spark).collect()}
     assert found == {"A": {"x", "z"}, "B": {"y"}, "C": {"w"}}
-    with pytest.raises(ValueError, match="bucketed"):
+    with pytest.raises(ValueError, match="versions"):
         write_all_ap_docs(spark.read.parquet(f"{scratch}/one"), f"{scratch}/sets")
 
 

@@ -8,13 +8,15 @@ file is processed after a restart from the checkpoint.
 from __future__ import annotations
 
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 
+from wifisets.plans.movement import ap_transition_counts
 from wifisets.sources.audit import AUDIT_SCHEMA, FLAT_DOC_SCHEMA, RAW_SCHEMA
-from wifisets.sources.keyed import KeyedCollection
+from wifisets.sources.versions import VersionedTable
 from wifisets.streaming import jobs
 
 A, B = "00:21:26:00:10:A3", "00:21:26:00:14:C3"
@@ -42,7 +44,7 @@ def row(secs, ap, client, n=None, url="h.example"):
 
 def test_client_sets_survive_restarts(spark, scratch):
     feed = Feed(spark, scratch)
-    target = KeyedCollection(f"{scratch}/sets", FLAT_DOC_SCHEMA, ["_id"], buckets=4)
+    target = VersionedTable(f"{scratch}/sets", FLAT_DOC_SCHEMA)
     def start(s, c):
         return jobs.start_client_sets(s, target, c, [A, B])
 
@@ -70,7 +72,7 @@ def test_dedup_passes_each_id_once(spark, scratch):
 
 def test_match_counts_count_every_row_once(spark, scratch):
     feed = Feed(spark, scratch)
-    target = KeyedCollection(f"{scratch}/counts", jobs.MATCH_COUNT_SCHEMA, ["apMac"], buckets=4)
+    target = VersionedTable(f"{scratch}/counts", jobs.MATCH_COUNT_SCHEMA)
     def start(s, c):
         return jobs.start_match_counts(s, target, c, [A, B])
 
@@ -83,7 +85,7 @@ def test_match_counts_count_every_row_once(spark, scratch):
 
 def test_first_seen_takes_late_rows(spark, scratch):
     feed = Feed(spark, scratch)
-    target = KeyedCollection(f"{scratch}/first", jobs.FIRST_SEEN_SCHEMA, ["apMac", "clientMac"], buckets=4)
+    target = VersionedTable(f"{scratch}/first", jobs.FIRST_SEEN_SCHEMA)
     def start(s, c):
         return jobs.start_first_seen(s, target, c)
 
@@ -96,7 +98,7 @@ def test_first_seen_takes_late_rows(spark, scratch):
 
 def test_hourly_clients_keep_windows_open(spark, scratch):
     feed = Feed(spark, scratch)
-    target = KeyedCollection(f"{scratch}/hourly", jobs.HOURLY_SCHEMA, ["apMac", "hour"], buckets=4)
+    target = VersionedTable(f"{scratch}/hourly", jobs.HOURLY_SCHEMA)
     def start(s, c):
         return jobs.start_hourly_clients(s, target, c)
 
@@ -142,10 +144,9 @@ def test_raw_ingest_quarantines_and_ignores_reexports(spark, scratch):
     assert bad == {(2, "not_json"), (3, "not_object"), (5, "bad_type")}
 
 
-@pytest.mark.parametrize("buckets", [1, 4])
-def test_upsert_stream_matches_union(spark, scratch, buckets):
+def test_upsert_stream_matches_union(spark, scratch):
     feed = Feed(spark, scratch)
-    target = KeyedCollection(f"{scratch}/up", FLAT_DOC_SCHEMA, ["_id"], buckets=buckets)
+    target = VersionedTable(f"{scratch}/up", FLAT_DOC_SCHEMA)
     target.load(spark.createDataFrame([(A, A, {"old": ""}), ("Z", "Z", {})], FLAT_DOC_SCHEMA))
     def start(s, c):
         return jobs.start_client_sets(s, target, c, None)
@@ -157,7 +158,7 @@ def test_upsert_stream_matches_union(spark, scratch, buckets):
 
 
 def test_continuous_trigger_processes_new_files(spark, scratch):
-    target = KeyedCollection(f"{scratch}/live", FLAT_DOC_SCHEMA, ["_id"], buckets=2)
+    target = VersionedTable(f"{scratch}/live", FLAT_DOC_SCHEMA)
     folder = f"{scratch}/feed"
     spark.createDataFrame([row(1000, A, "c1")], AUDIT_SCHEMA).write.parquet(folder)
     query = jobs.start_client_sets(jobs.audit_stream(spark, folder), target, f"{scratch}/ckpt", [A],
@@ -182,8 +183,8 @@ def test_stream_results_do_not_depend_on_batching(spark, scratch, chunks):
 
     audit = spark.read.schema(AUDIT_SCHEMA).parquet(f"{tables('odd')}/wifi_audit.parquet")
     part = F.pmod(F.xxhash64("_id", "url"), F.lit(chunks))
-    sets = KeyedCollection(f"{scratch}/sets", FLAT_DOC_SCHEMA, ["_id"], buckets=4)
-    hourly = KeyedCollection(f"{scratch}/hourly", jobs.HOURLY_SCHEMA, ["apMac", "hour"], buckets=4)
+    sets = VersionedTable(f"{scratch}/sets", FLAT_DOC_SCHEMA)
+    hourly = VersionedTable(f"{scratch}/hourly", jobs.HOURLY_SCHEMA)
     folder = f"{scratch}/feed"
     for k in range(chunks):
         audit.where(part == k).write.mode("append").parquet(folder)
@@ -196,3 +197,16 @@ def test_stream_results_do_not_depend_on_batching(spark, scratch, chunks):
 
     assert bag(sets.read(spark)) == bag(all_ap_docs(audit))
     assert bag(hourly.read(spark)) == bag(hourly_active_clients(audit))
+
+
+@pytest.mark.parametrize("chunks", [1, 4])
+def test_late_documents_correct_counted_moves(spark, scratch, chunks):
+    rnd = random.Random(4)
+    rows = [row(rnd.randrange(9000), rnd.choice([A, B, "C", None]), rnd.choice(["x", "y", "z", None])) for _ in range(120)]
+    rows += rows[:20]
+    rnd.shuffle(rows)
+    feed, target = Feed(spark, scratch), VersionedTable(f"{scratch}/moves", jobs.MOVES_SCHEMA)
+    for k in range(chunks):
+        feed.arrive(rows[k::chunks], lambda s, c: jobs.start_transition_counts(s, f"{scratch}/timeline", target, c))
+    want = ap_transition_counts(spark.createDataFrame(rows, AUDIT_SCHEMA)).collect()
+    assert sorted(map(tuple, jobs.transition_totals(target.read(spark)).collect())) == sorted(map(tuple, want))

@@ -41,12 +41,12 @@ def main(argv: list[str] | None = None) -> None:
 
     for name, help_text in (("all-aps", "client set of every AP, keyed write"),
                             ("resume", "write only APs missing from the target"),
-                            ("upsert", "merge current sets into a bucketed keyed target")):
+                            ("upsert", "merge current sets into a target with versions")):
         q = sub.add_parser(name, help=help_text)
         q.add_argument("--source", required=True)
         q.add_argument("--target", required=True)
         if name == "all-aps":
-            q.add_argument("--bucketed", action="store_true", help="write a bucketed target that upsert can maintain")
+            q.add_argument("--versioned", action="store_true", help="write a target with versions that upsert can maintain")
 
     r = sub.add_parser("from-raw", help="client sets of listed APs from exported JSON lines")
     r.add_argument("--source", required=True)
@@ -84,7 +84,7 @@ def main(argv: list[str] | None = None) -> None:
                                         args.format, args.target_format)
     elif args.job == "all-aps":
         audit = read_audit(spark, args.source)
-        if args.bucketed:
+        if args.versioned:
             collections.upsert_client_sets(audit, collections.client_set_collection(args.target))
         else:
             collections.write_all_ap_docs(audit, args.target)

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wifisets.functions.docs import set_to_map
 from wifisets.functions.ids import event_time
 from wifisets.operators.grouping import distinct_pairs, distinct_sets
 from wifisets.operators.shapes import flat_docs
@@ -25,7 +26,7 @@ from wifisets.session import checkpoint_root, fresh_dir
 from wifisets.sources.audit import (FLAT_DOC_SCHEMA, audit_table, client_sets_table, raw_table,
                                     read_collection)
 from wifisets.sources.collections import try_read, write_append, write_keyed
-from wifisets.sources.keyed import KeyedCollection
+from wifisets.sources.versions import VersionedTable
 from wifisets.sources.raw import parse_lines, scalar_text
 
 
@@ -41,8 +42,8 @@ def ap_keys(audit: DataFrame) -> DataFrame:
 
 def write_all_ap_docs(audit: DataFrame, target: str, mode: str = "error") -> None:
     """Keyed write of every AP's document; keys are checked from the source's APs."""
-    if client_set_collection(target).is_bucketed(audit.sparkSession):
-        raise ValueError(f"{target} is a bucketed collection; upsert or resume it instead")
+    if client_set_collection(target).exists(audit.sparkSession):
+        raise ValueError(f"{target} is a table with versions; upsert or resume it instead")
     write_keyed(all_ap_docs(audit), target, mode=mode, keys=ap_keys(audit))
 
 
@@ -53,6 +54,36 @@ def job_clients_all_aps_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_collection(spark, target, FLAT_DOC_SCHEMA)
 
 
+def client_sets_in_parts(audit: DataFrame, most_clients: int) -> DataFrame:
+    """(_id, apMac, part, clientMac): every AP's client set, cut in order into maps of at most ``most_clients``.
+
+    Clients are ordered by range over all tasks and numbered within each range,
+    so no task sorts a busy AP's whole set.
+    """
+    checkpoint_root(audit.sparkSession)
+    pairs = audit.where(F.col("apMac").isNotNull()).select("apMac", "clientMac").distinct()
+    ranged = pairs.where(F.col("clientMac").isNotNull()).repartitionByRange("apMac", "clientMac") \
+                  .withColumn("piece", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy("apMac").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("apMac", "piece").count() \
+                   .select("apMac", "piece", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    number = F.row_number().over(Window.partitionBy("apMac", "piece").orderBy("clientMac")) - 1
+    placed = ranged.withColumn("number", number).join(starts, ["apMac", "piece"]) \
+                   .select("apMac", F.floor((F.col("start") + F.col("number")) / most_clients).alias("part"), "clientMac")
+    # Every AP has a part 0, also one whose clients are all null.
+    every = placed.unionByName(pairs.select("apMac").distinct().select("apMac", F.lit(0).cast("long").alias("part"), F.lit(None).cast("string").alias("clientMac")))
+    return every.groupBy("apMac", "part").agg(F.sort_array(F.collect_list("clientMac")).alias("members")).select(
+        F.concat_ws("#", "apMac", "part").alias("_id"), "apMac", "part", set_to_map("members").alias("clientMac"))
+
+
+def job_clients_in_parts_query(spark: SparkSession, tables_dir: str, most_clients: int = 1000) -> DataFrame:
+    """Every AP's client set as documents of limited size, keyed write to a new target, read back."""
+    target = fresh_dir(spark, "client-sets-parts")
+    docs = client_sets_in_parts(audit_table(spark, tables_dir), most_clients)
+    write_keyed(docs, target)
+    return read_collection(spark, target, docs.schema)
+
+
 def resume_client_sets(audit: DataFrame, target: str, spark: SparkSession) -> DataFrame:
     """Write documents only for APs whose key is not yet in ``target``; return what was written.
 
@@ -60,20 +91,20 @@ def resume_client_sets(audit: DataFrame, target: str, spark: SparkSession) -> Da
     pair, so a hot AP is spread out); pairs of APs the target already holds are
     then dropped, so their sets are never gathered. A target that does not
     exist yet gets every AP. Running it again right after writes nothing. A
-    bucketed target (see ``client_set_collection``) stays bucketed.
+    target with versions (see ``client_set_collection``) gets a new one.
     """
-    bucketed = client_set_collection(target)
-    in_buckets = bucketed.is_bucketed(spark)
-    stored = bucketed.read(spark) if in_buckets else try_read(spark, target, FLAT_DOC_SCHEMA)
+    table = client_set_collection(target)
+    in_versions = table.exists(spark)
+    stored = table.read(spark) if in_versions else try_read(spark, target, FLAT_DOC_SCHEMA)
     pairs = distinct_pairs(audit, "apMac", "clientMac")
     if stored is not None:
         pairs = pairs.join(stored.select(F.col("_id").alias("apMac")), "apMac", "left_anti")
     sets = pairs.groupBy("apMac").agg(F.sort_array(F.collect_list("clientMac")).alias("members"))
-    if not in_buckets:
+    if not in_versions:
         return write_keyed(flat_docs(sets), target)
     checkpoint_root(spark)
     docs = flat_docs(sets).checkpoint()
-    bucketed.upsert(docs, lambda current, new: current.unionByName(new), writer=None)
+    table.upsert(docs, lambda current, new: current.unionByName(new), writer=None)
     return docs
 
 
@@ -100,11 +131,11 @@ def merge_client_sets(current: DataFrame, new_pairs: DataFrame) -> DataFrame:
     return flat_docs(distinct_sets(pairs, "apMac", "clientMac"))
 
 
-def client_set_collection(path: str) -> KeyedCollection:
-    return KeyedCollection(path, FLAT_DOC_SCHEMA, ["_id"])
+def client_set_collection(path: str) -> VersionedTable:
+    return VersionedTable(path, FLAT_DOC_SCHEMA)
 
 
-def upsert_client_sets(audit: DataFrame, target: KeyedCollection) -> None:
+def upsert_client_sets(audit: DataFrame, target: VersionedTable) -> None:
     """Merge the distinct (AP, client) pairs of ``audit`` into the stored sets (repeating it changes nothing)."""
     pairs = audit.where(F.col("apMac").isNotNull()).select("apMac", "clientMac").distinct()
     target.upsert(pairs.withColumn("_id", F.col("apMac")), merge_client_sets, writer=None)
@@ -288,3 +319,11 @@ SELECT cs._id AS apMac,
        count(*) FILTER (WHERE s AND k) AS kept
 FROM client_sets cs LEFT JOIN both_sides b ON b.apMac = cs._id GROUP BY cs._id
 """
+
+JOB_CLIENTS_IN_PARTS_SQL = """
+WITH p AS (SELECT DISTINCT apMac, clientMac FROM wifi_audit WHERE apMac IS NOT NULL),
+     n AS (SELECT *, CASE WHEN clientMac IS NULL THEN 0 ELSE
+                  (row_number() OVER (PARTITION BY apMac ORDER BY clientMac NULLS LAST) - 1) // 1000 END AS part FROM p)
+SELECT apMac || '#' || part AS _id, apMac, part, coalesce(map_from_entries(list({'key': clientMac, 'value': ''})
+       FILTER (WHERE clientMac IS NOT NULL)), MAP {}::MAP(VARCHAR, VARCHAR)) AS clientMac FROM n GROUP BY apMac, part
+"""

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wifisets.functions.docs import set_to_map
+from wifisets.functions.ids import event_month
 from wifisets.operators.grouping import distinct_sets
 from wifisets.operators.sizing import broadcast_if_small
+from wifisets.plans.sqlparts import EVENT_TIME
 from wifisets.plans.sqlparts import set_map as _set_map
-from wifisets.sources.audit import audit_table, watchlist_table
+from wifisets.session import fresh_dir
+from wifisets.sources.audit import audit_table, read_collection, watchlist_table
 
 
 def list_entries(watchlist: DataFrame) -> DataFrame:
@@ -74,6 +77,35 @@ def watchlist_overlap_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(either > 0, F.col("common") / either).alias("jaccard"))
 
 
+def area_report(audit: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """(area, month, requests, clients) for each named list of APs, with totals over months, areas and both.
+
+    A document or client counts once in each row, even if several areas list its AP.
+    """
+    areas = watchlist.where(F.col("apMac").isNotNull()).select(F.col("list_name").alias("area"), "apMac").distinct()
+    docs = audit.where(F.col("apMac").isNotNull()).dropDuplicates(["_id"]).select("apMac", event_month("_id").alias("month"), "clientMac") \
+                .groupBy("apMac", "month", "clientMac").agg(F.count(F.lit(1)).alias("n"))
+
+    def totals(rows: DataFrame, *keys: str) -> DataFrame:
+        counts = rows.groupBy(*keys, "clientMac").agg(F.sum("n").alias("n")).groupBy(*keys) \
+                     .agg(F.sum("n").alias("requests"), F.count("clientMac").alias("clients")).where("requests > 0")
+        names = [F.col(k) if k in keys else F.lit(None).cast("string").alias(k) for k in ("area", "month")]
+        return counts.select(*names, "requests", "clients")
+
+    by_area = docs.join(broadcast_if_small(areas), "apMac")
+    once = docs.join(broadcast_if_small(areas.select("apMac").distinct()), "apMac")
+    return totals(by_area, "area", "month").unionByName(totals(by_area, "area")) \
+        .unionByName(totals(once, "month")).unionByName(totals(once))
+
+
+def job_area_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly visitor report by area, written and read back."""
+    folder = fresh_dir(spark, "area-report")
+    report = area_report(audit_table(spark, tables_dir), watchlist_table(spark, tables_dir))
+    report.write.parquet(folder)
+    return read_collection(spark, folder, report.schema)
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 WATCHLIST_CLIENTS_SQL = f"""
 WITH e AS (SELECT DISTINCT list_name, apMac FROM ap_watchlist WHERE apMac IS NOT NULL),
@@ -100,3 +132,10 @@ SELECT p.list_name, p.ap_a, p.ap_b, coalesce(c.common, 0) AS common,
 FROM p LEFT JOIN c USING (list_name, ap_a, ap_b)
 LEFT JOIN sz sa ON sa.apMac = p.ap_a LEFT JOIN sz sb ON sb.apMac = p.ap_b
 """
+
+JOB_AREA_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT _id, apMac, clientMac, strftime({EVENT_TIME}, '%Y-%m') AS month FROM wifi_audit),
+     a AS (SELECT DISTINCT list_name AS area, apMac FROM ap_watchlist)
+SELECT area, month, count(DISTINCT _id) AS requests, count(DISTINCT clientMac) AS clients
+FROM d JOIN a USING (apMac) GROUP BY CUBE (area, month) HAVING count(*) > 0
+"""

@@ -92,18 +92,19 @@ def write_keyed(docs: DataFrame, target: str, key: str = "_id", fmt: str = "parq
     ``keys`` (one column named ``key``) lets a job whose documents come out of
     a grouping -- one document per key by construction -- check its keys
     cheaply from the source; the documents are then computed once, during the
-    write. Without it the documents are checkpointed first, so the check and
-    the write see the same rows.
+    write. A new target needs no check then. Without ``keys`` the documents are
+    checkpointed first, so the check and the write see the same rows.
     """
     if mode not in ("error", "overwrite"):
         raise ValueError(f"mode must be 'error' or 'overwrite', not {mode!r}")
     spark = docs.sparkSession
-    if keys is None:
+    grouped = keys is not None
+    if not grouped:
         checkpoint_root(spark)
         docs = docs.checkpoint(eager=True)
         keys = docs.select(key)
     existing = try_read(spark, target, docs.schema, fmt) if mode == "error" else None
-    found, more = list_values(clashing_keys(keys, existing, key))
+    found, more = list_values(clashing_keys(keys, existing, key)) if existing is not None or not grouped else ([], "")
     if found:
         raise KeyClashError(target, found, more)
     _write(docs, target, fmt, "append" if mode == "error" else "overwrite")

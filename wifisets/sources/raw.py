@@ -65,7 +65,9 @@ def parse_lines(lines: DataFrame, doc_col: str = "doc") -> DataFrame:
     whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
              & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull() & (text != ""))
     parsed = F.when(whole, F.try_parse_json(text))
-    df = lines.withColumn("parsed", parsed)
+    # Made by a generator, the document is parsed once: Spark would copy a plain expression into each use and
+    # filter, and move these to where the lines are read.
+    df = lines.select("*", F.explode(F.array(parsed)).alias("parsed"))
     id_v = _field(F.col("parsed"), "_id")
     oid_v = F.try_variant_get(F.col("parsed"), "$['_id']['$oid']", "variant")
     id_kind = _json_type(id_v)

@@ -4,8 +4,8 @@ Every job keeps its progress in a checkpoint location, so a stop and restart
 resumes exactly where it left off. Jobs run continuously with a trigger
 ``interval`` (e.g. ``"1 minute"``), or, without one, process what has arrived
 and stop -- the form scheduled runs and back-fills use. Keyed results are maintained in a
-``KeyedCollection`` through ``foreachBatch``: each micro-batch is merged into
-the touched buckets only, and a replayed batch (after a failure between the
+``VersionedTable`` through ``foreachBatch``: each micro-batch is merged into
+a new version, and a replayed batch (after a failure between the
 write and the commit of the batch) does not change the result -- the merges
 are idempotent (set union, minimum, replacement by absolute values) or, for
 counters, guarded by the batch id stored with the collection.
@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wifisets.functions.ids import event_hour, event_time
+from wifisets.functions.ids import event_hour, event_seconds, event_time
+from wifisets.operators.movement import transitions
 from wifisets.operators.selection import filter_in
 from wifisets.plans.collections import merge_client_sets
 from wifisets.sources.audit import AUDIT_FIELDS, AUDIT_SCHEMA, RAW_SCHEMA
-from wifisets.sources.keyed import KeyedCollection
+from wifisets.sources.versions import VersionedTable
+from wifisets.sources.collections import try_read
 from wifisets.sources.raw import parse_lines, reject_reason, scalar_text
 
 FIRST_SEEN_SCHEMA = T.StructType([
@@ -50,6 +52,13 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("requests", T.LongType(), True),
 ])
 
+MOVES_SCHEMA = T.StructType([
+    T.StructField("from_ap", T.StringType(), True),
+    T.StructField("to_ap", T.StringType(), True),
+    T.StructField("clientMac", T.StringType(), True),
+    T.StructField("n", T.LongType(), True),
+])
+
 
 def audit_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Audit documents arriving as Parquet files in ``folder`` (declared schema)."""
@@ -108,7 +117,7 @@ def _start_files(stream: DataFrame, sink: str, checkpoint: str,
 
 # -- client sets --------------------------------------------------------------
 
-def start_client_sets(stream: DataFrame, target: KeyedCollection, checkpoint: str,
+def start_client_sets(stream: DataFrame, target: VersionedTable, checkpoint: str,
                       aps: Sequence[str] | None = None,
                       interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Keep flat client-set documents up to date as documents arrive.
@@ -129,7 +138,7 @@ def start_client_sets(stream: DataFrame, target: KeyedCollection, checkpoint: st
 
 # -- running counts -----------------------------------------------------------
 
-def start_match_counts(stream: DataFrame, target: KeyedCollection, checkpoint: str,
+def start_match_counts(stream: DataFrame, target: VersionedTable, checkpoint: str,
                        aps: Sequence[str], interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Running count and smallest id per listed AP (every arriving row counts).
 
@@ -164,7 +173,7 @@ def start_dedup(stream: DataFrame, sink: str, checkpoint: str,
 
 # -- first sighting of (AP, client) -------------------------------------------
 
-def start_first_seen(stream: DataFrame, target: KeyedCollection, checkpoint: str,
+def start_first_seen(stream: DataFrame, target: VersionedTable, checkpoint: str,
                      interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Earliest event time (and its id) of every (AP, client) pair, late rows included."""
     rows = stream.where(F.col("apMac").isNotNull() & F.col("clientMac").isNotNull()) \
@@ -189,7 +198,7 @@ def start_first_seen(stream: DataFrame, target: KeyedCollection, checkpoint: str
 
 # -- hourly distinct clients --------------------------------------------------
 
-def start_hourly_clients(stream: DataFrame, target: KeyedCollection, checkpoint: str,
+def start_hourly_clients(stream: DataFrame, target: VersionedTable, checkpoint: str,
                          interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Distinct clients and requests per (AP, UTC hour), kept open for late rows forever.
 
@@ -237,6 +246,56 @@ def start_hourly_clients_watermarked(stream: DataFrame, sink: str, checkpoint: s
     return _start_files(out, sink, checkpoint, interval)
 
 
+# -- moves between access points ------------------------------------------------
+
+def start_transition_counts(stream: DataFrame, timeline: str, target: VersionedTable, checkpoint: str,
+                            interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
+    """Keep the number of each client's moves between APs up to date, late documents included.
+
+    Accepted documents are kept under ``timeline``, in a folder for each batch. A
+    late document stands between two stored ones: their move is taken back and
+    the moves through the new document are added. For that, a batch needs of each
+    client's stored documents only those within its own time span and the nearest
+    on either side. ``target`` holds ``MOVES_SCHEMA``; ``transition_totals`` sums it.
+    """
+    rows = stream.where(F.col("apMac").isNotNull() & F.col("clientMac").isNotNull()).select("_id", "apMac", "clientMac")
+    stored_schema = T.StructType([*rows.schema.fields, T.StructField("_batch", T.LongType())])
+    at = F.struct(event_seconds("_id").alias("secs"), F.col("_id").alias("id"))
+
+    def add(current: DataFrame, new: DataFrame) -> DataFrame:
+        return current.unionByName(new).groupBy("from_ap", "to_ap", "clientMac").agg(F.sum("n").alias("n")).where("n != 0")
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = batch.dropDuplicates(["_id"]).persist()
+        stored = try_read(spark, timeline, stored_schema)
+        if stored is None:
+            stored = spark.createDataFrame([], stored_schema)
+        spans = arrived.groupBy("clientMac").agg(F.min(at).alias("lo"), F.max(at).alias("hi"))
+        known = stored.where(F.col("_batch") < batch_id).drop("_batch").join(spans, "clientMac").withColumn("at", at)
+        whole = F.struct("at", "_id", "apMac")
+        sides = known.groupBy("clientMac").agg(F.max(F.when(F.col("at") < F.col("lo"), whole)).alias("before"),
+                                               F.min(F.when(F.col("at") > F.col("hi"), whole)).alias("after"))
+        near = known.where(F.col("at").between(F.col("lo"), F.col("hi"))).select("_id", "apMac", "clientMac").unionByName(
+            sides.select("clientMac", F.explode(F.array("before", "after")).alias("d")).where("d is not null")
+                 .select("d._id", "d.apMac", "clientMac")).persist()
+        fresh = arrived.join(near.select("_id"), "_id", "left_anti").select("_id", "apMac", "clientMac")
+        changes = [transitions(docs.withColumn("secs", event_seconds("_id"))).withColumn("n", F.lit(n).cast("long"))
+                   for docs, n in ((near, -1), (near.unionByName(fresh), 1))]
+        fresh.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+             .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(timeline)
+        target.upsert(add(*changes), add, batch_id, writer=checkpoint)
+        near.unpersist()
+        arrived.unpersist()
+
+    return _start(rows, checkpoint, merge_batch, interval=interval)
+
+
+def transition_totals(moves: DataFrame) -> DataFrame:
+    """(from_ap, to_ap, transitions, clients) of the moves that ``start_transition_counts`` keeps."""
+    return moves.groupBy("from_ap", "to_ap").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("clients"))
+
+
 # -- raw lines ------------------------------------------------------------------
 
 def start_raw_ingest(lines: DataFrame, typed_sink: str, reject_sink: str, checkpoint: str,
