@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -89,6 +90,16 @@ def test_main_text_of_pages(spark):
     assert texts[900] == texts[901] == ""
 
 
+def test_main_text_without_telling_elements(spark):
+    telling = [(i, PAGE.format(f"part {i}", "sidebar")) for i in range(200)]
+    net = html_text.fit(spark.createDataFrame(telling, "page_id long, html string"))
+    plain = re.sub(r"<(/?)(?:nav|article|footer)>", r"<\1div>", PAGE).replace(" class='{1}'", "").format("new")
+    inner = PAGE.format("new", "ad").replace("<p>Second", "<aside><p>Read this {0} too</p></aside><p>Second")
+    pages = spark.createDataFrame([(1, plain), (2, inner)], "page_id long, html string")
+    texts = {r.text for r in html_text.extract_main_text(pages, net).collect()}
+    assert texts == {"Title & new\nFirst bold text new.\nSecond text here."}
+
+
 def test_marks_of_common_blog_markup():
     page = ("<body class='single has-sidebar'><div class='content-sidebar-wrap'><article class='post tag-social category-share'>"
             "<header class='entry-header'><h1>Heading</h1></header><div class='entry-content'><p class='social-history'>Text</p>"

@@ -139,7 +139,7 @@ def vectors(blocks: list[tuple], signs: Remembered, words: Remembered, hide_mark
     counts = np.array([len(ws) for ws in split])
     out[:, PATH_WIDTH:-6] = np.add.reduceat(WORD_TABLE[own], np.cumsum(counts) - counts) / np.sqrt(counts)[:, None]
     for i, (text, linked, mark, path) in enumerate(blocks):
-        tags = [t for t in path if t not in ASIDE and t not in MAIN] if hide_marks else path
+        tags = ["div" if t in ASIDE or t in MAIN else t for t in path] if hide_marks else path
         out[i, :PATH_WIDTH] = signs[tags[-1] if tags else ""] + signs["/".join(tags[-3:])]
         shown = 0 if hide_marks else mark
         out[i, -6:] = (shown == 1, shown == -1, min(1.0, linked / len(text)), np.log1p(len(text)) / 5,
@@ -210,9 +210,11 @@ def _both_ways(net: dict[str, np.ndarray], x: np.ndarray, there: np.ndarray) ->
 def train(pages: list[str | None], passes: int = PASSES, rate: float = 0.01) -> dict[str, np.ndarray]:
     """Fit the network to the blocks of pages that mark their article.
 
-    Each page is shown three times: as it is; without its marks, so that words,
-    paths and neighbours have to do; and with texts, marks and paths dealt anew
-    among its blocks, so that a mark counts wherever it stands.
+    Each page is shown four times: as it is; without its marks and with plain
+    ``div`` elements in place of telling ones, so that words, paths and neighbours
+    have to do; with texts, marks and paths dealt anew among its blocks, so that a
+    mark counts wherever it stands; and with some blocks of the article put into
+    an ``aside`` within it, which makes them foreign.
     """
     net, signs, words = new_network(), Remembered(_signs), _word_numbers()
     random, done, rows = np.random.default_rng(1), 0, []
@@ -223,6 +225,9 @@ def train(pages: list[str | None], passes: int = PASSES, rate: float = 0.01) ->
             texts, marks, paths = (random.permutation(len(blocks)) for _ in range(3))
             mixed = [(*blocks[t][:2], blocks[m][2], blocks[p][3]) for t, m, p in zip(texts, marks, paths)]
             rows.append((vectors(mixed, signs, words), label[marks]))
+            moved = (label == 1) & (random.random(len(blocks)) < 0.2)
+            nested = [(*b[:2], -1, (*b[3][:-1], "aside", *b[3][-1:])) if m else b for b, m in zip(blocks, moved)]
+            rows.append((vectors(nested, signs, words), label * ~moved))
     rows.sort(key=lambda r: len(r[1]))
     parts = [rows[i:i + 32] for i in range(0, len(rows), 32)]
     first, second = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
