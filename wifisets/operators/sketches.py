@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wifisets.session import checkpoint_root
+
 
 def minhash_signatures(members: DataFrame, key: str, member: str, n_hashes: int) -> DataFrame:
     """(key, h0..h{n-1}): per key, the minimum of each seeded hash over its members."""
@@ -64,6 +66,7 @@ def similar_pairs(members: DataFrame, key: str = "apMac", member: str = "clientM
     buckets small even where a few members (clients seen everywhere) are the
     minimum of many sets: such a bucket needs all four minima to agree.
     """
+    checkpoint_root(members.sparkSession)
     distinct = members.where(F.col(key).isNotNull() & F.col(member).isNotNull()) \
                       .select(key, member).distinct()
     sizes = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_members)
@@ -72,8 +75,10 @@ def similar_pairs(members: DataFrame, key: str = "apMac", member: str = "clientM
     left = buckets.select(F.col(key).alias("key_a"), "band", "bucket")
     right = buckets.select(F.col(key).alias("key_b"), "band", "bucket")
     candidates = left.join(right, ["band", "bucket"]).where(F.col("key_a") < F.col("key_b")) \
-                     .select("key_a", "key_b").distinct()
-    sketches = bottom_k_sketches(eligible, key, member, k)
+                     .select("key_a", "key_b").distinct().checkpoint()
+    # Only keys of candidate pairs need a sketch.
+    paired = candidates.select(F.explode(F.array("key_a", "key_b")).alias(key)).distinct()
+    sketches = bottom_k_sketches(eligible.join(paired, key, "left_semi"), key, member, k)
     scored = (candidates
               .join(sketches.select(F.col(key).alias("key_a"), F.col("sketch").alias("sa")), "key_a")
               .join(sketches.select(F.col(key).alias("key_b"), F.col("sketch").alias("sb")), "key_b")

@@ -305,9 +305,9 @@ def start_raw_ingest(lines: DataFrame, typed_sink: str, reject_sink: str, checkp
     Accepted lines are de-duplicated on the lower-cased id (a re-export arriving
     days later adds nothing): the state keeps each id's row with the smallest
     line id of the micro-batch in which the id first came, and only that
-    micro-batch passes it on. Rejected lines are keyed by their own line id so
-    they all pass. Each batch's output is written into a
-    folder of its batch id, replaced on replay, so a restart repeats no line.
+    micro-batch passes it on. Rejected lines all pass, beside the state. Each
+    batch's output is written into a folder of its batch id, replaced on replay,
+    so a restart repeats no line.
     """
     parsed = parse_lines(lines)
     reason = reject_reason(parsed)
@@ -315,11 +315,11 @@ def start_raw_ingest(lines: DataFrame, typed_sink: str, reject_sink: str, checkp
         "line_id", "batch", reason.alias("reason"),
         F.when(reason.isNull(), F.lower(F.col("id_text"))).alias("_id"),
         *[scalar_text(f).alias(f) for f in AUDIT_FIELDS[1:]])
-    keyed = rows.withColumn("dedup_key", F.coalesce(
-        F.concat(F.lit("id:"), F.col("_id")), F.concat(F.lit("line:"), F.col("line_id").cast("string"))))
-    arrived = keyed.withColumn("arrived", F.current_timestamp())    # one time per micro-batch, same on replay
+    arrived = rows.withColumn("arrived", F.current_timestamp())    # one time per micro-batch, same on replay
     row = F.struct("arrived", "line_id", "batch", "reason", *AUDIT_FIELDS)
-    firsts = arrived.groupBy("dedup_key").agg(F.min(row).alias("first"), F.max("arrived").alias("latest"))
+    firsts = arrived.where("reason is null").groupBy(F.col("_id").alias("id")) \
+                    .agg(F.min(row).alias("first"), F.max("arrived").alias("latest")).drop("id")
+    passed = firsts.unionByName(arrived.where("reason is not null").select(row.alias("first"), F.col("arrived").alias("latest")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("first.arrived") == F.col("latest")).select("first.*").persist()
@@ -331,6 +331,6 @@ def start_raw_ingest(lines: DataFrame, typed_sink: str, reject_sink: str, checkp
                .partitionBy("_batch").parquet(path))
         batch.unpersist()
 
-    return _start(firsts, checkpoint, write_batch, interval=interval)
+    return _start(passed, checkpoint, write_batch, interval=interval)
 
 
