@@ -104,9 +104,12 @@ def _laid_out(tokens: np.ndarray, sizes: np.ndarray, edge: int) -> tuple[np.ndar
     return row, places
 
 
-def _summed(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sum of the values of each table row."""
-    return np.stack([np.bincount(rows, v, ROWS + 1) for v in values.T], axis=1).astype(np.float32)
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct table rows, and the sum of the values of each."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")        # short numbers are sorted in linear time
+    rows = rows[order]
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    return rows[first], np.add.reduceat(values.take(order, axis=0), first, axis=0)
 
 
 def train_on(net: list[np.ndarray], squares: list[np.ndarray], row: np.ndarray, places: np.ndarray, pairs: np.ndarray,
@@ -131,11 +134,11 @@ def train_on(net: list[np.ndarray], squares: list[np.ndarray], row: np.ndarray,
         outer[:AGAINST] += likely.T @ hidden
         outer /= len(at)
         back = (inner @ net[2].T).reshape(-1, HIDDEN)
-        gradients = (_summed(near, back),
-                     _summed(own.T.ravel(), np.concatenate([outer, outer])), inputs.T @ inner, inner.sum(axis=0))
-        for w, s, g in zip(net, squares, gradients):
-            s += g * g
-            w -= rate * g / (np.sqrt(s) + 1e-8)
+        gradients = (_summed(near, back), _summed(own.T.ravel(), np.concatenate([outer, outer])),
+                     (slice(None), inputs.T @ inner), (slice(None), inner.sum(axis=0)))
+        for w, s, (touched, g) in zip(net, squares, gradients):
+            s[touched] += g * g
+            w[touched] -= rate * g / (np.sqrt(s[touched]) + 1e-8)
 
 
 def train(chunks: DataFrame) -> list[np.ndarray]:
