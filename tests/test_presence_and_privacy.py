@@ -61,6 +61,13 @@ def test_companions_of_a_crowded_hour(spark, tile):
     assert {tuple(r)[:4] for r in got.collect()} == want and len(want) > 50
 
 
+def test_meetings_of_a_crowd_are_not_shuffled(spark):
+    rows = [doc(HOUR + 3600 * h, ap, f"00:00:00:00:00:{i:02x}", i) for h, ap in ((0, "A"), (70, "A"), (99, "B")) for i in range(1, 4)]
+    got = companion_devices(spark.createDataFrame(rows, AUDIT_SCHEMA))
+    assert {(r.n_aps, r.meetings, r.first) for r in got.withColumn("first", F.unix_timestamp("first_met")).collect()} == {(2, 3, HOUR)}
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()        # a join would make a row for each meeting
+
+
 def test_triangles_of_a_wheel(spark):
     rim = [("hub", f"r{i}") for i in range(20)] + [tuple(sorted((f"r{i}", f"r{(i + 1) % 20}"))) for i in range(20)]
     got = {r.node: (r.neighbours, r.triangles) for r in triangles(spark.createDataFrame(rim, "a string, b string")).collect()}
