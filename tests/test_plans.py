@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import tables
 from wifisets.operators.grouping import distinct_sets
 from wifisets.plans import analytics, approx, clients, collections, ingest, movement, steps, watchlists
-from wifisets.sources.audit import audit_table
+from wifisets.sources.audit import AUDIT_SCHEMA, audit_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapGroupsInArrow", "MapInArrow", "PythonUDF")
@@ -53,3 +53,16 @@ LAZY_QUERIES = [
 def test_no_python_evaluation(spark, query):
     text = plan(query(spark, tables("sf0.001")))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def small_log(spark, scratch):
+    rows = [("1", "A", None, None, "00:00:00:00:00:aa"), ("1", "A", None, None, "00:00:00:00:00:aa"), ("2", "B", None, None, "00-00-00-00-00-AA"),
+            ("3", "A", None, None, "00:00:00:00:00:bb"), ("4", "A", None, None, None), ("5", None, None, None, "00:00:00:00:00:bb")]
+    spark.createDataFrame(rows, AUDIT_SCHEMA).write.parquet(f"{scratch}/wifi_audit.parquet")
+    return scratch
+
+
+def test_only_documents_with_several_spellings_are_counted(spark, scratch):
+    df = analytics.mac_spelling_variants_query(spark, small_log(spark, scratch))
+    assert [tuple(r) for r in df.collect()] == [("clientMac", "00:00:00:00:00:aa", ["00-00-00-00-00-AA", "00:00:00:00:00:aa"], 2)]
+    assert "Join" in plan(df)        # of the spellings with the log

@@ -193,18 +193,21 @@ def audit_validation_report_query(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def mac_spelling_variants_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """MACs written in more than one spelling, for APs and for clients separately."""
+    """MACs written in more than one spelling, for APs and for clients separately.
+
+    Spellings are compared first, each once. Only documents with one of several
+    spellings are counted.
+    """
     audit = audit_table(spark, tables_dir)
     parts = []
     for field in ("apMac", "clientMac"):
-        vals = audit.where(_nn(field)).select(
-            F.lit(field).alias("field"), F.col(field).alias("raw"), "_id",
-            normalize_mac(field).alias("norm_mac"))
-        vals = vals.where(is_wellformed_mac("norm_mac"))
-        grouped = vals.groupBy("field", "norm_mac").agg(
-            F.sort_array(F.collect_set("raw")).alias("spellings"),
-            F.count_distinct("_id").alias("rows"))
-        parts.append(grouped.where(F.size("spellings") >= 2))
+        values = audit.where(_nn(field)).select(F.col(field).alias("raw")).distinct().withColumn("norm_mac", normalize_mac("raw"))
+        variants = values.where(is_wellformed_mac("norm_mac")).groupBy("norm_mac") \
+                         .agg(F.sort_array(F.collect_list("raw")).alias("spellings")).where(F.size("spellings") >= 2)
+        rows = audit.select(F.col(field).alias("raw"), "_id") \
+                    .join(variants.select("norm_mac", F.explode("spellings").alias("raw")), "raw") \
+                    .groupBy("norm_mac").agg(F.count_distinct("_id").alias("rows"))
+        parts.append(variants.join(rows, "norm_mac").select(F.lit(field).alias("field"), "norm_mac", "spellings", "rows"))
     return parts[0].unionByName(parts[1])
 
 
