@@ -66,3 +66,9 @@ def test_only_documents_with_several_spellings_are_counted(spark, scratch):
     df = analytics.mac_spelling_variants_query(spark, small_log(spark, scratch))
     assert [tuple(r) for r in df.collect()] == [("clientMac", "00:00:00:00:00:aa", ["00-00-00-00-00-AA", "00:00:00:00:00:aa"], 2)]
     assert "Join" in plan(df)        # of the spellings with the log
+
+
+def test_clients_of_an_ap_are_counted_with_one_row_a_document(spark, scratch):
+    df = analytics.client_count_per_ap_query(spark, small_log(spark, scratch))
+    assert {tuple(r) for r in df.collect()} == {("A", 2, 3), ("B", 1, 1)}
+    assert "Expand" not in plan(df)

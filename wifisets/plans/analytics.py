@@ -31,11 +31,20 @@ def _nn(*cols: str):
     return cond
 
 
+def _members_and_requests(audit: DataFrame, key: str, member: str, name: str) -> DataFrame:
+    """Distinct non-null members and distinct request ids per non-null key.
+
+    Copies of a document are equal, so an id belongs to one (key, member) and the
+    requests of a key are the sum over its members. Each document is one row of the
+    aggregation then, not one for each distinct count.
+    """
+    per = audit.where(_nn(key)).groupBy(key, member).agg(F.count_distinct("_id").alias("requests"))
+    return per.groupBy(key).agg(F.count(member).alias(name), F.sum("requests").alias("requests"))
+
+
 def client_count_per_ap(audit: DataFrame) -> DataFrame:
     """Distinct clients and distinct request ids per non-null AP."""
-    return audit.where(_nn("apMac")).groupBy("apMac").agg(
-        F.count_distinct("clientMac").alias("clients"),
-        F.count_distinct("_id").alias("requests"))
+    return _members_and_requests(audit, "apMac", "clientMac", "clients")
 
 
 def client_count_per_ap_query(spark: SparkSession, tables_dir: str) -> DataFrame:
