@@ -72,3 +72,9 @@ def test_clients_of_an_ap_are_counted_with_one_row_a_document(spark, scratch):
     df = analytics.client_count_per_ap_query(spark, small_log(spark, scratch))
     assert {tuple(r) for r in df.collect()} == {("A", 2, 3), ("B", 1, 1)}
     assert "Expand" not in plan(df)
+
+
+def test_aps_of_a_client_are_counted_with_one_row_a_document(spark, scratch):
+    df = analytics.aps_per_client_query(spark, small_log(spark, scratch))
+    assert {tuple(r) for r in df.collect()} == {("00:00:00:00:00:aa", 1, 1), ("00-00-00-00-00-AA", 1, 1), ("00:00:00:00:00:bb", 1, 2)}
+    assert "Expand" not in plan(df)

@@ -54,10 +54,7 @@ def client_count_per_ap_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def aps_per_client_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How widely each client roams: distinct APs and requests per client MAC."""
-    audit = audit_table(spark, tables_dir)
-    return audit.where(_nn("clientMac")).groupBy("clientMac").agg(
-        F.count_distinct("apMac").alias("n_aps"),
-        F.count_distinct("_id").alias("requests"))
+    return _members_and_requests(audit_table(spark, tables_dir), "clientMac", "apMac", "n_aps")
 
 
 def distinct_pairs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
