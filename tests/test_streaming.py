@@ -210,3 +210,16 @@ def test_late_documents_correct_counted_moves(spark, scratch, chunks):
         feed.arrive(rows[k::chunks], lambda s, c: jobs.start_transition_counts(s, f"{scratch}/timeline", target, c))
     want = ap_transition_counts(spark.createDataFrame(rows, AUDIT_SCHEMA)).collect()
     assert sorted(map(tuple, jobs.transition_totals(target.read(spark)).collect())) == sorted(map(tuple, want))
+
+
+def test_counting_moves_sorts_a_batch_into_the_timeline_once(spark, scratch):
+    folder, target = f"{scratch}/feed", VersionedTable(f"{scratch}/moves", jobs.MOVES_SCHEMA)
+    stages = []
+    for late in (0, 50):
+        spark.createDataFrame([row(1000 * i + late, ap, "c") for i, ap in enumerate([A, B, A])], AUDIT_SCHEMA).write.mode("append").parquet(folder)
+        query = jobs.start_transition_counts(jobs.audit_stream(spark, folder), f"{scratch}/timeline", target, f"{scratch}/ckpt")
+        jobs.run_available(query)
+        tracker = spark.sparkContext.statusTracker()
+        stages.append(sum(len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(str(query.runId))))
+    assert {(r.from_ap, r.to_ap, r.n) for r in target.read(spark).collect()} == {(A, B, 1), (B, A, 1)}
+    assert stages[1] < 40

@@ -18,14 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wifisets.functions.ids import event_hour, event_seconds, event_time
-from wifisets.operators.movement import transitions
 from wifisets.operators.selection import filter_in
+from wifisets.operators.sizing import partitions_for
 from wifisets.plans.collections import merge_client_sets
 from wifisets.sources.audit import AUDIT_FIELDS, AUDIT_SCHEMA, RAW_SCHEMA
 from wifisets.sources.versions import VersionedTable
@@ -253,40 +253,34 @@ def start_transition_counts(stream: DataFrame, timeline: str, target: VersionedT
     """Keep the number of each client's moves between APs up to date, late documents included.
 
     Accepted documents are kept under ``timeline``, in a folder for each batch. A
-    late document stands between two stored ones: their move is taken back and
-    the moves through the new document are added. For that, a batch needs of each
-    client's stored documents only those within its own time span and the nearest
-    on either side. ``target`` holds ``MOVES_SCHEMA``; ``transition_totals`` sums it.
+    batch is sorted into them once. A late document stands between two stored ones:
+    their move is taken back and the moves through the new document are added.
+    ``target`` holds ``MOVES_SCHEMA``; ``transition_totals`` sums it.
     """
     rows = stream.where(F.col("apMac").isNotNull() & F.col("clientMac").isNotNull()).select("_id", "apMac", "clientMac")
     stored_schema = T.StructType([*rows.schema.fields, T.StructField("_batch", T.LongType())])
-    at = F.struct(event_seconds("_id").alias("secs"), F.col("_id").alias("id"))
+    ordered = Window.partitionBy("clientMac").orderBy("secs", "_id", "new")      # a stored document comes before its copies
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     def add(current: DataFrame, new: DataFrame) -> DataFrame:
         return current.unionByName(new).groupBy("from_ap", "to_ap", "clientMac").agg(F.sum("n").alias("n")).where("n != 0")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        arrived = batch.dropDuplicates(["_id"]).persist()
-        stored = try_read(spark, timeline, stored_schema)
-        if stored is None:
-            stored = spark.createDataFrame([], stored_schema)
-        spans = arrived.groupBy("clientMac").agg(F.min(at).alias("lo"), F.max(at).alias("hi"))
-        known = stored.where(F.col("_batch") < batch_id).drop("_batch").join(spans, "clientMac").withColumn("at", at)
-        whole = F.struct("at", "_id", "apMac")
-        sides = known.groupBy("clientMac").agg(F.max(F.when(F.col("at") < F.col("lo"), whole)).alias("before"),
-                                               F.min(F.when(F.col("at") > F.col("hi"), whole)).alias("after"))
-        near = known.where(F.col("at").between(F.col("lo"), F.col("hi"))).select("_id", "apMac", "clientMac").unionByName(
-            sides.select("clientMac", F.explode(F.array("before", "after")).alias("d")).where("d is not null")
-                 .select("d._id", "d.apMac", "clientMac")).persist()
-        fresh = arrived.join(near.select("_id"), "_id", "left_anti").select("_id", "apMac", "clientMac")
-        changes = [transitions(docs.withColumn("secs", event_seconds("_id"))).withColumn("n", F.lit(n).cast("long"))
-                   for docs, n in ((near, -1), (near.unionByName(fresh), 1))]
-        fresh.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-             .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(timeline)
-        target.upsert(add(*changes), add, batch_id, writer=checkpoint)
-        near.unpersist()
-        arrived.unpersist()
+        docs = batch.withColumn("new", F.lit(True))
+        stored = try_read(batch.sparkSession, timeline, stored_schema)
+        if stored is not None:
+            docs = docs.unionByName(stored.where(F.col("_batch") < batch_id).drop("_batch").withColumn("new", F.lit(False)))
+        once = docs.repartition(partitions_for(docs), "clientMac").withColumn("secs", event_seconds("_id")) \
+                   .withColumn("copy", F.lag("_id").over(ordered).eqNullSafe(F.col("_id"))).where("not copy")
+        placed = once.select("_id", "apMac", "clientMac", "new", F.lag("apMac").over(ordered).alias("from_ap"),
+                             F.last(F.when(~F.col("new"), F.col("apMac")), ignorenulls=True).over(earlier).alias("known_from"))
+        changed = placed.where("new or not (from_ap <=> known_from)").persist()
+        changed.where("new").select("_id", "apMac", "clientMac", F.lit(batch_id).cast("long").alias("_batch")) \
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(timeline)
+        moves = [rows.select(F.col(before).alias("from_ap"), F.col("apMac").alias("to_ap"), "clientMac", F.lit(n).cast("long").alias("n"))
+                 for rows, before, n in ((changed, "from_ap", 1), (changed.where("not new"), "known_from", -1))]
+        target.upsert(moves[0].unionByName(moves[1]).where("from_ap != to_ap"), add, batch_id, writer=checkpoint)
+        changed.unpersist()
 
     return _start(rows, checkpoint, merge_batch, interval=interval)
 
