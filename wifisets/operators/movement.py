@@ -1,12 +1,10 @@
 """Per-client time-ordered operators: sessions and AP-to-AP transitions.
 
-Both need each client's rows in event-time order. A window partitioned by
-client alone would put a very active client's rows -- possibly a large share
-of all rows -- into one task. Both operators therefore split a client's
-timeline into time buckets, do the ordered work inside each (client, bucket)
-in parallel, and stitch the bucket edges together from small per-bucket
-summaries, whose number per client is bounded by the time span, not by the
-data volume.
+Both need each client's rows in event-time order. Transitions split a client's
+timeline into time buckets, work on each (client, bucket) in parallel, and
+stitch the buckets together from their first and last rows, so a very active
+client's rows do not meet in one task. Sessions group and order by client only:
+rows that come dealt by client are not shuffled again.
 """
 
 from __future__ import annotations
@@ -40,20 +38,15 @@ def transitions(rows: DataFrame, client: str = "clientMac", ap: str = "apMac",
     return within.unionByName(boundary)
 
 
-def session_starts(rows: DataFrame, client: str = "clientMac", secs: str = "secs",
-                   gap_seconds: int = 1800, extra: dict | None = None) -> DataFrame:
-    """The (client, second) timeline of ``rows`` with each second's session start.
+def session_starts(rows: DataFrame, client: str | list[str] = "clientMac", secs: str = "secs",
+                   gap_seconds: int = 1800) -> DataFrame:
+    """``rows`` with the second in which each row's session started.
 
-    Only the distinct event seconds of a client decide session boundaries, so
-    the ordered window runs over this timeline, whose size per client is
-    bounded by the time span, not by the number of rows. ``extra`` adds
-    aggregates per (client, second), e.g. counts or AP sets.
+    A client's session ends with a silence of more than ``gap_seconds``.
     """
-    aggs = [F.count(F.lit(1)).alias("n")] + [c.alias(name) for name, c in (extra or {}).items()]
-    timeline = rows.groupBy(client, secs).agg(*aggs)
     w = Window.partitionBy(client).orderBy(secs)
     prev = F.lag(secs).over(w)
-    marked = timeline.withColumn(
+    marked = rows.withColumn(
         "start_mark", F.when(prev.isNull() | (F.col(secs) - prev > gap_seconds), F.col(secs)))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return marked.withColumn("session_start", F.max("start_mark").over(running)).drop("start_mark")
@@ -65,17 +58,14 @@ def sessions(rows: DataFrame, client: str = "clientMac", ap: str = "apMac", secs
 
     ``rows`` holds one row per document (de-duplicated) with a non-null client.
     Returns (client, session_start, session_end, requests, n_aps) with times in
-    Unix seconds. Requests are summed from the client's seconds; APs are counted
-    from distinct (client, session, AP), so no session is gathered in one row.
+    Unix seconds. Rows are summed for each AP of a session first, so no session
+    is gathered in one row.
     """
-    starts = session_starts(rows, client, secs, gap_seconds)
-    totals = starts.groupBy(client, "session_start").agg(F.max(secs).alias("session_end"), F.sum("n").alias("requests"))
-    visits = rows.where(F.col(ap).isNotNull()).select(client, secs, ap).distinct() \
-                 .join(starts.select(client, secs, "session_start"), [client, secs]) \
-                 .select(client, "session_start", ap).distinct()
-    n_aps = visits.groupBy(client, "session_start").agg(F.count(F.lit(1)).cast("int").alias("n_aps"))
-    return totals.join(n_aps, [client, "session_start"], "left") \
-                 .withColumn("n_aps", F.coalesce("n_aps", F.lit(0)))
+    seen = rows.groupBy(client, secs, ap).agg(F.count(F.lit(1)).alias("n"))
+    at_ap = session_starts(seen, client, secs, gap_seconds).groupBy(client, "session_start", ap) \
+                                                           .agg(F.max(secs).alias("session_end"), F.sum("n").alias("requests"))
+    return at_ap.groupBy(client, "session_start").agg(
+        F.max("session_end").alias("session_end"), F.sum("requests").alias("requests"), F.count(ap).alias("n_aps"))
 
 
 def dwell(rows: DataFrame, client: str = "clientMac", ap: str = "apMac", secs: str = "secs",
@@ -84,12 +74,9 @@ def dwell(rows: DataFrame, client: str = "clientMac", ap: str = "apMac", secs: s
 
     Within each of the client's sessions, the time at an AP is the span from
     the client's first to its last request there. Returns (ap, client,
-    sessions, dwell_seconds). Rows meet their session by an equi-join on
-    (client, second), so a busy client is spread over many tasks.
+    sessions, dwell_seconds).
     """
-    starts = session_starts(rows, client, secs, gap_seconds).select(client, secs, "session_start")
-    at_ap = rows.where(F.col(ap).isNotNull()).groupBy(client, secs, ap).agg(F.count(F.lit(1)).alias("n"))
-    placed = at_ap.join(starts, [client, secs])
+    placed = session_starts(rows.select(client, secs, ap).distinct(), client, secs, gap_seconds).where(F.col(ap).isNotNull())
     spans = placed.groupBy(ap, client, "session_start").agg((F.max(secs) - F.min(secs)).alias("span"))
     return spans.groupBy(ap, client).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("span").cast("bigint").alias("dwell_seconds"))

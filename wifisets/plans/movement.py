@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 from wifisets.functions.ids import event_seconds
 from wifisets.operators.graph import connected_components, pagerank, triangles
 from wifisets.operators.movement import dwell, sessions, transitions
+from wifisets.operators.sizing import partitions_for
 from wifisets.plans.sqlparts import EVENT_SECONDS as _SECS
 from wifisets.sources.audit import audit_table
 from wifisets.session import checkpoint_root
 
 
-def _documents(audit: DataFrame, *required: str) -> DataFrame:
-    """One row per document id with the required fields non-null and its event second."""
-    rows = audit
-    for c in required:
-        rows = rows.where(F.col(c).isNotNull())
-    return rows.dropDuplicates(["_id"]).withColumn("secs", event_seconds("_id"))
+def _documents(audit: DataFrame) -> DataFrame:
+    """(_id, clientMac, apMac, secs) of each document with a client, once, dealt by client.
+
+    Copies of a document are equal, so they meet at their client.
+    """
+    return audit.where(F.col("clientMac").isNotNull()).select("_id", "clientMac", "apMac") \
+                .repartition(partitions_for(audit), "clientMac").distinct().withColumn("secs", event_seconds("_id"))
 
 
 def ap_transition_counts(audit: DataFrame) -> DataFrame:
     """(from_ap, to_ap, transitions, clients) over each client's time-ordered documents."""
-    moves = transitions(_documents(audit, "clientMac", "apMac"))
+    moves = transitions(_documents(audit).where("apMac is not null"))
     per_client = moves.groupBy("from_ap", "to_ap", "clientMac").agg(F.count(F.lit(1)).alias("k"))
     return per_client.groupBy("from_ap", "to_ap").agg(
         F.sum("k").alias("transitions"), F.count(F.lit(1)).alias("clients"))
@@ -45,7 +47,7 @@ def ap_transition_rank_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ap_triangles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per AP, how many of its neighbours clients also move between directly, in either direction."""
     checkpoint_root(spark)
-    moves = transitions(_documents(audit_table(spark, tables_dir), "clientMac", "apMac"))
+    moves = transitions(_documents(audit_table(spark, tables_dir)).where("apMac is not null"))
     edges = moves.select(F.least("from_ap", "to_ap").alias("a"), F.greatest("from_ap", "to_ap").alias("b")).distinct().checkpoint()
     n = F.col("neighbours")
     return triangles(edges).select(F.col("node").alias("apMac"), "neighbours", "triangles",
@@ -54,7 +56,7 @@ def ap_triangles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_sessions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's activity split into sessions at gaps of more than 30 minutes."""
-    rows = _documents(audit_table(spark, tables_dir), "clientMac")
+    rows = _documents(audit_table(spark, tables_dir))
     s = sessions(rows, gap_seconds=1800)
     return s.select(
         "clientMac",
@@ -71,7 +73,7 @@ def ap_dwell_time_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     within a session, the time at an AP runs from the client's first to its
     last request there.
     """
-    rows = _documents(audit_table(spark, tables_dir), "clientMac")
+    rows = _documents(audit_table(spark, tables_dir))
     return dwell(rows, gap_seconds=1800).select(
         "apMac", "clientMac", F.col("sessions").cast("bigint"), "dwell_seconds")
 
