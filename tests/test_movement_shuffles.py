@@ -27,3 +27,9 @@ def test_sessions_shuffle_documents_once(spark, scratch):
     found = movement.client_sessions_query(spark, scratch)
     assert shuffles(found) == 1
     assert sorted((r.clientMac, r.requests, r.n_aps) for r in found.collect()) == [("x", 1, 1), ("x", 1, 1), ("x", 2, 2), ("y", 2, 1)]
+
+
+def test_peaks_shuffle_stays_once(spark):
+    found = presence.ap_peak_concurrency(visits(spark))
+    assert shuffles(found) <= 3
+    assert sorted((r.apMac, r.peak_clients, int(r.peak_at.timestamp())) for r in found.collect()) == [("A", 1, 1000), ("B", 1, 1100), ("C", 1, 9000)]
