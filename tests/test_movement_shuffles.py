@@ -33,3 +33,9 @@ def test_peaks_shuffle_stays_once(spark):
     found = presence.ap_peak_concurrency(visits(spark))
     assert shuffles(found) <= 3
     assert sorted((r.apMac, r.peak_clients, int(r.peak_at.timestamp())) for r in found.collect()) == [("A", 1, 1000), ("B", 1, 1100), ("C", 1, 9000)]
+
+
+def test_moves_need_no_shuffle_to_drop_copies(spark):
+    found = movement.ap_moves(visits(spark))
+    assert shuffles(found) <= 3
+    assert sorted(map(tuple, found.collect())) == [("x", "A", "B"), ("x", "B", "C"), ("x", "C", "A")]

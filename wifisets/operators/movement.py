@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of the time buckets that split one client's timeline.
-BUCKET_SECONDS = 3600
+# Width of the time buckets that split one client's timeline: most clients have few of them.
+BUCKET_SECONDS = 7 * 86400
 
 
 def transitions(rows: DataFrame, client: str = "clientMac", ap: str = "apMac",
@@ -21,21 +21,19 @@ def transitions(rows: DataFrame, client: str = "clientMac", ap: str = "apMac",
                 bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """(client, from_ap, to_ap) for each consecutive pair of a client's rows at different APs.
 
-    ``rows`` holds one row per document (already de-duplicated) with non-null
-    client and AP; rows are ordered by (``secs``, ``order_id``).
+    ``rows`` have a non-null client and AP and are ordered by (``secs``,
+    ``order_id``). Copies of a document may stay: they stand side by side at one
+    AP, which is no move.
     """
-    b = F.floor(F.col(secs) / bucket_seconds).alias("b")
-    rows = rows.select(client, ap, secs, order_id, b)
     inside = Window.partitionBy(client, "b").orderBy(secs, order_id)
-    within = rows.select(client, F.lag(ap).over(inside).alias("from_ap"), F.col(ap).alias("to_ap"))
-    within = within.where(F.col("from_ap").isNotNull() & (F.col("from_ap") != F.col("to_ap")))
-    point = F.struct(F.col(secs), F.col(order_id), F.col(ap).alias("ap"))
-    ends = rows.groupBy(client, "b").agg(F.min(point).alias("first"), F.max(point).alias("last"))
-    across = Window.partitionBy(client).orderBy("b")
-    ends = ends.withColumn("prev_last", F.lag("last").over(across))
-    edges = ends.where(F.col("prev_last").isNotNull() & (F.col("prev_last.ap") != F.col("first.ap")))
-    boundary = edges.select(client, F.col("prev_last.ap").alias("from_ap"), F.col("first.ap").alias("to_ap"))
-    return within.unionByName(boundary)
+    placed = rows.select(client, ap, secs, order_id, F.floor(F.col(secs) / bucket_seconds).alias("b")).select(
+        client, secs, order_id, F.lag(ap).over(inside).alias("from_ap"), F.col(ap).alias("to_ap"), F.lead(ap).over(inside).alias("next_ap"))
+    within = placed.where("from_ap != to_ap")
+    ends = placed.where("from_ap is null or next_ap is null")
+    across = Window.partitionBy(client).orderBy(secs, order_id, F.col("from_ap").isNotNull())
+    edges = ends.select(client, F.lag("to_ap").over(across).alias("before"), "from_ap", "to_ap") \
+                .where("from_ap is null and before != to_ap")
+    return within.select(client, "from_ap", "to_ap").unionByName(edges.select(client, F.col("before").alias("from_ap"), "to_ap"))
 
 
 def session_starts(rows: DataFrame, client: str | list[str] = "clientMac", secs: str = "secs",

@@ -23,10 +23,16 @@ def _documents(audit: DataFrame) -> DataFrame:
                 .repartition(partitions_for(audit), "clientMac").distinct().withColumn("secs", event_seconds("_id"))
 
 
+def ap_moves(audit: DataFrame) -> DataFrame:
+    """(clientMac, from_ap, to_ap) of each move in the clients' time-ordered documents."""
+    secs = event_seconds("_id")
+    rows = audit.where(F.col("clientMac").isNotNull() & F.col("apMac").isNotNull()).select("_id", "clientMac", "apMac")
+    return transitions(rows.withColumn("secs", secs))
+
+
 def ap_transition_counts(audit: DataFrame) -> DataFrame:
     """(from_ap, to_ap, transitions, clients) over each client's time-ordered documents."""
-    moves = transitions(_documents(audit).where("apMac is not null"))
-    per_client = moves.groupBy("from_ap", "to_ap", "clientMac").agg(F.count(F.lit(1)).alias("k"))
+    per_client = ap_moves(audit).groupBy("from_ap", "to_ap", "clientMac").agg(F.count(F.lit(1)).alias("k"))
     return per_client.groupBy("from_ap", "to_ap").agg(
         F.sum("k").alias("transitions"), F.count(F.lit(1)).alias("clients"))
 
@@ -47,7 +53,7 @@ def ap_transition_rank_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ap_triangles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per AP, how many of its neighbours clients also move between directly, in either direction."""
     checkpoint_root(spark)
-    moves = transitions(_documents(audit_table(spark, tables_dir)).where("apMac is not null"))
+    moves = ap_moves(audit_table(spark, tables_dir))
     edges = moves.select(F.least("from_ap", "to_ap").alias("a"), F.greatest("from_ap", "to_ap").alias("b")).distinct().checkpoint()
     n = F.col("neighbours")
     return triangles(edges).select(F.col("node").alias("apMac"), "neighbours", "triangles",
