@@ -39,3 +39,11 @@ def test_moves_need_no_shuffle_to_drop_copies(spark):
     found = movement.ap_moves(visits(spark))
     assert shuffles(found) <= 3
     assert sorted(map(tuple, found.collect())) == [("x", "A", "B"), ("x", "B", "C"), ("x", "C", "A")]
+
+
+def test_rank_takes_moves_without_counting_clients(spark, scratch, monkeypatch):
+    visits(spark).write.parquet(f"{scratch}/wifi_audit.parquet")
+    given = []
+    monkeypatch.setattr(movement, "pagerank", lambda edges, *names: given.append(edges) or edges.selectExpr("from_ap node", "1D rank"))
+    movement.ap_transition_rank_query(spark, scratch)
+    assert sorted(map(tuple, given[0].collect())) == [("A", "B", 1), ("B", "C", 1), ("C", "A", 1)]

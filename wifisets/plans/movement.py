@@ -45,7 +45,8 @@ def ap_transition_counts_query(spark: SparkSession, tables_dir: str) -> DataFram
 def ap_transition_rank_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of APs over the transition graph weighted by transition counts."""
     checkpoint_root(spark)
-    edges = ap_transition_counts(audit_table(spark, tables_dir)).checkpoint()   # read several times below
+    edges = ap_moves(audit_table(spark, tables_dir)).groupBy("from_ap", "to_ap") \
+                                                   .agg(F.count(F.lit(1)).alias("transitions")).checkpoint()   # read several times below
     ranks = pagerank(edges, "from_ap", "to_ap", "transitions")
     return ranks.select(F.col("node").alias("apMac"), "rank")
 
