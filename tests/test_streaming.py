@@ -223,3 +223,14 @@ def test_counting_moves_sorts_a_batch_into_the_timeline_once(spark, scratch):
         stages.append(sum(len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(str(query.runId))))
     assert {(r.from_ap, r.to_ap, r.n) for r in target.read(spark).collect()} == {(A, B, 1), (B, A, 1)}
     assert stages[1] < 40
+
+
+def test_hours_are_counted_without_a_state_of_every_document(spark, scratch):
+    folder, target = f"{scratch}/feed", VersionedTable(f"{scratch}/hourly", jobs.HOURLY_SCHEMA)
+    first = row(86400, A, "c1")
+    for rows in ([first, row(3 * 86400, A, "c1")], [first, row(86401, A, "c2")]):
+        spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").parquet(folder)
+        query = jobs.start_hourly_clients(jobs.audit_stream(spark, folder), target, f"{scratch}/ckpt")
+        jobs.run_available(query)
+        assert not query.lastProgress["stateOperators"]
+    assert {(r.hour.timestamp(), r.active_clients, r.requests) for r in target.read(spark).collect()} == {(86400, 2, 2), (3 * 86400, 1, 1)}

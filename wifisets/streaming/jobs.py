@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wifisets.functions.ids import event_hour, event_seconds, event_time
+from wifisets.functions.ids import SECONDS_PER_DAY, event_hour, event_seconds, event_time
 from wifisets.operators.selection import filter_in
 from wifisets.operators.sizing import partitions_for
 from wifisets.plans.collections import merge_client_sets
@@ -202,31 +202,34 @@ def start_hourly_clients(stream: DataFrame, target: VersionedTable, checkpoint:
                          interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Distinct clients and requests per (AP, UTC hour), kept open for late rows forever.
 
-    Each row contributes a client tuple and an id tuple for its (AP, hour);
-    the state store passes each tuple on once, and each batch adds the new
-    tuples' counts to the stored totals. The batch id stored with the
-    collection makes a replayed batch a no-op.
+    Documents are kept with the checkpoint, in a folder for each batch and day. A
+    batch counts anew the days that it has documents of, from all documents of
+    those days, and replaces their totals: a late row costs its own day, and a
+    replayed batch changes nothing.
     """
-    rows = stream.where(F.col("apMac").isNotNull()).select(
-        "apMac", event_hour("_id").alias("hour"),
-        F.explode(F.array(
-            F.struct(F.lit("c").alias("kind"), F.col("clientMac").alias("val")),
-            F.struct(F.lit("i").alias("kind"), F.col("_id").alias("val")))).alias("t"))
-    tuples = rows.select("apMac", "hour", "t.kind", "t.val").dropDuplicates(["apMac", "hour", "kind", "val"])
-
-    def add(current: DataFrame, new: DataFrame) -> DataFrame:
-        both = current.unionByName(new)
-        return both.groupBy("apMac", "hour").agg(
-            F.sum("active_clients").cast("bigint").alias("active_clients"),
-            F.sum("requests").cast("bigint").alias("requests"))
+    kept = f"{checkpoint.rstrip('/')}/documents"
+    rows = stream.where(F.col("apMac").isNotNull()).select("_id", "apMac", "clientMac")
+    day_of = F.floor(event_seconds("_id") / SECONDS_PER_DAY)
+    stored_schema = T.StructType([*rows.schema.fields, T.StructField("_batch", T.LongType()), T.StructField("day", T.LongType())])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        inc = batch.groupBy("apMac", "hour").agg(
-            F.count(F.when((F.col("kind") == "c") & F.col("val").isNotNull(), 1)).alias("active_clients"),
-            F.count(F.when(F.col("kind") == "i", 1)).alias("requests"))
-        target.upsert(inc, add, batch_id, writer=checkpoint)
+        batch.select("*", F.lit(batch_id).cast("long").alias("_batch"), day_of.alias("day")) \
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch", "day").parquet(kept)
+        stored = try_read(batch.sparkSession, kept, stored_schema)
+        if stored is None:
+            return
+        days = [r.day for r in stored.where(F.col("_batch") == batch_id).select("day").distinct().collect()]
+        docs = stored.where((F.col("_batch") <= batch_id) & F.col("day").isin(days)).select("_id", "apMac", "clientMac")
+        hours = docs.withColumn("hour", event_hour("_id")).repartition(partitions_for(docs), "apMac", "hour").distinct() \
+                    .groupBy("apMac", "hour", "clientMac").agg(F.count(F.lit(1)).alias("n")) \
+                    .groupBy("apMac", "hour").agg(F.count("clientMac").alias("active_clients"), F.sum("n").alias("requests"))
+
+        def replace(current: DataFrame, new: DataFrame) -> DataFrame:
+            return current.where(~F.floor(F.unix_seconds("hour") / SECONDS_PER_DAY).isin(days)).unionByName(new)
+
+        target.upsert(hours, replace, batch_id, writer=checkpoint)
 
-    return _start(tuples, checkpoint, merge_batch, output_mode="append", interval=interval)
+    return _start(rows, checkpoint, merge_batch, interval=interval)
 
 
 def start_hourly_clients_watermarked(stream: DataFrame, sink: str, checkpoint: str,
