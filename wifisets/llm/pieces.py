@@ -167,7 +167,9 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         listed = list(words)
         for word, ids in zip(listed, merge_words(self.v, [w.replace(" ", SPACE) for w in listed])):
-            self.known[word] = (np.array(ids, np.int32).tobytes(), pieces_text(self.v, self.values, ids))
+            text = pieces_text(self.v, self.values, ids)
+            # Most words decode to themselves: one string serves as both.
+            self.known[word] = (np.array(ids, np.int32).tobytes(), word if text == word else text)
 
     def __call__(self, texts: list[str | None]) -> tuple[list[bytes], list[str]]:
         """The ids (32-bit integers) of each text, and the texts that they decode to."""
